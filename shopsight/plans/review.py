@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopsight import config as c
 from shopsight.functions import channels
-from shopsight.functions.metrics import money_ratio, ratio
-from shopsight.functions.time import quarter_of, year_of
+from shopsight.functions.metrics import count_where, flag, money, money_ratio, ratio
+from shopsight.functions.time import month_of, quarter_of, year_of
 from shopsight.operators.pivot import segment_pivot
-from shopsight.operators.sessions import conversion_metrics, session_facts
+from shopsight.operators.sessions import conversion_metrics, order_facts, session_facts
 from shopsight.plans import sqltext as q
 from shopsight.plans.common import tables_of
 
@@ -74,6 +75,82 @@ def quarterly_channel_conversion(spark: SparkSession, source) -> DataFrame:
     return p.select("yr", "qtr", *cols).orderBy("yr", "qtr")
 
 
+def monthly_product_margin(spark: SparkSession, source) -> DataFrame:
+    """Monthly revenue and margin per product and in total, by month of the item sale."""
+    items = tables_of(spark, source).order_items
+    margin = F.col("price_usd") - F.col("cogs_usd")
+    aggs = []
+    for pid, name in c.PRODUCT_LABELS.items():
+        is_p = F.col("product_id") == pid
+        aggs.append(money(F.sum(F.when(is_p, F.col("price_usd")))).alias(f"{name}_rev"))
+        aggs.append(money(F.sum(F.when(is_p, margin))).alias(f"{name}_marg"))
+    aggs += [money(F.sum("price_usd")).alias("total_revenue"), money(F.sum(margin)).alias("total_margin")]
+    return (items.groupBy(year_of("created_at").alias("yr"), month_of("created_at").alias("mo"))
+            .agg(*aggs).orderBy("yr", "mo"))
+
+
+def monthly_catalog_clickthrough(spark: SparkSession, source) -> DataFrame:
+    """Per month of the ``/products`` view: sessions there, those that clicked further, and orders.
+
+    A session clicked further when its highest pageview id exceeds its first
+    catalog view of the month, so no pageview is compared with another.
+    """
+    t = tables_of(spark, source)
+    pv = t.website_pageviews
+    anchors = (pv.where(F.col("pageview_url") == c.PRODUCTS)
+               .groupBy(year_of("created_at").alias("yr"), month_of("created_at").alias("mo"), "website_session_id")
+               .agg(F.min("website_pageview_id").alias("_anchor")))
+    last_pv = pv.groupBy("website_session_id").agg(F.max("website_pageview_id").alias("_last_pv"))
+    rows = (anchors.join(last_pv, "website_session_id")
+            .join(order_facts(t.shop_orders).select("website_session_id", "orders"), "website_session_id", "left"))
+    m = rows.groupBy("yr", "mo").agg(
+        F.count(F.lit(1)).alias("sessions_to_product_page"),
+        count_where(F.col("_last_pv") > F.col("_anchor")).alias("clicked_to_next_page"),
+        F.coalesce(F.sum("orders"), F.lit(0)).cast("bigint").alias("orders"),
+    )
+    return m.select(
+        "yr", "mo", "sessions_to_product_page", "clicked_to_next_page",
+        ratio("clicked_to_next_page", "sessions_to_product_page").alias("clickthrough_rt"),
+        "orders", ratio("orders", "sessions_to_product_page").alias("products_to_order_rt"),
+    ).orderBy("yr", "mo")
+
+
+def _cross_sell_orders(t, start: str):
+    return t.shop_orders.where(F.col("created_at") > F.lit(start).cast("timestamp_ntz"))
+
+
+def _cross_sold_items(t):
+    return t.order_items.where(F.col("is_primary_item") == 0)
+
+
+def cross_sell_pairs(spark: SparkSession, source, start: str = "2014-12-05") -> DataFrame:
+    """Each order after ``start`` with each of its cross-sold (non-primary) items, or NULL."""
+    t = tables_of(spark, source)
+    orders = _cross_sell_orders(t, start).select("order_id", "primary_product_id", F.col("created_at").alias("ordered_at"))
+    items = _cross_sold_items(t).select("order_id", F.col("product_id").alias("cross_sell_product_id"))
+    return orders.join(items, "order_id", "left").select(
+        "order_id", "primary_product_id", "ordered_at", "cross_sell_product_id")
+
+
+def cross_sell(orders: DataFrame, items: DataFrame, products=c.PRODUCT_IDS) -> DataFrame:
+    """Per primary product: orders, and orders holding each add-on product at least once."""
+    per_order = items.groupBy("order_id").agg(
+        *[F.max(flag(F.col("product_id") == n)).alias(f"_has_{n}") for n in products])
+    rows = orders.select("order_id", "primary_product_id").join(per_order, "order_id", "left")
+    m = rows.groupBy("primary_product_id").agg(
+        F.count(F.lit(1)).alias("total_orders"),
+        *[count_where(F.col(f"_has_{n}") == 1).alias(f"_xsold_p{n}") for n in products],
+    )
+    return m.select("primary_product_id", "total_orders", *[f"_xsold_p{n}" for n in products],
+                    *[ratio(f"_xsold_p{n}", "total_orders").alias(f"p{n}_xsell_rt") for n in products])
+
+
+def cross_sell_matrix(spark: SparkSession, source, start: str = "2014-12-05") -> DataFrame:
+    """How often each primary product sells with each add-on product, orders after ``start``."""
+    t = tables_of(spark, source)
+    return cross_sell(_cross_sell_orders(t, start), _cross_sold_items(t)).orderBy("primary_product_id")
+
+
 _QUARTER_BASE = f"""
   SELECT year(s.created_at) AS yr, quarter(s.created_at) AS qtr,
          COUNT(DISTINCT s.website_session_id) AS sessions,
@@ -126,3 +203,48 @@ QUARTERLY_CHANNEL_CONVERSION_SQL = (
     + ", ".join(f"{q.rate(k + '_o', k + '_s')} AS {k}_conv_rt" for k in _CHANNEL_CASES)
     + f" FROM ({_CHANNEL_BASE}) ORDER BY yr, qtr"
 )
+
+_NAMES = {1: "mrfuzzy", 2: "lovebear", 3: "birthdaybear", 4: "minibear"}
+
+MONTHLY_PRODUCT_MARGIN_SQL = (
+    "SELECT year(created_at)::BIGINT AS yr, month(created_at)::BIGINT AS mo, "
+    + ", ".join(
+        f"SUM(CASE WHEN product_id = {n} THEN price_usd END)::DOUBLE AS {k}_rev, "
+        f"SUM(CASE WHEN product_id = {n} THEN price_usd - cogs_usd END)::DOUBLE AS {k}_marg"
+        for n, k in _NAMES.items()
+    )
+    + ", SUM(price_usd)::DOUBLE AS total_revenue, SUM(price_usd - cogs_usd)::DOUBLE AS total_margin"
+    " FROM order_items GROUP BY 1, 2 ORDER BY 1, 2"
+)
+
+MONTHLY_CATALOG_CLICKTHROUGH_SQL = f"""
+WITH a AS (SELECT year(created_at) AS yr, month(created_at) AS mo, website_session_id, website_pageview_id
+           FROM website_pageviews WHERE pageview_url = '/products'),
+f AS (SELECT a.yr, a.mo, a.website_session_id,
+             MAX(CASE WHEN p.website_pageview_id IS NOT NULL THEN 1 ELSE 0 END) AS clicked
+      FROM a LEFT JOIN website_pageviews p
+        ON p.website_session_id = a.website_session_id AND p.website_pageview_id > a.website_pageview_id
+      GROUP BY 1, 2, 3),
+g AS (SELECT f.yr, f.mo, COUNT(DISTINCT f.website_session_id) AS n, SUM(f.clicked) AS c,
+             SUM((SELECT COUNT(*) FROM shop_orders o WHERE o.website_session_id = f.website_session_id)) AS ords
+      FROM f GROUP BY 1, 2)
+SELECT yr::BIGINT AS yr, mo::BIGINT AS mo, n::BIGINT AS sessions_to_product_page, c::BIGINT AS clicked_to_next_page,
+       {q.rate('c', 'n')} AS clickthrough_rt, ords::BIGINT AS orders, {q.rate('ords', 'n')} AS products_to_order_rt
+FROM g
+"""
+
+CROSS_SELL_PAIRS_SQL = """
+SELECT o.order_id, o.primary_product_id, o.created_at AS ordered_at, i.product_id AS cross_sell_product_id
+FROM shop_orders o LEFT JOIN order_items i ON i.order_id = o.order_id AND i.is_primary_item = 0
+WHERE o.created_at > TIMESTAMP '2014-12-05'
+"""
+
+CROSS_SELL_MATRIX_SQL = (
+    "WITH p AS (" + CROSS_SELL_PAIRS_SQL + ") SELECT primary_product_id, COUNT(DISTINCT order_id)::BIGINT AS total_orders, "
+    + ", ".join(f"COUNT(DISTINCT CASE WHEN cross_sell_product_id = {n} THEN order_id END)::BIGINT AS _xsold_p{n}"
+                for n in _NAMES)
+    + ", "
+    + ", ".join(q.rate(f"COUNT(DISTINCT CASE WHEN cross_sell_product_id = {n} THEN order_id END)",
+                       "COUNT(DISTINCT order_id)") + f" AS p{n}_xsell_rt" for n in _NAMES)
+    + " FROM p GROUP BY 1"
+)
