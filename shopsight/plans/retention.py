@@ -29,7 +29,7 @@ def _window(spark, source, start, end) -> DataFrame:
     return tables_of(spark, source).website_sessions.where(in_window("created_at", start, end, "left"))
 
 
-def repeat_visits(sessions: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFrame:
+def repeat_visits(sessions: DataFrame, block_size: int | None = DEFAULT_BLOCK) -> DataFrame:
     """Per new session: the number of the user's later repeat sessions and the
     earliest date among them (NULL without repeats)."""
     anchors = sessions.where(F.col("is_repeat_session") == 0).select(
@@ -41,7 +41,7 @@ def repeat_visits(sessions: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataF
 
 
 def user_repeat_histogram(spark: SparkSession, source, start: str = YEAR_START, end: str = "2014-11-01",
-                          block_size: int = DEFAULT_BLOCK) -> DataFrame:
+                          block_size: int | None = DEFAULT_BLOCK) -> DataFrame:
     """Users by the number of repeat sessions after their first new session."""
     s = _window(spark, source, start, end)
     firsts = (s.where(F.col("is_repeat_session") == 0)
@@ -53,7 +53,7 @@ def user_repeat_histogram(spark: SparkSession, source, start: str = YEAR_START,
 
 
 def user_days_to_return(spark: SparkSession, source, start: str = YEAR_START, end: str = "2014-11-03",
-                        block_size: int = DEFAULT_BLOCK) -> DataFrame:
+                        block_size: int | None = DEFAULT_BLOCK) -> DataFrame:
     """Average, minimum and maximum calendar days from a new session to its first repeat."""
     visits = repeat_visits(_window(spark, source, start, end), block_size)
     days = F.datediff("first_repeat_date", "first_date")
