@@ -18,7 +18,32 @@ SESSION = "website_session_id"
 PV = "website_pageview_id"
 
 
-def session_entries(pageviews: DataFrame, landing_filter: Column | None = None) -> DataFrame:
+# Low bits of a packed (pageview id, page code) long that hold the page code.
+PAGE_CODE_BITS = 6
+
+
+def page_code(pages: Sequence[str]) -> Column:
+    """1-based position of the pageview's URL in ``pages``, 0 for any other URL."""
+    code = F.lit(0)
+    for i, url in reversed(list(enumerate(pages, start=1))):
+        code = F.when(F.col("pageview_url") == url, F.lit(i)).otherwise(code)
+    return code
+
+
+def pack_page(pageview_id: Column, pages: Sequence[str]) -> Column:
+    """One long ordering like the pageview id and carrying the page code in its low bits."""
+    if len(pages) >= 1 << PAGE_CODE_BITS:
+        raise ValueError("too many pages to pack")
+    return F.shiftleft(pageview_id, PAGE_CODE_BITS) + page_code(pages)
+
+
+def unpack_page(packed: Column) -> tuple[Column, Column]:
+    """(pageview id, page code) of a packed long."""
+    return F.shiftright(packed, PAGE_CODE_BITS), packed.bitwiseAND(F.lit((1 << PAGE_CODE_BITS) - 1))
+
+
+def session_entries(pageviews: DataFrame, landing_filter: Column | None = None,
+                    pages: Sequence[str] | None = None) -> DataFrame:
     """Per session: the landing pageview and whether the session bounced.
 
     The landing pageview is the lowest pageview id (not the earliest time)
@@ -26,20 +51,40 @@ def session_entries(pageviews: DataFrame, landing_filter: Column | None = None)
     and time are ``landing_page`` and ``landed_at``. ``bounced`` is 1 when the
     session has exactly one distinct pageview id over *all* its pageviews.
     Sessions with no matching pageview have a NULL landing page.
+
+    With ``pages``, only landings on those URLs are named and any other landing
+    page is NULL. The landing is then found as the minimum of one packed long
+    (pageview id and page code), so the whole aggregation is a hash
+    aggregation with fixed-width buffers instead of a sort-based one.
     """
-    entry = F.struct(F.col(PV).alias("id"), F.col("pageview_url").alias("url"), F.col("created_at").alias("ts"))
-    if landing_filter is not None:
-        entry = F.when(landing_filter, entry)
+    pv = F.col(PV)
+    ordering = pv if landing_filter is None else F.when(landing_filter, pv)
+    if pages is None:
+        entry = F.struct(pv.alias("id"), F.col("pageview_url").alias("url"))
+        if landing_filter is not None:
+            entry = F.when(landing_filter, entry)
+        landing = [F.min(entry).alias("_entry")]
+    else:
+        packed = pack_page(ordering, pages)
+        landing = [F.min(packed).alias("_packed")]
     agg = pageviews.groupBy(SESSION).agg(
-        F.min(entry).alias("_entry"),
+        *landing,
+        F.min_by("created_at", ordering).alias("landed_at"),
         F.min(PV).alias("_first_any"),
         F.max(PV).alias("last_pageview_id"),
     )
+    if pages is None:
+        first_id, url = F.col("_entry.id"), F.col("_entry.url")
+    else:
+        first_id, code = unpack_page(F.col("_packed"))
+        url = F.lit(None).cast("string")
+        for i, page in enumerate(pages, start=1):
+            url = F.when(code == i, F.lit(page)).otherwise(url)
     return agg.select(
         SESSION,
-        F.col("_entry.id").alias("first_pageview_id"),
-        F.col("_entry.url").alias("landing_page"),
-        F.col("_entry.ts").alias("landed_at"),
+        first_id.alias("first_pageview_id"),
+        url.alias("landing_page"),
+        "landed_at",
         "last_pageview_id",
         F.when(F.col("_first_any") == F.col("last_pageview_id"), F.lit(1)).otherwise(F.lit(0)).cast("bigint").alias("bounced"),
     )

@@ -9,7 +9,7 @@ subqueries, so they fit any data set and cost no join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopsight import config as c
@@ -59,7 +59,7 @@ def site_bounce_rate(spark: SparkSession, source, end: str = "2012-06-14", page:
     bounce test covers all of the session's pageviews.
     """
     pv = tables_of(spark, source).website_pageviews
-    entries = session_entries(pv, landing_filter=before("created_at", end))
+    entries = session_entries(pv, landing_filter=before("created_at", end), pages=[page])
     landed = entries.where(F.col("landing_page") == page)
     return landed.agg(
         F.count(F.lit(1)).alias("sessions"),
@@ -84,7 +84,7 @@ def _lander_test_entries(spark: SparkSession, source, end: str, strict: bool, te
     pv = t.website_pageviews
     start = F.lit(test_start_id) if test_start_id is not None else _first_view_id(pv, c.LANDER_1)
     cond = F.col(PV) > start if strict else F.col(PV) >= start
-    entries = session_entries(pv, landing_filter=cond)
+    entries = session_entries(pv, landing_filter=cond, pages=[c.HOME, c.LANDER_1])
     sessions = t.website_sessions.where(is_gsearch_nonbrand() & before("created_at", end)).select(SESSION)
     return (sessions.join(entries, SESSION)
             .where(F.col("landing_page").isin(c.HOME, c.LANDER_1)))
@@ -104,11 +104,13 @@ def site_lander_bounce_test_as_written(spark: SparkSession, source, end: str = "
     first view is excluded from the landing search, and each page is credited
     with the bounces of both pages."""
     kept = _lander_test_entries(spark, source, end, strict=True)
-    per_page = kept.groupBy("landing_page").agg(F.count(F.lit(1)).alias("sessions"))
-    total_bounces = kept.agg(count_where(F.col("bounced") == 1).alias("b")).select("b").scalar()
+    per_page = kept.groupBy("landing_page").agg(
+        F.count(F.lit(1)).alias("sessions"), count_where(F.col("bounced") == 1).alias("_own"))
+    # At most two rows (one per landing page), so a window over all of them is bounded.
+    both = F.sum("_own").over(Window.partitionBy()).cast("bigint")
     return per_page.select(
-        "landing_page", "sessions", total_bounces.cast("bigint").alias("bounced_sessions"),
-        ratio(total_bounces, "sessions").alias("bounced_rate"),
+        "landing_page", "sessions", both.alias("bounced_sessions"),
+        ratio(both, "sessions").alias("bounced_rate"),
     )
 
 
@@ -119,7 +121,7 @@ def _gn_sessions(t, start: str, end: str, closed: str = "neither") -> DataFrame:
 def site_lander_weekly(spark: SparkSession, source, start: str = "2012-06-01", end: str = "2012-08-31") -> DataFrame:
     """Weekly GN bounce rate and landings on ``/home`` and ``/lander-1``; weeks of the landing pageview."""
     t = tables_of(spark, source)
-    entries = session_entries(t.website_pageviews)
+    entries = session_entries(t.website_pageviews, pages=[c.HOME, c.LANDER_1])
     kept = (_gn_sessions(t, start, end).join(entries, SESSION)
             .where(F.col("landing_page").isin(c.HOME, c.LANDER_1)))
     weekly = kept.groupBy(week_start("landed_at").alias("_week")).agg(
@@ -141,7 +143,7 @@ def site_lander_weekly_as_written(spark: SparkSession, source, start: str = "201
     neither fall into one NULL week."""
     t = tables_of(spark, source)
     pv = t.website_pageviews
-    bounce = session_entries(pv).select(SESSION, "bounced")
+    bounce = session_entries(pv, pages=[c.HOME]).select(SESSION, "bounced")
     lander_views = (pv.where(F.col("pageview_url").isin(c.HOME, c.LANDER_1))
                     .groupBy(SESSION, week_start("created_at").alias("_week"))
                     .agg(F.min(F.to_date("created_at")).alias("_date"),

@@ -2,8 +2,9 @@
 
 A backup folder holds the rows as Parquet (``rows/``) and the table schema as
 JSON (``schema/``). Restore needs nothing but that folder. The check compares
-source and restored rows as multisets with ``exceptAll`` in both directions,
-so repeated rows count, NULL equals NULL and strings compare byte for byte.
+source and restored rows as multisets in one grouped aggregation over all
+columns, so repeated rows count, NULL equals NULL and strings compare byte
+for byte.
 """
 
 from __future__ import annotations
@@ -37,19 +38,30 @@ def restore_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def diff_tables(source: DataFrame, restored: DataFrame, name: str) -> DataFrame:
-    """One row: source_rows, restored_rows, missing_rows and extra_rows (by multiplicity)."""
+    """One row: source_rows, restored_rows, missing_rows and extra_rows (by multiplicity).
+
+    Both sides are tagged and grouped by every column in one aggregation (NULLs
+    group together, values compare exactly), so each distinct row's two counts
+    meet in a single shuffle; tables with different schemas share no rows.
+    """
     spark = source.sparkSession
-    n_source = source.agg(F.count(F.lit(1))).scalar()
-    n_restored = restored.agg(F.count(F.lit(1))).scalar()
-    if source.schema == restored.schema:
-        missing = source.exceptAll(restored).agg(F.count(F.lit(1))).scalar()
-        extra = restored.exceptAll(source).agg(F.count(F.lit(1))).scalar()
-    else:
-        missing, extra = n_source, n_restored
-    counts = [n_source, n_restored, missing, extra]
-    names = ["source_rows", "restored_rows", "missing_rows", "extra_rows"]
-    return spark.range(1).select(F.lit(name).alias("table_name"),
-                                 *[c.cast("bigint").alias(n) for c, n in zip(counts, names)])
+    if source.schema != restored.schema:
+        counts = [source.agg(F.count(F.lit(1))).scalar(), restored.agg(F.count(F.lit(1))).scalar()]
+        return spark.range(1).select(
+            F.lit(name).alias("table_name"), counts[0].cast("bigint").alias("source_rows"),
+            counts[1].cast("bigint").alias("restored_rows"), counts[0].cast("bigint").alias("missing_rows"),
+            counts[1].cast("bigint").alias("extra_rows"))
+    cols = source.columns
+    tagged = (source.select(*cols, F.lit(1).alias("_in_source"), F.lit(0).alias("_in_restored"))
+              .unionByName(restored.select(*cols, F.lit(0).alias("_in_source"), F.lit(1).alias("_in_restored"))))
+    per_row = tagged.groupBy(*cols).agg(F.sum("_in_source").alias("_s"), F.sum("_in_restored").alias("_r"))
+    return per_row.agg(
+        F.lit(name).alias("table_name"),
+        F.coalesce(F.sum("_s"), F.lit(0)).cast("bigint").alias("source_rows"),
+        F.coalesce(F.sum("_r"), F.lit(0)).cast("bigint").alias("restored_rows"),
+        F.coalesce(F.sum(F.greatest(F.col("_s") - F.col("_r"), F.lit(0))), F.lit(0)).cast("bigint").alias("missing_rows"),
+        F.coalesce(F.sum(F.greatest(F.col("_r") - F.col("_s"), F.lit(0))), F.lit(0)).cast("bigint").alias("extra_rows"),
+    )
 
 
 def backup_restore_check(spark: SparkSession, source, out_root: str | None = None, tables=ALL_TABLES) -> DataFrame:

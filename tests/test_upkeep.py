@@ -49,3 +49,10 @@ def test_backfill_keeps_rows_and_fills_flags(spark, data_root, tmp_path):
     assert out.where(F.col("is_primary_item").isNull()).count() == 0
     kept = raw.where(F.col("is_primary_item").isNotNull())
     assert kept.exceptAll(out).count() == 0
+
+
+def test_diff_counts_by_multiplicity(spark):
+    src = spark.createDataFrame([(1, "a\t"), (1, "a\t"), (2, None), (3, "é")], "k long, v string")
+    got = spark.createDataFrame([(1, "a\t"), (2, None), (3, "é"), (4, "x")], "k long, v string")
+    row = backup.diff_tables(src, got, "t").collect()[0]
+    assert (row.source_rows, row.restored_rows, row.missing_rows, row.extra_rows) == (4, 4, 1, 1)
