@@ -126,5 +126,9 @@ def first_seen(pageviews: DataFrame, url: str) -> DataFrame:
 
 
 def distinct_pageviews(pageviews: DataFrame) -> DataFrame:
-    """One row per pageview id (stored copies of a row collapse to one)."""
-    return pageviews.dropDuplicates([PV])
+    """One row per pageview id (stored copies of a row collapse to one).
+
+    Copies share their session, so deduplicating on (session, id) gives the same
+    rows and reuses a partitioning by session when there is one.
+    """
+    return pageviews.dropDuplicates([SESSION, PV])

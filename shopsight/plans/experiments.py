@@ -106,8 +106,9 @@ def _lander_test_sessions(t, start: str, end: str) -> DataFrame:
 def lander_funnel_pageviews(spark: SparkSession, source, start: str = "2012-06-19", end: str = TEST_END) -> DataFrame:
     """Eight page flags on each pageview of the GN sessions of the lander test window."""
     t = tables_of(spark, source)
-    pv = distinct_pageviews(t.website_pageviews).select(SESSION, "pageview_url")
-    rows = _lander_test_sessions(t, start, end).join(pv, SESSION, "left")
+    sessions = _lander_test_sessions(t, start, end)
+    pv = distinct_pageviews(t.website_pageviews.join(sessions, SESSION, "left_semi")).select(SESSION, "pageview_url")
+    rows = sessions.join(pv, SESSION, "left")
     return page_flags(rows, LANDER_PAGES).orderBy(SESSION, "pageview_url")
 
 

@@ -37,7 +37,8 @@ def repeat_visits(sessions: DataFrame, block_size: int | None = DEFAULT_BLOCK) -
     events = sessions.where(F.col("is_repeat_session") == 1).select(
         USER, SESSION, F.lit(1).alias("_r"), F.to_date("created_at").alias("_d"))
     return later_aggregate(anchors, events, [USER], SESSION,
-                           {"repeat_sessions": ("_r", "count"), "first_repeat_date": ("_d", "min")}, block_size)
+                           {"repeat_sessions": ("_r", "count"), "first_repeat_date": ("_d", "min")}, block_size,
+                           prune=False)
 
 
 def user_repeat_histogram(spark: SparkSession, source, start: str = YEAR_START, end: str = "2014-11-01",
@@ -47,7 +48,8 @@ def user_repeat_histogram(spark: SparkSession, source, start: str = YEAR_START,
     firsts = (s.where(F.col("is_repeat_session") == 0)
               .groupBy(USER).agg(F.min(SESSION).alias(SESSION)))
     events = s.where(F.col("is_repeat_session") == 1).select(USER, SESSION, F.lit(1).alias("_r"))
-    per_user = later_aggregate(firsts, events, [USER], SESSION, {"repeat_sessions": ("_r", "count")}, block_size)
+    per_user = later_aggregate(firsts, events, [USER], SESSION, {"repeat_sessions": ("_r", "count")}, block_size,
+                               prune=False)
     return (per_user.groupBy("repeat_sessions").agg(F.count(F.lit(1)).alias("users"))
             .orderBy("repeat_sessions"))
 
