@@ -19,6 +19,7 @@ from shopsight.functions.time import before, in_window, week_start
 from shopsight.operators.paths import (
     distinct_pageviews, first_seen, funnel_flags, funnel_summary, session_entries,
 )
+from shopsight.operators.sequence import later_aggregate
 from shopsight.operators.sessions import order_facts
 from shopsight.plans import sqltext as q
 from shopsight.plans.common import tables_of
@@ -233,6 +234,33 @@ def site_billing_test(spark: SparkSession, source, end: str = "2012-11-10", test
                     ratio("orders", "sessions").alias("billing_to_order_rt")))
 
 
+CHECKOUT_STEPS = {"shipping": [c.SHIPPING], "billing": [c.BILLING, c.BILLING_2], "thankyou": [c.THANK_YOU]}
+
+
+def cart_abandonment_monthly(spark: SparkSession, source, block_size=None) -> DataFrame:
+    """Checkout drop-off per month of each session's first ``/cart`` view: sessions
+    reaching the cart, and those with a later shipping, billing (either page) and
+    thank-you pageview, with each step's rate over the step before."""
+    pv = tables_of(spark, source).website_pageviews
+    carts = (pv.where(F.col("pageview_url") == c.CART).groupBy(SESSION)
+             .agg(F.min(PV).alias(PV), F.min_by("created_at", PV).alias("_carted_at")))
+    step_urls = [u for urls in CHECKOUT_STEPS.values() for u in urls]
+    events = (pv.where(F.col("pageview_url").isin(*step_urls))
+              .select(SESSION, PV, *[F.when(F.col("pageview_url").isin(*urls), F.lit(1)).alias(f"_{s}")
+                                     for s, urls in CHECKOUT_STEPS.items()]))
+    reached = later_aggregate(carts, events, [SESSION], PV, {s: (f"_{s}", "max") for s in CHECKOUT_STEPS}, block_size)
+    m = reached.groupBy(F.year("_carted_at").cast("bigint").alias("yr"),
+                        F.month("_carted_at").cast("bigint").alias("mo")).agg(
+        F.count(F.lit(1)).alias("cart_sessions"),
+        *[count_where(F.col(s) == 1).alias(f"to_{s}") for s in CHECKOUT_STEPS])
+    return m.select(
+        "yr", "mo", "cart_sessions", "to_shipping", "to_billing", "to_thankyou",
+        ratio("to_shipping", "cart_sessions").alias("shipping_rt"),
+        ratio("to_billing", "to_shipping").alias("billing_rt"),
+        ratio("to_thankyou", "to_billing").alias("thankyou_rt"),
+    ).orderBy("yr", "mo")
+
+
 # --- DuckDB statements of the expected results -------------------------------------------
 
 _PV = "(SELECT DISTINCT * FROM website_pageviews)"
@@ -391,3 +419,21 @@ SELECT v.pageview_url AS billing_version_seen, COUNT(DISTINCT v.website_session_
 FROM v LEFT JOIN shop_orders o ON o.website_session_id = v.website_session_id
 GROUP BY 1
 """
+
+CART_ABANDONMENT_MONTHLY_SQL = f"""
+WITH pv AS (SELECT DISTINCT * FROM website_pageviews),
+c AS (SELECT website_session_id, MIN(website_pageview_id) AS cart_id FROM pv WHERE pageview_url = '/cart' GROUP BY 1),
+ct AS (SELECT c.website_session_id, c.cart_id, p.created_at AS carted_at
+       FROM c JOIN pv p ON p.website_pageview_id = c.cart_id),
+f AS (SELECT ct.website_session_id, ct.carted_at,
+        MAX(CASE WHEN p.pageview_url = '/shipping' THEN 1 ELSE 0 END) AS a,
+        MAX(CASE WHEN p.pageview_url IN ('/billing', '/billing-2') THEN 1 ELSE 0 END) AS b,
+        MAX(CASE WHEN p.pageview_url = '/thank-you-for-your-order' THEN 1 ELSE 0 END) AS t
+      FROM ct LEFT JOIN pv p ON p.website_session_id = ct.website_session_id AND p.website_pageview_id > ct.cart_id
+      GROUP BY 1, 2)
+SELECT year(carted_at)::BIGINT AS yr, month(carted_at)::BIGINT AS mo, COUNT(*)::BIGINT AS cart_sessions,
+       SUM(a)::BIGINT AS to_shipping, SUM(b)::BIGINT AS to_billing, SUM(t)::BIGINT AS to_thankyou,
+       {q.rate('SUM(a)', 'COUNT(*)')} AS shipping_rt, {q.rate('SUM(b)', 'SUM(a)')} AS billing_rt,
+       {q.rate('SUM(t)', 'SUM(b)')} AS thankyou_rt
+FROM f GROUP BY 1, 2
+"""
