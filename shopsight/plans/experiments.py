@@ -15,11 +15,12 @@ from shopsight import config as c
 from shopsight.functions.channels import is_gsearch_nonbrand
 from shopsight.functions.metrics import money_ratio, ratio
 from shopsight.functions.time import before, in_window
-from shopsight.operators.paths import distinct_pageviews, funnel_flags, funnel_summary, page_flags
+from shopsight.operators.experiments import lift, variant_metrics
+from shopsight.operators.paths import distinct_pageviews, funnel_flags, funnel_rates, funnel_summary, page_flags
 from shopsight.operators.sessions import order_facts
 from shopsight.plans import sqltext as q
 from shopsight.plans.common import tables_of
-from shopsight.plans.website import _lander_test_entries, funnel_rates
+from shopsight.plans.website import lander_test_landings
 
 SESSION = "website_session_id"
 PV = "website_pageview_id"
@@ -42,12 +43,9 @@ LANDER_STEPS = ["products", "mrfuzzy", "cart", "shipping", "billing", "thankyou"
 def lander_test_conversion(spark: SparkSession, source, end: str = TEST_END, test_start_id=None) -> DataFrame:
     """Order conversion of ``/home`` and ``/lander-1`` landings in the GN lander test."""
     t = tables_of(spark, source)
-    kept = _lander_test_entries(spark, source, end, strict=False, test_start_id=test_start_id)
-    facts = kept.select(SESSION, "landing_page").join(order_facts(t.shop_orders), SESSION, "left")
-    return (facts.groupBy("landing_page")
-            .agg(F.count(F.lit(1)).alias("sessions"),
-                 F.coalesce(F.sum("orders"), F.lit(0)).cast("bigint").alias("orders"))
-            .select("landing_page", "sessions", "orders", ratio("orders", "sessions").alias("conv_rate")))
+    kept = lander_test_landings(spark, source, end, strict=False, test_start_id=test_start_id)
+    m = variant_metrics(kept, t.shop_orders, "landing_page")
+    return m.select("landing_page", "sessions", "orders", ratio("orders", "sessions").alias("conv_rate"))
 
 
 def _last_control_session(t, end: str):
@@ -75,21 +73,6 @@ def lander_sessions_since_test(spark: SparkSession, source, end: str = REVIEW_EN
     return _sessions_since(tables_of(spark, source), end)
 
 
-def lift(metrics: DataFrame, key: str, value: str, control: str, treatment: str,
-         volume: DataFrame, volume_col: str, names: tuple[str, str, str, str, str]) -> DataFrame:
-    """One row: control and treatment values, their difference, a volume and difference × volume."""
-    both = metrics.agg(
-        F.max(F.when(F.col(key) == control, F.col(value))).alias(names[0]),
-        F.max(F.when(F.col(key) == treatment, F.col(value))).alias(names[1]),
-    )
-    vol = volume.select(volume_col).scalar()
-    return both.select(
-        names[0], names[1], (F.col(names[1]) - F.col(names[0])).alias(names[2]),
-        vol.cast("bigint").alias(names[3]),
-        ((F.col(names[1]) - F.col(names[0])) * vol).cast("double").alias(names[4]),
-    )
-
-
 def lander_test_lift(spark: SparkSession, source) -> DataFrame:
     """Incremental orders of the new lander: conversion lift times sessions since the switch."""
     t = tables_of(spark, source)
@@ -145,15 +128,16 @@ def _billing_test_views(t, start: str, end: str) -> DataFrame:
 
 def _billing_revenue(spark, source, start, end, per_view: bool) -> DataFrame:
     t = tables_of(spark, source)
-    views = _billing_test_views(t, start, end)
-    per_session = (views.groupBy(F.col("pageview_url").alias("billing_version_seen"), SESSION)
-                   .agg(F.count(F.lit(1)).alias("_views")))
-    facts = per_session.join(order_facts(t.shop_orders).select(SESSION, "revenue"), SESSION, "left")
-    revenue = F.col("revenue") * F.col("_views") if per_view else F.col("revenue")
-    return (facts.groupBy("billing_version_seen")
-            .agg(F.count(F.lit(1)).alias("sessions"), F.sum(revenue).alias("_revenue"))
-            .select("billing_version_seen", "sessions",
-                    money_ratio("_revenue", "sessions").alias("revenue_per_billing_page_seen")))
+    views = _billing_test_views(t, start, end).withColumnRenamed("pageview_url", "billing_version_seen")
+    if per_view:
+        per_session = views.groupBy("billing_version_seen", SESSION).agg(F.count(F.lit(1)).alias("_views"))
+        facts = per_session.join(order_facts(t.shop_orders).select(SESSION, "revenue"), SESSION, "left")
+        m = facts.groupBy("billing_version_seen").agg(
+            F.count(F.lit(1)).alias("sessions"), F.sum(F.col("revenue") * F.col("_views")).alias("revenue"))
+    else:
+        m = variant_metrics(views, t.shop_orders, "billing_version_seen")
+    return m.select("billing_version_seen", "sessions",
+                    money_ratio("revenue", "sessions").alias("revenue_per_billing_page_seen"))
 
 
 def billing_test_revenue(spark: SparkSession, source, start: str = "2012-09-10", end: str = "2012-11-10") -> DataFrame:

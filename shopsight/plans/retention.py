@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from shopsight.functions.channels import REPEAT_CHANNEL_RULES, classify_channel
 from shopsight.functions.metrics import count_where, money_ratio, ratio
 from shopsight.functions.time import in_window
+from shopsight.operators.retention import repeat_visits
 from shopsight.operators.sequence import DEFAULT_BLOCK, later_aggregate
 from shopsight.operators.sessions import conversion_metrics, session_facts
 from shopsight.plans import sqltext as q
@@ -29,18 +30,6 @@ def _window(spark, source, start, end) -> DataFrame:
     return tables_of(spark, source).website_sessions.where(in_window("created_at", start, end, "left"))
 
 
-def repeat_visits(sessions: DataFrame, block_size: int | None = DEFAULT_BLOCK) -> DataFrame:
-    """Per new session: the number of the user's later repeat sessions and the
-    earliest date among them (NULL without repeats)."""
-    anchors = sessions.where(F.col("is_repeat_session") == 0).select(
-        USER, SESSION, F.to_date("created_at").alias("first_date"))
-    events = sessions.where(F.col("is_repeat_session") == 1).select(
-        USER, SESSION, F.lit(1).alias("_r"), F.to_date("created_at").alias("_d"))
-    return later_aggregate(anchors, events, [USER], SESSION,
-                           {"repeat_sessions": ("_r", "count"), "first_repeat_date": ("_d", "min")}, block_size,
-                           prune=False)
-
-
 def user_repeat_histogram(spark: SparkSession, source, start: str = YEAR_START, end: str = "2014-11-01",
                           block_size: int | None = DEFAULT_BLOCK) -> DataFrame:
     """Users by the number of repeat sessions after their first new session."""

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from shopsight import config as c
 from shopsight.functions import channels
-from shopsight.functions.metrics import count_where, flag, money, money_ratio, ratio
+from shopsight.functions.metrics import count_where, money, money_ratio, ratio
 from shopsight.functions.time import month_of, quarter_of, year_of
 from shopsight.operators.pivot import segment_pivot
+from shopsight.operators.products import cross_sell
 from shopsight.operators.sessions import conversion_metrics, order_facts, session_facts
 from shopsight.plans import sqltext as q
 from shopsight.plans.common import tables_of
@@ -132,19 +133,6 @@ def cross_sell_pairs(spark: SparkSession, source, start: str = "2014-12-05") ->
         "order_id", "primary_product_id", "ordered_at", "cross_sell_product_id")
 
 
-def cross_sell(orders: DataFrame, items: DataFrame, products=c.PRODUCT_IDS) -> DataFrame:
-    """Per primary product: orders, and orders holding each add-on product at least once."""
-    per_order = items.groupBy("order_id").agg(
-        *[F.max(flag(F.col("product_id") == n)).alias(f"_has_{n}") for n in products])
-    rows = orders.select("order_id", "primary_product_id").join(per_order, "order_id", "left")
-    m = rows.groupBy("primary_product_id").agg(
-        F.count(F.lit(1)).alias("total_orders"),
-        *[count_where(F.col(f"_has_{n}") == 1).alias(f"_xsold_p{n}") for n in products],
-    )
-    return m.select("primary_product_id", "total_orders", *[f"_xsold_p{n}" for n in products],
-                    *[ratio(f"_xsold_p{n}", "total_orders").alias(f"p{n}_xsell_rt") for n in products])
-
-
 def cross_sell_matrix(spark: SparkSession, source, start: str = "2014-12-05") -> DataFrame:
     """How often each primary product sells with each add-on product, orders after ``start``."""
     t = tables_of(spark, source)

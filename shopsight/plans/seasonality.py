@@ -5,15 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopsight.functions.metrics import ratio
 from shopsight.functions.time import in_window, month_of, week_start, year_of
+from shopsight.operators.seasonality import WEEKDAYS, hour_weekday_profile
 from shopsight.operators.sessions import conversion_metrics, session_facts
 from shopsight.plans import sqltext as q
 from shopsight.plans.common import tables_of
 
-WEEKDAYS = ("mon", "tue", "wed", "thu", "fri", "sat", "sun")
-
-
 def _facts(spark, source, start, end):
     t = tables_of(spark, source)
     sessions = t.website_sessions.where(in_window("created_at", start, end, "both")).select(
@@ -35,19 +32,6 @@ def season_weekly_volume(spark: SparkSession, source, start: str = "2012-01-01",
     return m.select("week_start_date", "sessions", "orders").orderBy("week_start_date")
 
 
-def hour_weekday_profile(df, ts: str = "created_at") -> DataFrame:
-    """Mean rows per hour for each weekday, over the dates of that weekday that
-    have rows in that hour (hours without rows are left out, not counted as 0)."""
-    per_hour = df.groupBy(F.to_date(ts).alias("_date"), F.hour(ts).cast("bigint").alias("hr")).agg(
-        F.count(F.lit(1)).alias("_n"))
-    wd = F.weekday("_date")
-    cols = []
-    for i, name in enumerate(WEEKDAYS):
-        hit = wd == i
-        cols.append(ratio(F.sum(F.when(hit, F.col("_n"))), F.count(F.when(hit, F.lit(1))), 1).alias(name))
-    return per_hour.groupBy("hr").agg(*cols).orderBy("hr")
-
-
 def season_hour_weekday(spark: SparkSession, source, start: str = "2012-09-15", end: str = "2012-11-15") -> DataFrame:
     """Average sessions per hour of day for each weekday, for support staffing."""
     s = tables_of(spark, source).website_sessions.where(in_window("created_at", start, end, "both"))

@@ -17,10 +17,10 @@ from shopsight.functions.channels import is_gsearch_nonbrand
 from shopsight.functions.metrics import count_where, flag, ratio
 from shopsight.functions.time import before, in_window, week_start
 from shopsight.operators.paths import (
-    distinct_pageviews, first_seen, funnel_flags, funnel_summary, session_entries,
+    distinct_pageviews, first_seen, funnel_flags, funnel_rates, funnel_summary, session_entries,
 )
 from shopsight.operators.sequence import later_aggregate
-from shopsight.operators.sessions import order_facts
+from shopsight.operators.experiments import variant_metrics
 from shopsight.plans import sqltext as q
 from shopsight.plans.common import tables_of
 
@@ -77,7 +77,7 @@ def _first_view_id(pageviews: DataFrame, url: str):
     return first_seen(pageviews, url).select("first_pageview_id").scalar()
 
 
-def _lander_test_entries(spark: SparkSession, source, end: str, strict: bool, test_start_id=None) -> DataFrame:
+def lander_test_landings(spark: SparkSession, source, end: str, strict: bool, test_start_id=None) -> DataFrame:
     """GN sessions before ``end`` with their landing page among pageviews from the
     first ``/lander-1`` view on (after it when ``strict``), kept when the landing
     is ``/home`` or ``/lander-1``."""
@@ -93,7 +93,7 @@ def _lander_test_entries(spark: SparkSession, source, end: str, strict: bool, te
 
 def site_lander_bounce_test(spark: SparkSession, source, end: str = "2012-07-28", test_start_id=None) -> DataFrame:
     """Bounce rate of ``/home`` and ``/lander-1`` landings in the gsearch nonbrand lander test."""
-    kept = _lander_test_entries(spark, source, end, strict=False, test_start_id=test_start_id)
+    kept = lander_test_landings(spark, source, end, strict=False, test_start_id=test_start_id)
     return (kept.groupBy(F.col("landing_page"))
             .agg(F.count(F.lit(1)).alias("sessions"), count_where(F.col("bounced") == 1).alias("bounced_sessions"))
             .select("landing_page", "sessions", "bounced_sessions",
@@ -104,7 +104,7 @@ def site_lander_bounce_test_as_written(spark: SparkSession, source, end: str = "
     """The lander bounce test with the original script's two defects: the test's
     first view is excluded from the landing search, and each page is credited
     with the bounces of both pages."""
-    kept = _lander_test_entries(spark, source, end, strict=True)
+    kept = lander_test_landings(spark, source, end, strict=True)
     per_page = kept.groupBy("landing_page").agg(
         F.count(F.lit(1)).alias("sessions"), count_where(F.col("bounced") == 1).alias("_own"))
     # At most two rows (one per landing page), so a window over all of them is bounded.
@@ -186,13 +186,6 @@ def site_funnel_counts_as_written(spark: SparkSession, source, start: str = "201
     return _site_funnel(spark, source, F.col("utm_source").isin(c.GSEARCH, c.NONBRAND), start, end)
 
 
-def funnel_rates(counts: DataFrame, steps: list[str], names: list[str], keys: list[str] = ()) -> DataFrame:
-    """Each step count over the one before it (the first over ``sessions``)."""
-    chain = ["sessions"] + steps
-    cols = [ratio(num, den).alias(name) for name, den, num in zip(names, chain, chain[1:])]
-    return counts.select(*keys, *cols)
-
-
 def site_funnel_rates(spark: SparkSession, source, start: str = "2012-08-05", end: str = "2012-09-05") -> DataFrame:
     """Click-through rate of each funnel step over the step before it."""
     counts = site_funnel_counts(spark, source, start, end)
@@ -225,13 +218,10 @@ def site_billing_test(spark: SparkSession, source, end: str = "2012-11-10", test
     """Order rate of sessions per billing page version during the billing test."""
     t = tables_of(spark, source)
     exposed = (_billing_views(spark, source, end, test_start_id)
-               .select(F.col("pageview_url").alias("billing_version_seen"), SESSION).distinct())
-    facts = exposed.join(order_facts(t.shop_orders), SESSION, "left")
-    return (facts.groupBy("billing_version_seen")
-            .agg(F.count(F.lit(1)).alias("sessions"),
-                 F.coalesce(F.sum("orders"), F.lit(0)).cast("bigint").alias("orders"))
-            .select("billing_version_seen", "sessions", "orders",
-                    ratio("orders", "sessions").alias("billing_to_order_rt")))
+               .select(F.col("pageview_url").alias("billing_version_seen"), SESSION))
+    m = variant_metrics(exposed, t.shop_orders, "billing_version_seen")
+    return m.select("billing_version_seen", "sessions", "orders",
+                    ratio("orders", "sessions").alias("billing_to_order_rt"))
 
 
 CHECKOUT_STEPS = {"shipping": [c.SHIPPING], "billing": [c.BILLING, c.BILLING_2], "thankyou": [c.THANK_YOU]}

@@ -51,6 +51,21 @@ MONEY_PATTERN = r"^[0-9]{1,10}\.[0-9]{1,2}$"
 FLAG_PATTERN = r"^[01]$"
 
 
+def read_extract_files(spark, paths) -> DataFrame:
+    """Raw extract files as (source_file, line_number, line) rows, line numbers from 1.
+
+    Each file is read as its exact bytes (UTF-8) and split on line feeds, so every
+    line keeps its number and its trailing carriage return, and the empty last
+    line stays; one task reads one file, which suits monthly extract files.
+    """
+    files = spark.read.format("binaryFile").load(paths).select(
+        F.regexp_extract("path", r"([^/]+)$", 1).alias("source_file"),
+        F.decode("content", "UTF-8").alias("_text"))
+    return files.select(
+        "source_file", F.posexplode(F.split("_text", "\\n", -1)).alias("_i", "line"),
+    ).select("source_file", (F.col("_i") + 1).cast("bigint").alias("line_number"), "line")
+
+
 class ParsedExtract(NamedTuple):
     rows: DataFrame
     quarantine: DataFrame

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from shopsight.sources.extracts import ORDER_ITEMS_EXTRACT, REFUNDS_EXTRACT, parse_extract
 from shopsight.sources.schemas import EXTRACT_LINES, ORDER_ITEM_REFUNDS, ORDER_ITEMS, SHOP_ORDERS
-from shopsight.upkeep.loads import append_new, refresh_orders, upsert
+from shopsight.upkeep.loads import append_rows, refresh_orders, upsert
 
 
 @dataclass(frozen=True)
@@ -121,7 +121,7 @@ def stream_order_item_extracts(spark: SparkSession, landing: str, items: DataFra
 
     def on_batch(_: DataFrame, batch_id: int) -> None:
         parsed = parse_extract(received_lines(spark, layout), ORDER_ITEMS_EXTRACT)
-        merged = append_new(base_items, parsed.rows.select(*ORDER_ITEMS.fieldNames()), "order_item_id")
+        merged = append_rows(base_items, parsed.rows.select(*ORDER_ITEMS.fieldNames()), "order_item_id")
         path = layout.version("order_items", batch_id)
         merged.write.mode("overwrite").parquet(path)
         written = spark.read.parquet(path)

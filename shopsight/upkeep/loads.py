@@ -42,7 +42,7 @@ def import_refund_extracts(spark: SparkSession, source, out_root: str | None = N
     return _quarantined(spark, parsed, "refunds_extract", out_root)
 
 
-def append_new(existing: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
+def append_rows(existing: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
     """``existing`` plus the ``incoming`` rows with new keys, and a ``status`` per row:
     'existing', 'appended', or 'clash' where an incoming key was already present
     (the existing row is kept)."""
@@ -58,7 +58,7 @@ def append_new(existing: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
 def merge_order_item_extracts(spark: SparkSession, source, out_root: str | None = None) -> DataFrame:
     """Order items with the imported extract rows appended; clashing ids keep the stored row."""
     t = tables_of(spark, source)
-    merged = append_new(t.order_items, import_order_item_extracts(spark, source, out_root), "order_item_id")
+    merged = append_rows(t.order_items, import_order_item_extracts(spark, source, out_root), "order_item_id")
     return write_snapshot(merged, snapshot_path(spark, "order_items_merged", out_root))
 
 
@@ -152,7 +152,7 @@ def run_monthly_load(spark: SparkSession, source, out_root: str | None = None) -
     t = tables_of(spark, source)
     items_in = import_order_item_extracts(spark, source, out_root)
     refunds_in = import_refund_extracts(spark, source, out_root).select(*REFUND_COLS)
-    merged_items = append_new(t.order_items, items_in, "order_item_id")
+    merged_items = append_rows(t.order_items, items_in, "order_item_id")
     clashes = merged_items.where(F.col("status") == "clash")
     write_snapshot(clashes, snapshot_path(spark, "order_items_clashes", out_root))
     items = write_snapshot(merged_items.select(*ITEM_COLS), snapshot_path(spark, "order_items", out_root))
@@ -170,13 +170,24 @@ def monthly_load(spark: SparkSession, source, out_root: str | None = None) -> Da
     return run_monthly_load(spark, source, out_root).audit
 
 
+def add_column(df: DataFrame, name: str, dtype: str, value=None) -> DataFrame:
+    """``df`` with column ``name`` of type ``dtype`` added when absent (NULL, or ``value``)."""
+    if name in df.columns:
+        return df
+    return df.withColumn(name, F.lit(value).cast(dtype))
+
+
+def update_where(df: DataFrame, condition, assignments: dict) -> DataFrame:
+    """``df`` with ``assignments`` (column -> new value) applied where ``condition``
+    holds; other rows keep their values. The result is a new DataFrame to write as a
+    new snapshot, never in place."""
+    return df.withColumns({c: F.when(condition, v).otherwise(F.col(c)) for c, v in assignments.items()})
+
+
 def backfill_primary_item_flag(spark: SparkSession, source, out_root: str | None = None) -> DataFrame:
     """order_items with ``is_primary_item`` added if absent and NULLs backfilled with 1."""
-    items = tables_of(spark, source).order_items
-    if "is_primary_item" in items.columns:
-        flagged = items.withColumn("is_primary_item", F.coalesce(F.col("is_primary_item"), F.lit(1)).cast("bigint"))
-    else:
-        flagged = items.withColumn("is_primary_item", F.lit(1).cast("bigint"))
+    items = add_column(tables_of(spark, source).order_items, "is_primary_item", "bigint")
+    flagged = update_where(items, F.col("is_primary_item").isNull(), {"is_primary_item": F.lit(1).cast("bigint")})
     return write_snapshot(flagged.select(*ITEM_COLS), snapshot_path(spark, "order_items_backfilled", out_root))
 
 

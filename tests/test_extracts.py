@@ -5,9 +5,10 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from shopsight.sources.extracts import ORDER_ITEMS_EXTRACT, REFUNDS_EXTRACT, parse_extract
+from shopsight.sources.extracts import ORDER_ITEMS_EXTRACT, REFUNDS_EXTRACT, parse_extract, read_extract_files
+from shopsight.operators.sequence import next_event
 from shopsight.sources.schemas import EXTRACT_LINES, ORDER_ITEM_REFUNDS
-from shopsight.upkeep.loads import append_new, upsert
+from shopsight.upkeep.loads import append_rows, upsert
 
 HEADER = '"order_item_id";"created_at";"order_id";"product_id";"price_usd";"cogs_usd";"is_primary_item"\r'
 
@@ -71,7 +72,26 @@ def test_refund_upsert_is_idempotent(spark):
 def test_append_reports_clashes_and_is_repeatable(spark):
     existing = spark.createDataFrame([(1, "a"), (2, "b")], "id long, v string")
     incoming = spark.createDataFrame([(2, "x"), (3, "c")], "id long, v string")
-    once = append_new(existing, incoming, "id")
+    once = append_rows(existing, incoming, "id")
     assert {(r.id, r.v, r.status) for r in once.collect()} == {(1, "a", "existing"), (2, "b", "clash"), (3, "c", "appended")}
-    twice = append_new(once.drop("status"), incoming, "id")
+    twice = append_rows(once.drop("status"), incoming, "id")
     assert {(r.id, r.v, r.status) for r in twice.collect()} == {(1, "a", "existing"), (2, "b", "clash"), (3, "c", "clash")}
+
+
+def test_extract_files_read_as_numbered_lines(spark, tmp_path):
+    # Invented file in the extract layout: CRLF line ends and an empty last line.
+    path = tmp_path / "order_items_2015_04_x.csv"
+    path.write_bytes(HEADER.encode() + b"\n" + b'950;"2015-04-01 10:00:00";800;1;49.99;20.00;1\r\n')
+
+    lines = read_extract_files(spark, str(path))
+    got = sorted((r.line_number, r.line) for r in lines.collect())
+    assert got == [(1, HEADER), (2, '950;"2015-04-01 10:00:00";800;1;49.99;20.00;1\r'), (3, "")]
+    rows = parse_extract(lines, ORDER_ITEMS_EXTRACT).rows.collect()
+    assert [(r.order_item_id, r.source_file, r.line_number) for r in rows] == [(950, "order_items_2015_04_x.csv", 2)]
+
+
+def test_next_event(spark):
+    ev = spark.createDataFrame([(1, 10, "a"), (1, 12, "b"), (1, 30, "c"), (2, 5, "z")], "k long, pos long, url string")
+    an = spark.createDataFrame([(1, 11), (1, 30), (2, 1)], "k long, pos long")
+    got = {(r.k, r.pos): (r.next_pos, r.next_value) for r in next_event(an, ev, ["k"], "pos", "url", 4).collect()}
+    assert got == {(1, 11): (12, "b"), (1, 30): (None, None), (2, 1): (5, "z")}
