@@ -30,7 +30,7 @@ def chat_response_times(spark: SparkSession, source) -> DataFrame:
     """Per agent and month of the chat: chats, chats with an agent reply after the
     customer's first message, and the mean seconds to that first reply (1 decimal)."""
     t = tables_of(spark, source)
-    msgs = t.chat_messages.dropDuplicates(["chat_messages_id"])
+    msgs = t.chat_messages  # first-message times are minima, so stored copies change nothing
     customer = F.col("user_id").isNotNull() & F.col("support_member_id").isNull()
     agent = F.col("support_member_id").isNotNull() & F.col("user_id").isNull()
     first_ask = (msgs.where(customer).groupBy(CHAT).agg(F.min("created_at").alias("_asked")))

@@ -95,11 +95,13 @@ def merge_refund_extracts(spark: SparkSession, source, out_root: str | None = No
 def summarize_orders(items: DataFrame) -> DataFrame:
     """One summary row per order of ``items``: count, summed price and cost, earliest
     time, and the primary product (lowest flagged item, else lowest item)."""
-    first_flagged = F.min(F.when(F.col("is_primary_item") == 1, F.struct("order_item_id", "product_id")))
-    first_any = F.min(F.struct("order_item_id", "product_id"))
+    # min_by keeps fixed-width buffers, so this stays a hash aggregation; rows whose
+    # ordering is NULL (unflagged items) are skipped by the first one.
+    first_flagged = F.min_by("product_id", F.when(F.col("is_primary_item") == 1, F.col("order_item_id")))
+    first_any = F.min_by("product_id", "order_item_id")
     return items.groupBy("order_id").agg(
         F.min("created_at").alias("created_at"),
-        F.coalesce(first_flagged.getField("product_id"), first_any.getField("product_id")).alias("primary_product_id"),
+        F.coalesce(first_flagged, first_any).alias("primary_product_id"),
         F.count(F.lit(1)).alias("items_purchased"),
         F.sum("price_usd").cast("decimal(12,2)").alias("price_usd"),
         F.sum("cogs_usd").cast("decimal(12,2)").alias("cogs_usd"),
