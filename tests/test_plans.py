@@ -50,3 +50,15 @@ def test_queries_read_whole_tables(spark, data_root):
     small = website.site_top_pages(spark, os.path.join(data_root, "sf0.001")).count()
     large = website.site_top_pages(spark, os.path.join(data_root, "sf0.01")).count()
     assert large >= small
+
+
+def test_sequence_windows_never_partition_by_the_key_alone(spark, sf):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    try:
+        plan = _plan(products.product_next_page(spark, sf)) + _plan(retention.user_repeat_histogram(spark, sf))
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    windows = [line for line in plan.splitlines() if "Window [" in line]
+    assert windows
+    row_windows = [w for w in windows if "_seq_anchor" in w]
+    assert row_windows and all("_seq_blk" in w for w in row_windows)
