@@ -73,7 +73,8 @@ def latest(spark: SparkSession, layout: StreamLayout, table: str, schema, initia
 
 
 def _run(spark: SparkSession, landing: str, layout: StreamLayout,
-         on_batch: Callable[[DataFrame, int], None], files_per_batch: int) -> None:
+         on_batch: Callable[[DataFrame, int], None], files_per_batch: int,
+         after_batch: Callable[[int], None] | None = None) -> None:
     lines = (spark.readStream.schema(EXTRACT_LINES)
              .option("maxFilesPerTrigger", files_per_batch)
              .parquet(landing))
@@ -81,6 +82,8 @@ def _run(spark: SparkSession, landing: str, layout: StreamLayout,
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{layout.received}/batch_id={batch_id:012d}")
         on_batch(batch, batch_id)
+        if after_batch is not None:
+            after_batch(batch_id)
 
     query = (lines.writeStream.foreachBatch(handle)
              .option("checkpointLocation", layout.checkpoint)
@@ -91,11 +94,13 @@ def _run(spark: SparkSession, landing: str, layout: StreamLayout,
 
 
 def stream_refund_extracts(spark: SparkSession, landing: str, refunds: DataFrame, root: str,
-                           files_per_batch: int = 1) -> DataFrame:
+                           files_per_batch: int = 1,
+                           after_batch: Callable[[int], None] | None = None) -> DataFrame:
     """Ingest refund extract files from ``landing`` into the merged refunds table.
 
     Runs until all files present have been processed (restart it to pick up
-    more); returns the current merged table.
+    more); returns the current merged table. ``after_batch`` is called with each
+    batch id once its outputs are written, before the batch is committed.
     """
     layout = StreamLayout(root)
     base = refunds.select(*ORDER_ITEM_REFUNDS.fieldNames())
@@ -107,12 +112,13 @@ def stream_refund_extracts(spark: SparkSession, landing: str, refunds: DataFrame
         merged.write.mode("overwrite").parquet(layout.version("order_item_refunds", batch_id))
         parsed.quarantine.write.mode("overwrite").parquet(layout.version("refund_quarantine", batch_id))
 
-    _run(spark, landing, layout, on_batch, files_per_batch)
+    _run(spark, landing, layout, on_batch, files_per_batch, after_batch)
     return latest(spark, layout, "order_item_refunds", ORDER_ITEM_REFUNDS, base)
 
 
 def stream_order_item_extracts(spark: SparkSession, landing: str, items: DataFrame, orders: DataFrame,
-                               root: str, files_per_batch: int = 1) -> DataFrame:
+                               root: str, files_per_batch: int = 1,
+                               after_batch: Callable[[int], None] | None = None) -> DataFrame:
     """Ingest order-item extract files: append items, report clashes and keep the
     order summary in step; returns the current order summary."""
     layout = StreamLayout(root)
@@ -131,6 +137,6 @@ def stream_order_item_extracts(spark: SparkSession, landing: str, items: DataFra
         summary = refresh_orders(base_orders, written.select(*ORDER_ITEMS.fieldNames())).drop("changed")
         summary.write.mode("overwrite").parquet(layout.version("shop_orders", batch_id))
 
-    _run(spark, landing, layout, on_batch, files_per_batch)
+    _run(spark, landing, layout, on_batch, files_per_batch, after_batch)
     initial = refresh_orders(base_orders, base_items).drop("changed")
     return latest(spark, layout, "shop_orders", SHOP_ORDERS, initial)
