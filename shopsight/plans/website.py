@@ -251,6 +251,35 @@ def cart_abandonment_monthly(spark: SparkSession, source, block_size=None) -> Da
     ).orderBy("yr", "mo")
 
 
+CRAWLER_PAGES = ("/robots.txt", "/sitemap.xml")
+
+
+def crawler_sessions(spark: SparkSession, source, pages=CRAWLER_PAGES) -> DataFrame:
+    """Sessions that fetched a crawler page (``/robots.txt``, ``/sitemap.xml``), with their
+    user, distinct pageviews, crawler hits and first and last hit time, largest first.
+
+    Stored copies of a pageview collapse in a first aggregation on (session, id),
+    shuffled by both columns and so even for a crawler session; the per-session
+    counts that follow are partial aggregates, and no row is expanded per
+    distinct count.
+    """
+    t = tables_of(spark, source)
+    pv = t.website_pageviews
+    views = pv.groupBy(SESSION, PV).agg(
+        F.max(flag(F.col("pageview_url").isin(*pages))).alias("_crawler"),
+        F.min("created_at").alias("_at"))
+    per_session = views.groupBy(SESSION).agg(
+        F.count(F.lit(1)).alias("pageviews"),
+        F.sum("_crawler").cast("bigint").alias("crawler_hits"),
+        F.min("_at").alias("first_hit_at"),
+        F.max("_at").alias("last_hit_at"),
+    ).where(F.col("crawler_hits") > 0)
+    users = t.website_sessions.select(SESSION, "user_id")
+    return (per_session.join(users, SESSION, "left")
+            .select(SESSION, "user_id", "pageviews", "crawler_hits", "first_hit_at", "last_hit_at")
+            .orderBy(F.desc("pageviews"), SESSION))
+
+
 # --- DuckDB statements of the expected results -------------------------------------------
 
 _PV = "(SELECT DISTINCT * FROM website_pageviews)"
@@ -427,3 +456,15 @@ SELECT year(carted_at)::BIGINT AS yr, month(carted_at)::BIGINT AS mo, COUNT(*)::
        {q.rate('SUM(t)', 'SUM(b)')} AS thankyou_rt
 FROM f GROUP BY 1, 2
 """
+
+CRAWLER_SESSIONS_SQL = """
+WITH p AS (SELECT website_session_id, COUNT(DISTINCT website_pageview_id) AS pageviews,
+                  COUNT(DISTINCT CASE WHEN pageview_url IN ('/robots.txt', '/sitemap.xml') THEN website_pageview_id END)
+                    AS crawler_hits,
+                  MIN(created_at) AS first_hit_at, MAX(created_at) AS last_hit_at
+           FROM website_pageviews GROUP BY 1)
+SELECT p.website_session_id, s.user_id, p.pageviews::BIGINT AS pageviews, p.crawler_hits::BIGINT AS crawler_hits,
+       p.first_hit_at, p.last_hit_at
+FROM p LEFT JOIN website_sessions s USING (website_session_id)
+WHERE p.crawler_hits > 0
+"""
