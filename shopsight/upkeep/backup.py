@@ -1,7 +1,8 @@
 """Logical backup and restore of the shop tables, and a check that restore is exact.
 
-A backup folder holds the rows as Parquet (``rows/``) and the table schema as
-JSON (``schema/``). Restore needs nothing but that folder. The check compares
+A backup folder holds the rows (``rows/``, Parquet or the shop's semicolon CSV
+layout) and the table schema as JSON (``schema/``). Restore needs nothing but
+that folder: the stored schema says how to type every column. The check compares
 source and restored rows as multisets in one grouped aggregation over all
 columns, so repeated rows count, NULL equals NULL and strings compare byte
 for byte.
@@ -21,19 +22,49 @@ from shopsight.sources.schemas import ALL_TABLES
 from shopsight.sources.snapshots import snapshot_path, work_dir
 
 
-def backup_table(df: DataFrame, path: str) -> str:
-    """Write ``df`` with its schema to a new backup folder ``path``."""
+# CSV layout of the shop's backup files: ';' between fields, a header, quotes where
+# needed, whole-second times. NULL is written as the dump marker \N and an empty
+# string as "", so both survive; outer spaces are kept and records may span lines.
+NULL_MARKER = "\\N"
+CSV_OPTIONS = {
+    "sep": ";",
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "nullValue": NULL_MARKER,
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
+    "lineSep": "\n",
+    "encoding": "UTF-8",
+}
+
+
+def backup_table(df: DataFrame, path: str, fmt: str = "parquet") -> str:
+    """Write ``df`` with its schema to a new backup folder ``path`` as Parquet or CSV."""
     spark = df.sparkSession
-    spark.createDataFrame([(df.schema.json(),)], "schema string").coalesce(1).write.mode("errorifexists").text(
-        f"{path}/schema")
-    df.write.mode("errorifexists").parquet(f"{path}/rows")
+    spark.createDataFrame([(json.dumps({"format": fmt, "schema": df.schema.jsonValue()}),)], "meta string") \
+        .coalesce(1).write.mode("errorifexists").text(f"{path}/schema")
+    if fmt == "csv":
+        text_cols = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+        if text_cols and not df.where(reduce(lambda a, b: a | b,
+                                             [F.col(c) == NULL_MARKER for c in text_cols])).isEmpty():
+            raise ValueError(f"a text value equals the CSV NULL marker {NULL_MARKER}; back up as parquet")
+        df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(f"{path}/rows")
+    elif fmt == "parquet":
+        df.write.mode("errorifexists").parquet(f"{path}/rows")
+    else:
+        raise ValueError(f"unknown backup format {fmt!r}")
     return path
 
 
 def restore_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a backup folder back with the schema stored in it."""
-    text = spark.read.text(f"{path}/schema").first()[0]
-    schema = T.StructType.fromJson(json.loads(text))
+    """Read a backup folder back with the format and schema stored in it."""
+    meta = json.loads(spark.read.text(f"{path}/schema").first()[0])
+    schema = T.StructType.fromJson(meta["schema"])
+    if meta["format"] == "csv":
+        return (spark.read.schema(schema).options(**CSV_OPTIONS)
+                .option("multiLine", "true").option("mode", "FAILFAST").csv(f"{path}/rows"))
     return spark.read.schema(schema).parquet(f"{path}/rows")
 
 
@@ -64,14 +95,15 @@ def diff_tables(source: DataFrame, restored: DataFrame, name: str) -> DataFrame:
     )
 
 
-def backup_restore_check(spark: SparkSession, source, out_root: str | None = None, tables=ALL_TABLES) -> DataFrame:
+def backup_restore_check(spark: SparkSession, source, out_root: str | None = None, tables=ALL_TABLES,
+                         fmt: str = "parquet") -> DataFrame:
     """Back up each table, restore it from the backup alone and compare with the source."""
     t = tables_of(spark, source)
     root = out_root or work_dir(spark)
     rows = []
     for name in tables:
         src = t.table(name)
-        path = backup_table(src, snapshot_path(spark, f"backup_{name}", root))
+        path = backup_table(src, snapshot_path(spark, f"backup_{name}", root), fmt)
         rows.append(diff_tables(src, restore_table(spark, path), name))
     return reduce(lambda a, b: a.unionByName(b), rows)
 

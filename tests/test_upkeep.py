@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from shopsight.sources.schemas import ALL_TABLES, WEBSITE_SESSIONS
@@ -56,3 +57,26 @@ def test_diff_counts_by_multiplicity(spark):
     got = spark.createDataFrame([(1, "a\t"), (2, None), (3, "é"), (4, "x")], "k long, v string")
     row = backup.diff_tables(src, got, "t").collect()[0]
     assert (row.source_rows, row.restored_rows, row.missing_rows, row.extra_rows) == (4, 4, 1, 1)
+
+
+def test_csv_backup_round_trips_odd_text(spark, data_root, tmp_path):
+    odd = os.path.join(data_root, "odd")
+    rows = backup.backup_restore_check(spark, odd, out_root=str(tmp_path), fmt="csv").collect()
+    for r in rows:
+        assert (r.table_name, r.missing_rows, r.extra_rows) == (r.table_name, 0, 0)
+        assert r.restored_rows == r.source_rows
+
+
+def test_csv_backup_keeps_null_empty_and_line_breaks(spark, tmp_path):
+    # Made-up rows: text with outer spaces, a tab, CR and LF, an empty string and a NULL.
+    df = spark.createDataFrame([(1, " a\tb "), (2, "x\r\ny"), (3, ""), (4, None), (5, 'say "hi";')],
+                               "k long, v string")
+    path = backup.backup_table(df, str(tmp_path / "b"), "csv")
+    back = backup.restore_table(spark, path)
+    assert sorted(map(tuple, back.collect()), key=lambda r: r[0]) == sorted(map(tuple, df.collect()), key=lambda r: r[0])
+
+
+def test_csv_backup_refuses_the_null_marker(spark, tmp_path):
+    df = spark.createDataFrame([(1, "\\N")], "k long, v string")
+    with pytest.raises(ValueError):
+        backup.backup_table(df, str(tmp_path / "m"), "csv")
