@@ -9,7 +9,7 @@ subqueries, so they fit any data set and cost no join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopsight import config as c
@@ -105,13 +105,17 @@ def site_lander_bounce_test_as_written(spark: SparkSession, source, end: str = "
     first view is excluded from the landing search, and each page is credited
     with the bounces of both pages."""
     kept = lander_test_landings(spark, source, end, strict=True)
-    per_page = kept.groupBy("landing_page").agg(
-        F.count(F.lit(1)).alias("sessions"), count_where(F.col("bounced") == 1).alias("_own"))
-    # At most two rows (one per landing page), so a window over all of them is bounded.
-    both = F.sum("_own").over(Window.partitionBy()).cast("bigint")
-    return per_page.select(
-        "landing_page", "sessions", both.alias("bounced_sessions"),
-        ratio(both, "sessions").alias("bounced_rate"),
+    pages = [c.HOME, c.LANDER_1]
+    totals = kept.agg(
+        *[count_where(F.col("landing_page") == page).alias(f"_s{i}") for i, page in enumerate(pages)],
+        count_where(F.col("bounced") == 1).alias("bounced_sessions"),
+    )
+    per_page = F.explode(F.array(*[F.struct(F.lit(page).alias("landing_page"), F.col(f"_s{i}").alias("sessions"))
+                                   for i, page in enumerate(pages)])).alias("_p")
+    rows = totals.select(per_page, "bounced_sessions").where(F.col("_p.sessions") > 0)
+    return rows.select(
+        F.col("_p.landing_page").alias("landing_page"), F.col("_p.sessions").alias("sessions"), "bounced_sessions",
+        ratio("bounced_sessions", "_p.sessions").alias("bounced_rate"),
     )
 
 
