@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+from decimal import ROUND_HALF_UP, Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -143,3 +146,17 @@ def test_hour_profile_skips_hours_without_sessions(spark, tmp_path):
     path = make_folder(spark, tmp_path, {"website_sessions": sessions})
     rows = {r.hr: r for r in seasonality.season_hour_weekday(spark, path).collect()}
     assert rows[10].mon == 1.5 and rows[11].mon == 1.0 and rows[10].tue is None
+
+
+def test_ratio_matches_decimal_half_up_on_random_pairs(spark):
+    rnd = random.Random(3)
+    pairs = [(rnd.randint(0, 10**6), rnd.randint(0, 10**4), Decimal(rnd.randint(0, 10**9)) / 100) for _ in range(2000)]
+    df = spark.createDataFrame(pairs, "n long, d long, m decimal(12,2)")
+    got = df.select("n", "d", "m", ratio("n", "d").alias("r"), money_ratio("m", "d").alias("mr")).collect()
+    for row in got:
+        if row.d == 0:
+            assert row.r is None and row.mr is None
+            continue
+        want = (Decimal(row.n) / Decimal(row.d)).quantize(Decimal("0.0001"), rounding=ROUND_HALF_UP)
+        want_m = (row.m / Decimal(row.d)).quantize(Decimal("0.000001"), rounding=ROUND_HALF_UP)
+        assert row.r == float(want) and row.mr == float(want_m)
