@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import random
 from decimal import ROUND_HALF_UP, Decimal
 
@@ -160,3 +161,12 @@ def test_ratio_matches_decimal_half_up_on_random_pairs(spark):
         want = (Decimal(row.n) / Decimal(row.d)).quantize(Decimal("0.0001"), rounding=ROUND_HALF_UP)
         want_m = (row.m / Decimal(row.d)).quantize(Decimal("0.000001"), rounding=ROUND_HALF_UP)
         assert row.r == float(want) and row.mr == float(want_m)
+
+
+def test_week_start_on_every_day_2000_to_2030(spark):
+    days = spark.range(1).select(F.explode(F.sequence(F.lit("2000-01-01").cast("date"),
+                                                      F.lit("2030-12-31").cast("date"))).alias("d"))
+    got = days.select("d", week_start(F.col("d").cast("timestamp_ntz")).alias("w")).collect()
+    assert len(got) == 11323
+    for row in got:
+        assert row.w == row.d - dt.timedelta(days=(row.d.weekday() + 1) % 7)
