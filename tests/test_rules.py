@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopsight.functions.metrics import money_ratio, ratio
-from shopsight.functions.time import in_window, label_period, week_start
+from shopsight.functions.time import in_window, label_period, time_bucket, week_start
 from shopsight.plans import experiments, products, seasonality, website
 from tests.tiny import make_folder, money, order, pageview, session, ts
 
@@ -170,3 +170,12 @@ def test_week_start_on_every_day_2000_to_2030(spark):
     assert len(got) == 11323
     for row in got:
         assert row.w == row.d - dt.timedelta(days=(row.d.weekday() + 1) % 7)
+
+
+def test_time_buckets(spark):
+    df = spark.createDataFrame([("2013-05-15 13:45:00",)], "t string").select(F.col("t").cast("timestamp_ntz").alias("t"))
+    row = one(df.select(*[time_bucket("t", g).alias(g) for g in ("day", "week", "month", "quarter")]))
+    assert [row.day, row.week, row.month, row.quarter] == [
+        dt.date(2013, 5, 15), dt.date(2013, 5, 12), dt.date(2013, 5, 1), dt.date(2013, 4, 1)]
+    with pytest.raises(ValueError):
+        time_bucket("t", "hour")
