@@ -1,4 +1,4 @@
-"""Shared plumbing for the report modules: where the tables come from, result types."""
+"""Shared plumbing for the report modules: where the tables come from."""
 
 from __future__ import annotations
 
