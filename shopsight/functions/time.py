@@ -29,6 +29,8 @@ def in_window(ts, start=None, end=None, closed: str = "left") -> Column:
     ``closed`` is one of 'both', 'left' ([start, end)), 'right' ((start, end])
     or 'neither' ((start, end)).
     """
+    if closed not in ("both", "left", "right", "neither"):
+        raise ValueError(f"closed must be 'both', 'left', 'right' or 'neither', not {closed!r}")
     c = as_column(ts)
     conds = []
     if start is not None:

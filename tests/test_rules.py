@@ -46,6 +46,8 @@ def test_window_ends_and_cutover(spark):
         F.col("t").cast("timestamp_ntz").alias("t"))
     closed = [r[0] for r in df.select(in_window("t", "2012-06-01", "2012-06-09", "both")).collect()]
     assert closed == [True, False]
+    with pytest.raises(ValueError):
+        in_window("t", "2012-06-01", "2012-06-09", "closed")
     labels = [r[0] for r in df.select(label_period("t", ["2012-06-09"], ["A", "B"])).collect()]
     assert labels == ["B", "B"]
 
