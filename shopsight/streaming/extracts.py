@@ -20,9 +20,11 @@ The current state is the folder of the highest batch id.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,16 +62,14 @@ def received_lines(spark: SparkSession, layout: StreamLayout) -> DataFrame:
 
 def latest(spark: SparkSession, layout: StreamLayout, table: str, schema, initial: DataFrame) -> DataFrame:
     """The table as of the highest batch id written, or ``initial`` before any batch
-    (a listing of folder names only)."""
+    (found from the listing of the written files; no rows are read)."""
     base = layout.versions(table)
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(base)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
+    try:
+        files = spark.read.schema(schema).parquet(base).inputFiles()
+    except AnalysisException:
         return initial
-    names = sorted(st.getPath().getName() for st in fs.listStatus(path)
-                   if st.getPath().getName().startswith("batch_id="))
-    return spark.read.schema(schema).parquet(f"{base}/{names[-1]}") if names else initial
+    batches = sorted({m.group(1) for f in files if (m := re.search(r"/batch_id=(\d+)/", f))})
+    return spark.read.schema(schema).parquet(f"{base}/batch_id={batches[-1]}") if batches else initial
 
 
 def _run(spark: SparkSession, landing: str, layout: StreamLayout,
