@@ -37,8 +37,16 @@ def snapshot_path(spark: SparkSession, name: str, root: str | None = None) -> st
     return f"{base}/snapshots/{name}/{uuid.uuid4().hex}"
 
 
-def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as Parquet to a new folder and return the written table."""
+def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = None,
+                   sort_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as Parquet to a new folder and return the written table.
+
+    ``sort_by`` sorts rows within each task before writing (no shuffle), so each
+    Parquet row group covers a narrow range of those columns and pushed-down
+    filters on them skip most row groups when the snapshot is read.
+    """
+    if sort_by:
+        df = df.sortWithinPartitions(*sort_by)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

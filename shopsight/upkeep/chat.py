@@ -36,7 +36,8 @@ def load_chat_tables(spark: SparkSession, source, out_root: str | None = None) -
     """Write the four chat tables typed, and count violations per table and check."""
     t = tables_of(spark, source)
     root = out_root or work_dir(spark)
-    written = {name: write_snapshot(typed(t.table(name), name), snapshot_path(spark, name, root))
+    written = {name: write_snapshot(typed(t.table(name), name), snapshot_path(spark, name, root),
+                                    sort_by=["created_at"])
                for name in CHAT_TABLES}
     loaded = t
     for name, df in written.items():

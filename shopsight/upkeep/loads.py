@@ -59,7 +59,7 @@ def merge_order_item_extracts(spark: SparkSession, source, out_root: str | None
     """Order items with the imported extract rows appended; clashing ids keep the stored row."""
     t = tables_of(spark, source)
     merged = append_rows(t.order_items, import_order_item_extracts(spark, source, out_root), "order_item_id")
-    return write_snapshot(merged, snapshot_path(spark, "order_items_merged", out_root))
+    return write_snapshot(merged, snapshot_path(spark, "order_items_merged", out_root), sort_by=["created_at"])
 
 
 def _differs(a: str, b: str):
@@ -89,7 +89,7 @@ def merge_refund_extracts(spark: SparkSession, source, out_root: str | None = No
     t = tables_of(spark, source)
     imported = import_refund_extracts(spark, source, out_root).select(*REFUND_COLS)
     merged = upsert(t.order_item_refunds, imported, "order_item_refund_id")
-    return write_snapshot(merged, snapshot_path(spark, "refunds_merged", out_root))
+    return write_snapshot(merged, snapshot_path(spark, "refunds_merged", out_root), sort_by=["created_at"])
 
 
 def summarize_orders(items: DataFrame) -> DataFrame:
@@ -138,7 +138,7 @@ def refresh_order_summary(spark: SparkSession, source, out_root: str | None = No
     t = tables_of(spark, source)
     items = _all_items(t, import_order_item_extracts(spark, source, out_root))
     refreshed = refresh_orders(t.shop_orders, items)
-    return write_snapshot(refreshed, snapshot_path(spark, "shop_orders_refreshed", out_root))
+    return write_snapshot(refreshed, snapshot_path(spark, "shop_orders_refreshed", out_root), sort_by=["created_at"])
 
 
 class LoadResult(NamedTuple):
@@ -157,11 +157,12 @@ def run_monthly_load(spark: SparkSession, source, out_root: str | None = None) -
     merged_items = append_rows(t.order_items, items_in, "order_item_id")
     clashes = merged_items.where(F.col("status") == "clash")
     write_snapshot(clashes, snapshot_path(spark, "order_items_clashes", out_root))
-    items = write_snapshot(merged_items.select(*ITEM_COLS), snapshot_path(spark, "order_items", out_root))
+    items = write_snapshot(merged_items.select(*ITEM_COLS), snapshot_path(spark, "order_items", out_root),
+                           sort_by=["created_at"])
     refunds = write_snapshot(upsert(t.order_item_refunds, refunds_in, "order_item_refund_id").select(*REFUND_COLS),
-                             snapshot_path(spark, "order_item_refunds", out_root))
+                             snapshot_path(spark, "order_item_refunds", out_root), sort_by=["created_at"])
     orders = write_snapshot(refresh_orders(t.shop_orders, items).select(*ORDER_COLS),
-                            snapshot_path(spark, "shop_orders", out_root))
+                            snapshot_path(spark, "shop_orders", out_root), sort_by=["created_at"])
     report = (audit(items, "order_items").unionByName(audit(refunds, "order_item_refunds"))
               .unionByName(audit(orders, "shop_orders")))
     return LoadResult(items, refunds, orders, report)
@@ -190,7 +191,8 @@ def backfill_primary_item_flag(spark: SparkSession, source, out_root: str | None
     """order_items with ``is_primary_item`` added if absent and NULLs backfilled with 1."""
     items = add_column(tables_of(spark, source).order_items, "is_primary_item", "bigint")
     flagged = update_where(items, F.col("is_primary_item").isNull(), {"is_primary_item": F.lit(1).cast("bigint")})
-    return write_snapshot(flagged.select(*ITEM_COLS), snapshot_path(spark, "order_items_backfilled", out_root))
+    return write_snapshot(flagged.select(*ITEM_COLS), snapshot_path(spark, "order_items_backfilled", out_root),
+                          sort_by=["created_at"])
 
 
 TRAFFIC_TEXT = ("utm_source", "utm_campaign", "utm_content", "http_referer")
@@ -205,7 +207,8 @@ def normalize_traffic_sources(spark: SparkSession, source, out_root: str | None
     """website_sessions with traffic-source text trimmed and lower-cased, as a new snapshot."""
     sessions = tables_of(spark, source).website_sessions
     normal = sessions.withColumns({c: normalize_text(c) for c in TRAFFIC_TEXT}).select(*WEBSITE_SESSIONS.fieldNames())
-    return write_snapshot(normal, snapshot_path(spark, "website_sessions_normalized", out_root))
+    return write_snapshot(normal, snapshot_path(spark, "website_sessions_normalized", out_root),
+                          sort_by=["created_at"])
 
 
 # --- DuckDB statements of the expected results -------------------------------------------
