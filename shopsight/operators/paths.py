@@ -88,7 +88,8 @@ def session_entries(pageviews: DataFrame, landing_filter: Column | None = None,
         url.alias("landing_page"),
         "landed_at",
         "last_pageview_id",
-        F.when(F.col("_first_any") == F.col("last_pageview_id"), F.lit(1)).otherwise(F.lit(0)).cast("bigint").alias("bounced"),
+        F.when(F.col("_first_any") == F.col("last_pageview_id"), F.lit(1)).otherwise(F.lit(0))
+        .cast("bigint").alias("bounced"),
     )
 
 

@@ -22,7 +22,8 @@ def product_sales(orders: DataFrame, by) -> DataFrame:
     )
 
 
-def refund_rates(items: DataFrame, refunds: DataFrame, by, products=c.PRODUCT_IDS, any_product: bool = False) -> DataFrame:
+def refund_rates(items: DataFrame, refunds: DataFrame, by, products=c.PRODUCT_IDS,
+                 any_product: bool = False) -> DataFrame:
     """Items sold and refund records per item, per group and product.
 
     Refunds are matched to items by ``order_item_id`` and dated by the sale.

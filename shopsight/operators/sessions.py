@@ -47,7 +47,8 @@ def session_facts(
     return out.fillna(0, subset=zero_cols)
 
 
-def conversion_metrics(facts: DataFrame, by: Sequence[str | Column], extra: dict[str, Column] | None = None) -> DataFrame:
+def conversion_metrics(facts: DataFrame, by: Sequence[str | Column],
+                       extra: dict[str, Column] | None = None) -> DataFrame:
     """Per group: sessions, orders, revenue, items (NULL revenue when no orders)."""
     aggs = [
         F.count(F.lit(1)).alias("sessions"),

@@ -83,7 +83,8 @@ def lander_test_lift(spark: SparkSession, source) -> DataFrame:
 
 
 def _lander_test_sessions(t, start: str, end: str) -> DataFrame:
-    return t.website_sessions.where(is_gsearch_nonbrand() & in_window("created_at", start, end, "neither")).select(SESSION)
+    window = in_window("created_at", start, end, "neither")
+    return t.website_sessions.where(is_gsearch_nonbrand() & window).select(SESSION)
 
 
 def lander_funnel_pageviews(spark: SparkSession, source, start: str = "2012-06-19", end: str = TEST_END) -> DataFrame:
