@@ -26,6 +26,7 @@ from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from shopsight.sources.extracts import ORDER_ITEMS_EXTRACT, REFUNDS_EXTRACT, parse_extract
@@ -72,9 +73,9 @@ def latest(spark: SparkSession, layout: StreamLayout, table: str, schema, initia
     return spark.read.schema(schema).parquet(f"{base}/batch_id={batches[-1]}") if batches else initial
 
 
-def _run(spark: SparkSession, landing: str, layout: StreamLayout,
-         on_batch: Callable[[DataFrame, int], None], files_per_batch: int,
-         after_batch: Callable[[int], None] | None = None) -> None:
+def _start(spark: SparkSession, landing: str, layout: StreamLayout,
+           on_batch: Callable[[DataFrame, int], None], files_per_batch: int,
+           after_batch: Callable[[int], None] | None = None, every: str | None = None) -> StreamingQuery:
     lines = (spark.readStream.schema(EXTRACT_LINES)
              .option("maxFilesPerTrigger", files_per_batch)
              .parquet(landing))
@@ -85,14 +86,45 @@ def _run(spark: SparkSession, landing: str, layout: StreamLayout,
         if after_batch is not None:
             after_batch(batch_id)
 
-    query = (lines.writeStream.foreachBatch(handle)
-             .option("checkpointLocation", layout.checkpoint)
-             .trigger(availableNow=True).start())
+    writer = lines.writeStream.foreachBatch(handle).option("checkpointLocation", layout.checkpoint)
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def _run(spark: SparkSession, landing: str, layout: StreamLayout,
+         on_batch: Callable[[DataFrame, int], None], files_per_batch: int,
+         after_batch: Callable[[int], None] | None = None) -> None:
+    query = _start(spark, landing, layout, on_batch, files_per_batch, after_batch)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 
 
+def _refund_batches(spark: SparkSession, layout: StreamLayout, base: DataFrame):
+    def on_batch(_: DataFrame, batch_id: int) -> None:
+        parsed = parse_extract(received_lines(spark, layout), REFUNDS_EXTRACT)
+        rows = parsed.rows.select(*ORDER_ITEM_REFUNDS.fieldNames())
+        merged = upsert(base, rows, "order_item_refund_id").drop("change")
+        merged.write.mode("overwrite").parquet(layout.version("order_item_refunds", batch_id))
+        parsed.quarantine.write.mode("overwrite").parquet(layout.version("refund_quarantine", batch_id))
+    return on_batch
+
+
+def start_refund_stream(spark: SparkSession, landing: str, refunds: DataFrame, root: str,
+                        every: str = "1 minute", files_per_batch: int = 1) -> StreamingQuery:
+    """Keep ingesting refund extract files as they land, one micro-batch per
+    ``every``; returns the running query. ``current_refunds`` reads the merged table."""
+    layout = StreamLayout(root)
+    base = refunds.select(*ORDER_ITEM_REFUNDS.fieldNames())
+    return _start(spark, landing, layout, _refund_batches(spark, layout, base), files_per_batch, every=every)
+
+
+def current_refunds(spark: SparkSession, root: str, refunds: DataFrame) -> DataFrame:
+    """The merged refunds table of the stream under ``root`` as of its last batch."""
+    return latest(spark, StreamLayout(root), "order_item_refunds", ORDER_ITEM_REFUNDS,
+                  refunds.select(*ORDER_ITEM_REFUNDS.fieldNames()))
+
+
 def stream_refund_extracts(spark: SparkSession, landing: str, refunds: DataFrame, root: str,
                            files_per_batch: int = 1,
                            after_batch: Callable[[int], None] | None = None) -> DataFrame:
@@ -104,15 +136,7 @@ def stream_refund_extracts(spark: SparkSession, landing: str, refunds: DataFrame
     """
     layout = StreamLayout(root)
     base = refunds.select(*ORDER_ITEM_REFUNDS.fieldNames())
-
-    def on_batch(_: DataFrame, batch_id: int) -> None:
-        parsed = parse_extract(received_lines(spark, layout), REFUNDS_EXTRACT)
-        rows = parsed.rows.select(*ORDER_ITEM_REFUNDS.fieldNames())
-        merged = upsert(base, rows, "order_item_refund_id").drop("change")
-        merged.write.mode("overwrite").parquet(layout.version("order_item_refunds", batch_id))
-        parsed.quarantine.write.mode("overwrite").parquet(layout.version("refund_quarantine", batch_id))
-
-    _run(spark, landing, layout, on_batch, files_per_batch, after_batch)
+    _run(spark, landing, layout, _refund_batches(spark, layout, base), files_per_batch, after_batch)
     return latest(spark, layout, "order_item_refunds", ORDER_ITEM_REFUNDS, base)
 
 

@@ -9,7 +9,7 @@ import pytest
 
 from shopsight.sources.extracts import REFUNDS_EXTRACT, parse_extract
 from shopsight.sources.schemas import EXTRACT_LINES, ORDER_ITEM_REFUNDS
-from shopsight.streaming.extracts import stream_refund_extracts
+from shopsight.streaming.extracts import current_refunds, start_refund_stream, stream_refund_extracts
 from shopsight.upkeep.loads import upsert
 
 HEADER = '"order_item_refund_id";"created_at";"order_item_id";"order_id";"refund_amount_usd"\r'
@@ -51,3 +51,16 @@ def test_refund_stream_recovers_from_a_failed_batch(spark, tmp_path):
     assert {r.order_item_refund_id for r in final.collect()} == {1, 2, 3, 4, 6}
     quarantine = spark.read.parquet(f"{root}/tables/refund_quarantine/batch_id=000000000002")
     assert [(r.source_file, r.line_number) for r in quarantine.collect()] == [("order_item_refunds_2015_03_t.csv", 3)]
+
+
+def test_long_running_refund_stream(spark, tmp_path):
+    stored = spark.createDataFrame([(2, dt.datetime(2015, 1, 26), 11, 6, Decimal("20.00"))], ORDER_ITEM_REFUNDS)
+    landing, root = str(tmp_path / "landing"), str(tmp_path / "stream")
+    name = sorted(FILES)[0]
+    _lines(spark, name).coalesce(1).write.parquet(f"{landing}/{name[:-4]}")
+    query = start_refund_stream(spark, f"{landing}/*/*.parquet", stored, root, every="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert {r.order_item_refund_id for r in current_refunds(spark, root, stored).collect()} == {1, 2, 3}
