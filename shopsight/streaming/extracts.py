@@ -140,15 +140,7 @@ def stream_refund_extracts(spark: SparkSession, landing: str, refunds: DataFrame
     return latest(spark, layout, "order_item_refunds", ORDER_ITEM_REFUNDS, base)
 
 
-def stream_order_item_extracts(spark: SparkSession, landing: str, items: DataFrame, orders: DataFrame,
-                               root: str, files_per_batch: int = 1,
-                               after_batch: Callable[[int], None] | None = None) -> DataFrame:
-    """Ingest order-item extract files: append items, report clashes and keep the
-    order summary in step; returns the current order summary."""
-    layout = StreamLayout(root)
-    base_items = items.select(*ORDER_ITEMS.fieldNames())
-    base_orders = orders.select(*SHOP_ORDERS.fieldNames())
-
+def _order_item_batches(spark: SparkSession, layout: StreamLayout, base_items: DataFrame, base_orders: DataFrame):
     def on_batch(_: DataFrame, batch_id: int) -> None:
         parsed = parse_extract(received_lines(spark, layout), ORDER_ITEMS_EXTRACT)
         merged = append_rows(base_items, parsed.rows.select(*ORDER_ITEMS.fieldNames()), "order_item_id")
@@ -160,7 +152,35 @@ def stream_order_item_extracts(spark: SparkSession, landing: str, items: DataFra
         parsed.quarantine.write.mode("overwrite").parquet(layout.version("order_item_quarantine", batch_id))
         summary = refresh_orders(base_orders, written.select(*ORDER_ITEMS.fieldNames())).drop("changed")
         summary.write.mode("overwrite").parquet(layout.version("shop_orders", batch_id))
+    return on_batch
+
+
+def stream_order_item_extracts(spark: SparkSession, landing: str, items: DataFrame, orders: DataFrame,
+                               root: str, files_per_batch: int = 1,
+                               after_batch: Callable[[int], None] | None = None) -> DataFrame:
+    """Ingest order-item extract files: append items, report clashes and keep the
+    order summary in step; returns the current order summary."""
+    layout = StreamLayout(root)
+    base_items = items.select(*ORDER_ITEMS.fieldNames())
+    base_orders = orders.select(*SHOP_ORDERS.fieldNames())
+    _run(spark, landing, layout, _order_item_batches(spark, layout, base_items, base_orders), files_per_batch,
+         after_batch)
+    return current_order_summary(spark, root, items, orders)
+
+
+def start_order_item_stream(spark: SparkSession, landing: str, items: DataFrame, orders: DataFrame, root: str,
+                            every: str = "1 minute", files_per_batch: int = 1) -> StreamingQuery:
+    """Keep ingesting order-item extract files as they land; returns the running query.
+    ``current_order_summary`` reads the order summary it keeps in step."""
+    layout = StreamLayout(root)
+    on_batch = _order_item_batches(spark, layout, items.select(*ORDER_ITEMS.fieldNames()),
+                                   orders.select(*SHOP_ORDERS.fieldNames()))
+    return _start(spark, landing, layout, on_batch, files_per_batch, every=every)
+
 
-    _run(spark, landing, layout, on_batch, files_per_batch, after_batch)
-    initial = refresh_orders(base_orders, base_items).drop("changed")
-    return latest(spark, layout, "shop_orders", SHOP_ORDERS, initial)
+def current_order_summary(spark: SparkSession, root: str, items: DataFrame, orders: DataFrame) -> DataFrame:
+    """The order summary of the stream under ``root`` as of its last batch (the
+    refreshed base tables before any batch)."""
+    initial = refresh_orders(orders.select(*SHOP_ORDERS.fieldNames()),
+                             items.select(*ORDER_ITEMS.fieldNames())).drop("changed")
+    return latest(spark, StreamLayout(root), "shop_orders", SHOP_ORDERS, initial)
