@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
+import re
 from decimal import Decimal
 
 from shopsight.sources.extracts import ORDER_ITEMS_EXTRACT, REFUNDS_EXTRACT, parse_extract, read_extract_files
@@ -95,3 +97,28 @@ def test_next_event(spark):
     an = spark.createDataFrame([(1, 11), (1, 30), (2, 1)], "k long, pos long")
     got = {(r.k, r.pos): (r.next_pos, r.next_value) for r in next_event(an, ev, ["k"], "pos", "url", 4).collect()}
     assert got == {(1, 11): (12, "b"), (1, 30): (None, None), (2, 1): (5, "z")}
+
+
+def test_random_refund_lines_round_trip_and_corruptions_are_quarantined(spark):
+    rnd = random.Random(5)
+    good, bad = [], []
+    for i in range(300):
+        ts = dt.datetime(2015, rnd.randint(1, 12), rnd.randint(1, 28), rnd.randint(0, 23), rnd.randint(0, 59),
+                         rnd.randint(0, 59))
+        amount = Decimal(rnd.randint(0, 999999)) / 100
+        good.append((1000 + i, ts, rnd.randint(1, 10**6), rnd.randint(1, 10**6), amount))
+    lines = [("order_item_refunds_2015_05_r.csv", 1, '"order_item_refund_id";"x"\r')]
+    for n, (rid, ts, item, order, amount) in enumerate(good, start=2):
+        lines.append(("order_item_refunds_2015_05_r.csv", n, f'{rid};"{ts:%Y-%m-%d %H:%M:%S}";{item};{order};{amount:.2f}\r'))
+    # Made-up corruptions of valid lines: a dropped field, a decimal comma, a bad month, text in an id.
+    corruptions = [lambda t: t.rsplit(";", 1)[0], lambda t: t.replace(".", ","),
+                   lambda t: re.sub(r'"2015-\d{2}-', '"2015-13-', t, count=1), lambda t: "x" + t]
+    for j in range(60):
+        src = lines[1 + rnd.randrange(len(good))][2].rstrip("\r")
+        bad.append(("order_item_refunds_2015_06_r.csv", j + 2, corruptions[j % 4](src) + "\r"))
+    df = spark.createDataFrame(lines + bad, EXTRACT_LINES)
+    parsed = parse_extract(df, REFUNDS_EXTRACT)
+    got = {(r.order_item_refund_id, r.created_at, r.order_item_id, r.order_id, r.refund_amount_usd)
+           for r in parsed.rows.collect()}
+    assert got == set(good)
+    assert parsed.quarantine.count() == len(bad)
