@@ -15,6 +15,7 @@ from shopsight import config as c
 from shopsight.functions.channels import direct_untagged, is_gsearch_nonbrand, organic_untagged
 from shopsight.functions.metrics import count_where, ratio
 from shopsight.functions.time import before, in_window, month_of, week_start, year_of
+from shopsight.operators.pivot import segment_pivot
 from shopsight.operators.sessions import conversion_metrics, session_facts
 from shopsight.plans import sqltext as q
 from shopsight.plans.common import tables_of
@@ -133,17 +134,14 @@ def channel_weekly_device_ratio(spark: SparkSession, source, start: str = "2012-
 def channel_free_vs_paid(spark: SparkSession, source, end: str = "2012-12-23") -> DataFrame:
     """Monthly brand, direct and organic sessions relative to nonbrand paid sessions."""
     s = tables_of(spark, source).website_sessions.where(before("created_at", end))
-    m = s.groupBy(year_of("created_at").alias("yr"), month_of("created_at").alias("mo")).agg(
-        count_where(F.col("utm_campaign") == c.NONBRAND).alias("nonbrand"),
-        count_where(F.col("utm_campaign") == c.BRAND).alias("brand"),
-        count_where(direct_untagged()).alias("direct"),
-        count_where(organic_untagged()).alias("organic"),
-    )
+    segments = {"nonbrand": F.col("utm_campaign") == c.NONBRAND, "brand": F.col("utm_campaign") == c.BRAND,
+                "direct": direct_untagged(), "organic": organic_untagged()}
+    m = segment_pivot(s, [year_of("created_at").alias("yr"), month_of("created_at").alias("mo")], segments,
+                      {"sessions": None}, name="{segment}", baseline="nonbrand")
     return m.select(
         "yr", "mo", "nonbrand",
-        "brand", ratio("brand", "nonbrand").alias("brand_pct_of_nonbrand"),
-        "direct", ratio("direct", "nonbrand").alias("direct_pct_of_nonbrand"),
-        "organic", ratio("organic", "nonbrand").alias("organic_pct_of_nonbrand"),
+        "brand", "brand_pct_of_nonbrand", "direct", "direct_pct_of_nonbrand",
+        "organic", "organic_pct_of_nonbrand",
     ).orderBy("yr", "mo")
 
 
