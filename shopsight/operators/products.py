@@ -13,12 +13,21 @@ from shopsight import config as c
 from shopsight.functions.metrics import count_where, flag, money, ratio
 
 
-def product_sales(orders: DataFrame, by) -> DataFrame:
-    """Orders, revenue and margin (price minus cost) per group."""
-    return orders.groupBy(*by).agg(
+def product_sales(rows: DataFrame, by, products: dict[int, str] | None = None) -> DataFrame:
+    """Sales rows, revenue and margin (price minus cost) per group, in total and, with
+    ``products`` (product id -> label), per product as ``<label>_rev`` and
+    ``<label>_marg`` (NULL where the product sold nothing in the group)."""
+    margin = F.col("price_usd") - F.col("cogs_usd")
+    per_product = []
+    for pid, label in (products or {}).items():
+        is_p = F.col("product_id") == pid
+        per_product += [money(F.sum(F.when(is_p, F.col("price_usd")))).alias(f"{label}_rev"),
+                        money(F.sum(F.when(is_p, margin))).alias(f"{label}_marg")]
+    return rows.groupBy(*by).agg(
         F.count(F.lit(1)).alias("number_of_sales"),
+        *per_product,
         money(F.sum("price_usd")).alias("total_revenue"),
-        money(F.sum(F.col("price_usd") - F.col("cogs_usd"))).alias("total_margin"),
+        money(F.sum(margin)).alias("total_margin"),
     )
 
 

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from shopsight import config as c
 from shopsight.functions import channels
-from shopsight.functions.metrics import count_where, money, money_ratio, ratio
+from shopsight.functions.metrics import count_where, money_ratio, ratio
 from shopsight.functions.time import month_of, quarter_of, year_of
 from shopsight.operators.pivot import segment_pivot
-from shopsight.operators.products import cross_sell
+from shopsight.operators.products import cross_sell, product_sales
 from shopsight.operators.sessions import conversion_metrics, order_facts, session_facts
 from shopsight.plans import sqltext as q
 from shopsight.plans.common import tables_of
@@ -79,15 +79,9 @@ def quarterly_channel_conversion(spark: SparkSession, source) -> DataFrame:
 def monthly_product_margin(spark: SparkSession, source) -> DataFrame:
     """Monthly revenue and margin per product and in total, by month of the item sale."""
     items = tables_of(spark, source).order_items
-    margin = F.col("price_usd") - F.col("cogs_usd")
-    aggs = []
-    for pid, name in c.PRODUCT_LABELS.items():
-        is_p = F.col("product_id") == pid
-        aggs.append(money(F.sum(F.when(is_p, F.col("price_usd")))).alias(f"{name}_rev"))
-        aggs.append(money(F.sum(F.when(is_p, margin))).alias(f"{name}_marg"))
-    aggs += [money(F.sum("price_usd")).alias("total_revenue"), money(F.sum(margin)).alias("total_margin")]
-    return (items.groupBy(year_of("created_at").alias("yr"), month_of("created_at").alias("mo"))
-            .agg(*aggs).orderBy("yr", "mo"))
+    sales = product_sales(items, [year_of("created_at").alias("yr"), month_of("created_at").alias("mo")],
+                          c.PRODUCT_LABELS)
+    return sales.drop("number_of_sales").orderBy("yr", "mo")
 
 
 def monthly_catalog_clickthrough(spark: SparkSession, source) -> DataFrame:
