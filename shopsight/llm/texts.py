@@ -23,8 +23,13 @@ class Words(NamedTuple):
 
 
 def filled(texts: pa.Array) -> pa.Array:
-    """The texts as large strings, nulls as empty ones."""
-    return pc.fill_null(texts.cast(pa.large_string()), "")
+    """The texts as large strings, nulls as empty ones.
+
+    Joining with nothing makes a copy that begins at its buffer's start. A cast slice
+    doesn't, and Arrow's ASCII functions misread such arrays.
+    """
+    large = pc.fill_null(texts.cast(pa.large_string()), "")
+    return pa.concat_arrays([large, pa.array([], pa.large_string())])
 
 
 def split_words(texts: pa.Array) -> Words:
