@@ -22,7 +22,9 @@ from shopsight.llm.texts import mix, split_words, sum_by_text
 from shopsight.sources.snapshots import snapshot_path, write_snapshot
 
 #: A word is common if it makes up at least one in so many tokens; hence there are no more common words.
-COMMON = 100_000
+COMMON = 1_000_000
+#: The same for the words whose pairs are counted.
+PAIRED = 100_000
 #: A pair is kept if it makes up at least one in so many tokens; hence no more pairs are kept.
 PAIRS = 4_000_000
 #: Each step of a pair's logged count is this many times the one before.
@@ -121,17 +123,20 @@ def fit(df: DataFrame, counts: DataFrame, text: str, out_root: str | None = None
     spark = df.sparkSession
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     # Fewer than COMMON words can be so frequent, and END is always one of them.
-    rows = counts.where((F.col("n") >= total / COMMON) | (F.col("word") == END)).orderBy("word").collect()
+    rows = counts.where((F.col("n") >= total / COMMON) | (F.col("word") == END)).orderBy(
+        F.col("word") != END, F.desc("n"), "word").collect()
     if not rows:
         rows = [(END, 0)]
     words, n = pa.array([r[0] for r in rows], pa.large_string()), np.array([r[1] for r in rows], np.int64)
     texts = int(n[0])  # END comes first, once for each text
     shared, size = spark.sparkContext.broadcast(words), len(words) + 1
+    paired = np.append(n >= total / PAIRED, True)  # the last place is the start of a text
+    paired[0] = True
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             tokens, before, *_ = with_ends(batch.column(0), shared.value)
-            both = (tokens >= 0) & (before >= 0)
+            both = (tokens >= 0) & (before >= 0) & paired[tokens] & paired[before]
             pair, n = np.unique(before[both] * size + tokens[both], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(n)], ["pair", "n"])
 
@@ -202,11 +207,9 @@ def score(df: DataFrame, train: Column, key: str = "doc_id", text: str = "text",
         ("rare", T.ArrayType(T.StringType()))))])
     scored = write_snapshot(rows.mapInArrow(run, schema).withColumn("row", F.monotonically_increasing_id()),
                             snapshot_path(spark, "text_scores", out_root))
-    rare = scored.select("row", F.explode("rare").alias("word")).groupBy("row", "word").agg(F.count("*").alias("times"))
-    found = rare.join(counts, "word", "left")
+    found = scored.select("row", F.explode("rare").alias("word")).join(counts, "word", "left")
     share = F.log10((F.coalesce("n", F.lit(0)) + 0.5) / (model.tokens + 0.5 * (model.distinct + 1)))
-    by_text = found.groupBy("row").agg(F.sum(F.col("times") * share).alias("rare_score"),
-                                       F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("n_rare"))
+    by_text = found.groupBy("row").agg(F.sum(share).alias("rare_score"), F.count("n").alias("n_rare"))
     base = F.col("common_score") + F.coalesce("rare_score", F.lit(0.0))
     return scored.drop("rare").join(by_text, "row", "left").select(
         F.col("key").alias(key), "trained", "n_tokens", (F.col("n_common") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
