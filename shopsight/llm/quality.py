@@ -22,7 +22,7 @@ from shopsight.sources.snapshots import snapshot_path, write_snapshot
 
 #: Buckets to which words and word pairs are hashed.
 BUCKETS = 1 << 14
-#: Trusted texts that the target model is fitted on, at most.
+#: Trusted texts that the target model is fitted on, about: more are thinned out by the hash of their keys.
 TRUSTED = 20_000
 #: Features that every text counts as having, so that length alone neither favours nor harms it.
 TYPICAL = 200
@@ -54,7 +54,10 @@ def slices(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.R
 
 def fit(df: DataFrame, trusted: DataFrame, key: str, text: str) -> np.ndarray:
     """For every bucket the log of its probability in trusted texts over that in all texts."""
-    flag = F.broadcast(trusted.select(F.col(key).alias("_key")).limit(TRUSTED).withColumn("good", F.lit(True)))
+    trusted = trusted.select(F.col(key).alias("_key")).distinct()
+    share = TRUSTED / max(TRUSTED, trusted.count())
+    chosen = trusted.where(F.pmod(F.xxhash64("_key"), F.lit(1 << 30)) < int(share * (1 << 30)))
+    flag = F.broadcast(chosen.withColumn("good", F.lit(True)))
     flagged = df.select(key, text).join(flag, F.col(key) == F.col("_key"), "left").select(
         text, F.coalesce("good", F.lit(False)).alias("good"))
 
@@ -80,7 +83,7 @@ def fit(df: DataFrame, trusted: DataFrame, key: str, text: str) -> np.ndarray:
 def importance(df: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key`` and ``log_weight`` of every text: how much likelier TYPICAL of its features are among trusted texts than here.
 
-    trusted: rows of ``df`` known to be good, by ``key``; up to TRUSTED of them are used.
+    trusted: rows of ``df`` known to be good, by ``key``; about TRUSTED of them are used.
     An empty or null text has weight 0: it is as likely in both.
     """
     ratio = df.sparkSession.sparkContext.broadcast(fit(df, trusted, key, text))
@@ -131,9 +134,9 @@ def resample(df: DataFrame, trusted: DataFrame, size: int | None = None, key: st
 
 
 def trusted_documents(labels: DataFrame) -> DataFrame:
-    """The documents that were labelled good and not toxic, in an order that mixes them but never changes."""
+    """The documents that were labelled good and not toxic; a document with several labels needs all to be so."""
     good = labels.groupBy("doc_id").agg(F.min("quality").alias("quality"), F.max("toxic").alias("toxic"))
-    return good.where("quality = 1 and coalesce(toxic, 0) = 0").orderBy(F.xxhash64("doc_id")).select("doc_id")
+    return good.where("quality = 1 and coalesce(toxic, 0) = 0").select("doc_id")
 
 
 def sampled_documents(spark: SparkSession, folder: str) -> DataFrame:
