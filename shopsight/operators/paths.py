@@ -20,10 +20,6 @@ SESSION = "website_session_id"
 PV = "website_pageview_id"
 
 
-# Low bits of a packed (pageview id, page code) long that hold the page code.
-PAGE_CODE_BITS = 6
-
-
 def page_code(pages: Sequence[str]) -> Column:
     """1-based position of the pageview's URL in ``pages``, 0 for any other URL."""
     code = F.lit(0)
@@ -32,18 +28,6 @@ def page_code(pages: Sequence[str]) -> Column:
     return code
 
 
-def pack_page(pageview_id: Column, pages: Sequence[str]) -> Column:
-    """One long ordering like the pageview id and carrying the page code in its low bits."""
-    if len(pages) >= 1 << PAGE_CODE_BITS:
-        raise ValueError("too many pages to pack")
-    return F.shiftleft(pageview_id, PAGE_CODE_BITS) + page_code(pages)
-
-
-def unpack_page(packed: Column) -> tuple[Column, Column]:
-    """(pageview id, page code) of a packed long."""
-    return F.shiftright(packed, PAGE_CODE_BITS), packed.bitwiseAND(F.lit((1 << PAGE_CODE_BITS) - 1))
-
-
 def session_entries(pageviews: DataFrame, landing_filter: Column | None = None,
                     pages: Sequence[str] | None = None) -> DataFrame:
     """Per session: the landing pageview and whether the session bounced.
@@ -55,9 +39,9 @@ def session_entries(pageviews: DataFrame, landing_filter: Column | None = None,
     Sessions with no matching pageview have a NULL landing page.
 
     With ``pages``, only landings on those URLs are named and any other landing
-    page is NULL. The landing is then found as the minimum of one packed long
-    (pageview id and page code), so the whole aggregation is a hash
-    aggregation with fixed-width buffers instead of a sort-based one.
+    page is NULL. The landing page is then carried as a small number, so the whole
+    aggregation is a hash aggregation with fixed-width buffers instead of a
+    sort-based one.
     """
     pv = F.col(PV)
     ordering = pv if landing_filter is None else F.when(landing_filter, pv)
@@ -67,8 +51,7 @@ def session_entries(pageviews: DataFrame, landing_filter: Column | None = None,
             entry = F.when(landing_filter, entry)
         landing = [F.min(entry).alias("_entry")]
     else:
-        packed = pack_page(ordering, pages)
-        landing = [F.min(packed).alias("_packed")]
+        landing = [F.min(ordering).alias("_id"), F.min_by(page_code(pages), ordering).alias("_page")]
     agg = pageviews.groupBy(SESSION).agg(
         *landing,
         F.min_by("created_at", ordering).alias("landed_at"),
@@ -78,7 +61,7 @@ def session_entries(pageviews: DataFrame, landing_filter: Column | None = None,
     if pages is None:
         first_id, url = F.col("_entry.id"), F.col("_entry.url")
     else:
-        first_id, code = unpack_page(F.col("_packed"))
+        first_id, code = F.col("_id"), F.col("_page")
         url = F.lit(None).cast("string")
         for i, page in enumerate(pages, start=1):
             url = F.when(code == i, F.lit(page)).otherwise(url)
@@ -96,8 +79,10 @@ def session_entries(pageviews: DataFrame, landing_filter: Column | None = None,
 def funnel_flags(pageviews: DataFrame, steps: Mapping[str, Sequence[str]], by: Sequence[str] = (SESSION,)) -> DataFrame:
     """0/1 per step and group: whether any pageview's URL is one of the step's URLs.
 
-    Presence, not order: a session may skip a step or reach it twice.
+    Presence, not order: a session may skip a step or reach it twice. Groups without
+    any step have no row, so only the steps' pages are read.
     """
+    pageviews = pageviews.where(F.col("pageview_url").isin(sorted({u for urls in steps.values() for u in urls})))
     aggs = [
         F.max(F.when(F.col("pageview_url").isin(*urls), F.lit(1)).otherwise(F.lit(0))).cast("bigint").alias(name)
         for name, urls in steps.items()
@@ -138,7 +123,7 @@ def first_seen(pageviews: DataFrame, url: str) -> DataFrame:
 def distinct_pageviews(pageviews: DataFrame) -> DataFrame:
     """One row per pageview id (stored copies of a row collapse to one).
 
-    Copies share their session, so deduplicating on (session, id) gives the same
-    rows and reuses a partitioning by session when there is one.
+    Rows are dealt out by session and id first. Otherwise a partitioning by session
+    would be kept, with all rows of a crawler's session in one task.
     """
-    return pageviews.dropDuplicates([SESSION, PV])
+    return pageviews.repartition(SESSION, PV).dropDuplicates([SESSION, PV])

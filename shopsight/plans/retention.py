@@ -83,8 +83,44 @@ def user_repeat_conversion(spark: SparkSession, source, start: str = YEAR_START,
                     money_ratio("revenue", "sessions").alias("revenue_per_session")).orderBy("is_repeat_session")
 
 
+def user_cohort_retention(spark: SparkSession, source) -> DataFrame:
+    """Users of each first-visit month that come back in later months, with their sessions, orders and revenue.
+
+    Sessions are first summed by user and month, so an automated user is one row a
+    month when the first visit is looked up.
+    """
+    t = tables_of(spark, source)
+    sessions = t.website_sessions.select(SESSION, USER, F.trunc("created_at", "month").alias("_month"))
+    monthly = session_facts(sessions, t.shop_orders).groupBy(USER, "_month").agg(
+        F.count(F.lit(1)).alias("_sessions"), F.sum("orders").alias("_orders"), F.sum("revenue").alias("_revenue"))
+    first = monthly.groupBy(USER).agg(F.min("_month").alias("cohort_month"))
+    months = lambda day: 12 * F.year(day) + F.month(day)
+    cells = monthly.join(first, USER).groupBy(
+        "cohort_month", (months(F.col("_month")) - months(F.col("cohort_month"))).cast("bigint").alias("months_since")).agg(
+        F.count(F.lit(1)).alias("active_users"), F.sum("_sessions").alias("sessions"),
+        F.coalesce(F.sum("_orders"), F.lit(0)).cast("bigint").alias("orders"),
+        F.coalesce(F.sum("_revenue"), F.lit(0)).cast("double").alias("revenue_usd"))
+    cohorts = first.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_users"))
+    return cells.join(cohorts, "cohort_month").select(
+        "cohort_month", "months_since", "cohort_users", "active_users", ratio("active_users", "cohort_users").alias("retention_rt"),
+        "sessions", "orders", "revenue_usd").orderBy("cohort_month", "months_since")
+
+
 # --- DuckDB statements of the expected results -------------------------------------------
 
+USER_COHORT_RETENTION_SQL = f"""
+WITH f AS (SELECT user_id, date_trunc('month', MIN(created_at))::DATE AS cohort_month FROM website_sessions GROUP BY 1),
+o AS (SELECT website_session_id, COUNT(*) AS n, SUM(price_usd) AS usd FROM shop_orders GROUP BY 1),
+c AS (SELECT cohort_month, COUNT(*) AS cohort_users FROM f GROUP BY 1)
+SELECT cohort_month, date_diff('month', cohort_month, s.created_at)::BIGINT AS months_since,
+       MAX(cohort_users)::BIGINT AS cohort_users, COUNT(DISTINCT user_id)::BIGINT AS active_users,
+       {q.rate('COUNT(DISTINCT user_id)', 'MAX(cohort_users)')} AS retention_rt, COUNT(*)::BIGINT AS sessions,
+       COALESCE(SUM(n), 0)::BIGINT AS orders, COALESCE(SUM(usd), 0)::DOUBLE AS revenue_usd
+FROM website_sessions s JOIN f USING (user_id) JOIN c USING (cohort_month) LEFT JOIN o USING (website_session_id)
+GROUP BY 1, 2
+"""
+
+
 def _w(end: str) -> str:
     return (f"w AS (SELECT * FROM website_sessions WHERE created_at >= TIMESTAMP '2014-01-01' "
             f"AND created_at < TIMESTAMP '{end}')")

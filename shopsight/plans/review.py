@@ -133,6 +133,31 @@ def cross_sell_matrix(spark: SparkSession, source, start: str = "2014-12-05") ->
     return cross_sell(_cross_sell_orders(t, start), _cross_sold_items(t)).orderBy("primary_product_id")
 
 
+def cross_sell_attach_rates(spark: SparkSession, source, start: str = "2014-12-05") -> DataFrame:
+    """How often each add-on product, whatever it is, sells with each primary product, orders after ``start``."""
+    t = tables_of(spark, source)
+    orders = _cross_sell_orders(t, start).select("order_id", "primary_product_id")
+    totals = orders.groupBy("primary_product_id").agg(F.count(F.lit(1)).alias("total_orders"))
+    items = _cross_sold_items(t).select("order_id", F.col("product_id").alias("addon_product_id")).distinct()
+    sold = orders.join(items, "order_id").groupBy("primary_product_id", "addon_product_id").agg(
+        F.count(F.lit(1)).alias("addon_orders"))
+    return totals.join(sold, "primary_product_id", "left").select(
+        "primary_product_id", "addon_product_id", "total_orders", F.coalesce("addon_orders", F.lit(0)).alias("addon_orders"),
+        ratio(F.coalesce("addon_orders", F.lit(0)), "total_orders").alias("attach_rt"),
+    ).orderBy("primary_product_id", "addon_product_id")
+
+
+CROSS_SELL_ATTACH_RATES_SQL = f"""
+WITH o AS (SELECT order_id, primary_product_id FROM shop_orders WHERE created_at > TIMESTAMP '2014-12-05'),
+t AS (SELECT primary_product_id, COUNT(*) AS n FROM o GROUP BY 1),
+a AS (SELECT primary_product_id, product_id, COUNT(DISTINCT order_id) AS k
+      FROM o JOIN order_items i USING (order_id) WHERE is_primary_item = 0 GROUP BY 1, 2)
+SELECT t.primary_product_id, a.product_id AS addon_product_id, n::BIGINT AS total_orders,
+       COALESCE(k, 0)::BIGINT AS addon_orders, {q.rate('COALESCE(k, 0)', 'n')} AS attach_rt
+FROM t LEFT JOIN a ON a.primary_product_id = t.primary_product_id
+"""
+
+
 _QUARTER_BASE = f"""
   SELECT year(s.created_at) AS yr, quarter(s.created_at) AS qtr,
          COUNT(DISTINCT s.website_session_id) AS sessions,

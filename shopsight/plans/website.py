@@ -262,14 +262,15 @@ def crawler_sessions(spark: SparkSession, source, pages=CRAWLER_PAGES) -> DataFr
     """Sessions that fetched a crawler page (``/robots.txt``, ``/sitemap.xml``), with their
     user, distinct pageviews, crawler hits and first and last hit time, largest first.
 
-    Stored copies of a pageview collapse in a first aggregation on (session, id),
+    Only the sessions that a crawler page names are read further. Stored copies of a pageview collapse in a first aggregation on (session, id),
     shuffled by both columns and so even for a crawler session; the per-session
     counts that follow are partial aggregates, and no row is expanded per
     distinct count.
     """
     t = tables_of(spark, source)
-    pv = t.website_pageviews
-    views = pv.groupBy(SESSION, PV).agg(
+    found = t.website_pageviews.where(F.col("pageview_url").isin(*pages)).select(SESSION).distinct()
+    pv = t.website_pageviews.join(found, SESSION, "left_semi")
+    views = pv.repartition(SESSION, PV).groupBy(SESSION, PV).agg(
         F.max(flag(F.col("pageview_url").isin(*pages))).alias("_crawler"),
         F.min("created_at").alias("_at"))
     per_session = views.groupBy(SESSION).agg(

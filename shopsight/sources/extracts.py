@@ -26,7 +26,7 @@ class ExtractSpec:
     """Layout of one extract kind: file prefix, fields in file order and their kinds."""
 
     prefix: str
-    fields: tuple[tuple[str, str], ...]  # (column, kind) with kind 'id', 'time', 'money', 'flag'
+    fields: tuple[tuple[str, str], ...]  # (column, kind) with kind 'id', 'time', 'money', 'flag', 'text', 'text or null'
 
     @property
     def key(self) -> str:
@@ -45,10 +45,25 @@ REFUNDS_EXTRACT = ExtractSpec(
      ("refund_amount_usd", "money")),
 )
 
-TIME_PATTERN = r'^"(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})"$'
-ID_PATTERN = r"^[0-9]{1,18}$"
-MONEY_PATTERN = r"^[0-9]{1,10}\.[0-9]{1,2}$"
-FLAG_PATTERN = r"^[01]$"
+SESSIONS_EXTRACT = ExtractSpec(
+    "website_sessions_",
+    (("website_session_id", "id"), ("created_at", "time"), ("user_id", "id"), ("is_repeat_session", "flag"),
+     ("utm_source", "text or null"), ("utm_campaign", "text or null"), ("utm_content", "text or null"),
+     ("device_type", "text"), ("http_referer", "text or null")),
+)
+
+PAGEVIEWS_EXTRACT = ExtractSpec(
+    "website_pageviews_",
+    (("website_pageview_id", "id"), ("created_at", "time"), ("website_session_id", "id"), ("pageview_url", "text")),
+)
+
+TIME_PATTERN = r'^"(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})"\z'
+ID_PATTERN = r"^[0-9]+\z"
+MONEY_PATTERN = r"^[0-9]{1,10}\.[0-9]{1,2}\z"
+FLAG_PATTERN = r"^[01]\z"
+# Quotes around a text are doubled inside it; line ends never occur there.
+TEXT_PATTERN = r'^"(?:[^"]++|"")*+"\z'
+FIELD_PATTERN = r'(?:^|;)("(?:[^"]++|"")*+"|[^;"]*+)'
 
 
 def read_extract_files(spark, paths) -> DataFrame:
@@ -81,6 +96,9 @@ def _parse_time(raw: Column) -> Column:
 
 
 def _typed(raw: Column, kind: str) -> Column:
+    if kind.startswith("text"):
+        inside = F.substring(raw, F.lit(2), F.length(raw) - 2)
+        return F.when(raw.rlike(TEXT_PATTERN), F.replace(inside, F.lit('""'), F.lit('"')))
     if kind == "time":
         return _parse_time(raw)
     if kind == "money":
@@ -90,10 +108,23 @@ def _typed(raw: Column, kind: str) -> Column:
     return F.when(raw.rlike(ID_PATTERN), raw.try_cast("bigint"))
 
 
+def _fields(text: Column, spec: ExtractSpec) -> Column:
+    """The fields of a line; a semicolon inside quotes parts none.
+
+    A line whose quotes don't pair up matches in part only and is split at every
+    semicolon, so that some field turns out invalid.
+    """
+    plain = F.split(text, ";", -1)
+    if not any(kind.startswith("text") for _, kind in spec.fields):
+        return plain
+    quoted = F.regexp_extract_all(text, F.lit(FIELD_PATTERN), F.lit(1))
+    return F.when(F.array_join(quoted, ";") == text, quoted).otherwise(plain)
+
+
 def data_lines(lines: DataFrame, prefix: str) -> DataFrame:
     """Lines of the files with ``prefix`` minus headers and empty lines; ``text`` has
     one trailing carriage return removed."""
-    text = F.regexp_replace("line", "\r$", "")
+    text = F.regexp_replace("line", r"\r\z", "")
     return (lines.where(F.col("source_file").startswith(prefix))
             .withColumn("text", text)
             .where((F.col("line_number") != 1) & (F.col("text") != "")))
@@ -102,12 +133,15 @@ def data_lines(lines: DataFrame, prefix: str) -> DataFrame:
 def parse_extract(lines: DataFrame, spec: ExtractSpec) -> ParsedExtract:
     """Typed rows (one per id) and quarantined lines of one extract kind."""
     d = data_lines(lines, spec.prefix)
-    parts = F.split("text", ";", -1)
+    parts = _fields(F.col("text"), spec)
     n = len(spec.fields)
     typed = {name: _typed(F.get(parts, i), kind) for i, (name, kind) in enumerate(spec.fields)}
     reason = F.when(F.size(parts) != n, F.lit(f"expected {n} fields"))
-    for name, _ in spec.fields:
-        reason = reason.when(F.col(f"_t_{name}").isNull(), F.lit(f"invalid {name}"))
+    for i, (name, kind) in enumerate(spec.fields):
+        missing = F.col(f"_t_{name}").isNull()
+        if kind == "text or null":
+            missing &= F.get(parts, i) != "NULL"
+        reason = reason.when(missing, F.lit(f"invalid {name}"))
     checked = (d.withColumns({f"_t_{name}": col for name, col in typed.items()})
                .withColumn("reason", reason))
     names = [name for name, _ in spec.fields]

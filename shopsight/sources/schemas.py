@@ -67,6 +67,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "chat_sessions": CHAT_SESSIONS,
     "chat_messages": CHAT_MESSAGES,
     "extract_lines": EXTRACT_LINES,
+    "traffic_extract_lines": EXTRACT_LINES,
 }
 
 SHOP_TABLES = (

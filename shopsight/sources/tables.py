@@ -77,3 +77,7 @@ class ShopTables:
     @property
     def extract_lines(self) -> DataFrame:
         return self.table("extract_lines")
+
+    @property
+    def traffic_extract_lines(self) -> DataFrame:
+        return self.table("traffic_extract_lines")

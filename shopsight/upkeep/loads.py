@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopsight.plans.common import tables_of
-from shopsight.sources.extracts import ORDER_ITEMS_EXTRACT, REFUNDS_EXTRACT, ParsedExtract, parse_extract
+from shopsight.sources.extracts import (
+    ORDER_ITEMS_EXTRACT, PAGEVIEWS_EXTRACT, REFUNDS_EXTRACT, SESSIONS_EXTRACT, ParsedExtract, parse_extract,
+)
 from shopsight.sources.schemas import ORDER_ITEM_REFUNDS, ORDER_ITEMS, SHOP_ORDERS, WEBSITE_SESSIONS
 from shopsight.sources.snapshots import snapshot_path, write_snapshot
 from shopsight.upkeep.checks import audit
@@ -42,6 +44,18 @@ def import_refund_extracts(spark: SparkSession, source, out_root: str | None = N
     return _quarantined(spark, parsed, "refunds_extract", out_root)
 
 
+def import_session_extracts(spark: SparkSession, source, out_root: str | None = None) -> DataFrame:
+    """Typed visits from the traffic extract files; malformed lines are quarantined."""
+    parsed = parse_extract(tables_of(spark, source).traffic_extract_lines, SESSIONS_EXTRACT)
+    return _quarantined(spark, parsed, "sessions_extract", out_root)
+
+
+def import_pageview_extracts(spark: SparkSession, source, out_root: str | None = None) -> DataFrame:
+    """Typed page hits from the traffic extract files; malformed lines are quarantined."""
+    parsed = parse_extract(tables_of(spark, source).traffic_extract_lines, PAGEVIEWS_EXTRACT)
+    return _quarantined(spark, parsed, "pageviews_extract", out_root)
+
+
 def append_rows(existing: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
     """``existing`` plus the ``incoming`` rows with new keys, and a ``status`` per row:
     'existing', 'appended', or 'clash' where an incoming key was already present
