@@ -15,12 +15,13 @@ delivered twice is applied once.
 Each batch re-derives the target from the base table and *all* received lines
 (parse, validate, merge), which makes the final state equal to the batch job
 over the same files, whatever the batch boundaries, restarts or arrival order.
-The current state is the folder of the highest batch id.
+The current state is that of the last batch that was marked as finished, so a
+reader never sees a batch that is still being written. Quarantined lines and key
+clashes are written once, by the batch that first meets them.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -34,6 +35,10 @@ from shopsight.sources.schemas import EXTRACT_LINES, ORDER_ITEM_REFUNDS, ORDER_I
 from shopsight.upkeep.loads import append_rows, refresh_orders, upsert
 
 
+#: What tells the lines of extract files apart.
+LINE = ["source_file", "line_number"]
+
+
 @dataclass(frozen=True)
 class StreamLayout:
     """Folders of one ingestion stream under ``root``."""
@@ -48,6 +53,10 @@ class StreamLayout:
     def received(self) -> str:
         return f"{self.root}/received"
 
+    @property
+    def finished(self) -> str:
+        return f"{self.root}/finished"
+
     def versions(self, table: str) -> str:
         return f"{self.root}/tables/{table}"
 
@@ -62,15 +71,22 @@ def received_lines(spark: SparkSession, layout: StreamLayout) -> DataFrame:
 
 
 def latest(spark: SparkSession, layout: StreamLayout, table: str, schema, initial: DataFrame) -> DataFrame:
-    """The table as of the highest batch id written, or ``initial`` before any batch
-    (found from the listing of the written files; no rows are read)."""
-    base = layout.versions(table)
+    """The table as of the last batch whose outputs are all written, or ``initial`` before any."""
     try:
-        files = spark.read.schema(schema).parquet(base).inputFiles()
+        last = spark.read.parquet(layout.finished).agg(F.max("batch_id")).first()[0]
     except AnalysisException:
         return initial
-    batches = sorted({m.group(1) for f in files if (m := re.search(r"/batch_id=(\d+)/", f))})
-    return spark.read.schema(schema).parquet(f"{base}/batch_id={batches[-1]}") if batches else initial
+    return spark.read.schema(schema).parquet(layout.version(table, last))
+
+
+def report_once(rows: DataFrame, layout: StreamLayout, table: str, keys: list[str], batch_id: int) -> None:
+    """Write the rows that no earlier batch has reported; the folders of all batches make one table without repeats."""
+    try:
+        earlier = rows.sparkSession.read.parquet(layout.versions(table)).where(F.col("batch_id") < batch_id)
+        rows = rows.join(earlier.select(*keys), keys, "left_anti").select(*rows.columns)
+    except AnalysisException:
+        pass  # the first batch
+    rows.write.mode("overwrite").parquet(layout.version(table, batch_id))
 
 
 def _start(spark: SparkSession, landing: str, layout: StreamLayout,
@@ -83,6 +99,7 @@ def _start(spark: SparkSession, landing: str, layout: StreamLayout,
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{layout.received}/batch_id={batch_id:012d}")
         on_batch(batch, batch_id)
+        spark.range(1).coalesce(1).write.mode("overwrite").parquet(f"{layout.finished}/batch_id={batch_id:012d}")
         if after_batch is not None:
             after_batch(batch_id)
 
@@ -106,7 +123,7 @@ def _refund_batches(spark: SparkSession, layout: StreamLayout, base: DataFrame):
         rows = parsed.rows.select(*ORDER_ITEM_REFUNDS.fieldNames())
         merged = upsert(base, rows, "order_item_refund_id").drop("change")
         merged.write.mode("overwrite").parquet(layout.version("order_item_refunds", batch_id))
-        parsed.quarantine.write.mode("overwrite").parquet(layout.version("refund_quarantine", batch_id))
+        report_once(parsed.quarantine, layout, "refund_quarantine", LINE, batch_id)
     return on_batch
 
 
@@ -147,9 +164,8 @@ def _order_item_batches(spark: SparkSession, layout: StreamLayout, base_items: D
         path = layout.version("order_items", batch_id)
         merged.write.mode("overwrite").parquet(path)
         written = spark.read.parquet(path)
-        written.where(F.col("status") == "clash").write.mode("overwrite").parquet(
-            layout.version("order_item_clashes", batch_id))
-        parsed.quarantine.write.mode("overwrite").parquet(layout.version("order_item_quarantine", batch_id))
+        report_once(written.where(F.col("status") == "clash"), layout, "order_item_clashes", ["order_item_id"], batch_id)
+        report_once(parsed.quarantine, layout, "order_item_quarantine", LINE, batch_id)
         summary = refresh_orders(base_orders, written.select(*ORDER_ITEMS.fieldNames())).drop("changed")
         summary.write.mode("overwrite").parquet(layout.version("shop_orders", batch_id))
     return on_batch

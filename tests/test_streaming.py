@@ -8,8 +8,8 @@ from decimal import Decimal
 import pytest
 
 from shopsight.sources.extracts import REFUNDS_EXTRACT, parse_extract
-from shopsight.sources.schemas import EXTRACT_LINES, ORDER_ITEM_REFUNDS
-from shopsight.streaming.extracts import current_refunds, start_refund_stream, stream_refund_extracts
+from shopsight.sources.schemas import EXTRACT_LINES, ORDER_ITEM_REFUNDS, ORDER_ITEMS, SHOP_ORDERS
+from shopsight.streaming.extracts import current_refunds, start_refund_stream, stream_order_item_extracts, stream_refund_extracts
 from shopsight.upkeep.loads import upsert
 
 HEADER = '"order_item_refund_id";"created_at";"order_item_id";"order_id";"refund_amount_usd"\r'
@@ -49,7 +49,7 @@ def test_refund_stream_recovers_from_a_failed_batch(spark, tmp_path):
                   "order_item_refund_id").drop("change")
     assert sorted(map(tuple, final.collect())) == sorted(map(tuple, want.collect()))
     assert {r.order_item_refund_id for r in final.collect()} == {1, 2, 3, 4, 6}
-    quarantine = spark.read.parquet(f"{root}/tables/refund_quarantine/batch_id=000000000002")
+    quarantine = spark.read.parquet(f"{root}/tables/refund_quarantine")
     assert [(r.source_file, r.line_number) for r in quarantine.collect()] == [("order_item_refunds_2015_03_t.csv", 3)]
 
 
@@ -64,3 +64,20 @@ def test_long_running_refund_stream(spark, tmp_path):
     finally:
         query.stop()
     assert {r.order_item_refund_id for r in current_refunds(spark, root, stored).collect()} == {1, 2, 3}
+
+
+def test_order_item_stream_reports_each_clash_and_bad_line_once(spark, tmp_path):
+    """Invented item extracts: item 1 is stored already, one line is cut short, and both come before later files."""
+    at = dt.datetime(2015, 1, 25)
+    items = spark.createDataFrame([(1, at, 10, 1, Decimal("49.99"), Decimal("20.00"), 1)], ORDER_ITEMS)
+    orders = spark.createDataFrame([(10, at, 5, 1, 1, Decimal("49.99"), Decimal("20.00"))], SHOP_ORDERS)
+    line = lambda item, order: f'{item};"2015-02-03 00:00:00";{order};2;59.99;22.00;1\r'
+    files = [["h\r", line(1, 10), "7;broken\r", ""], ["h\r", line(2, 11), ""], ["h\r", line(3, 12), ""]]
+    landing, root = str(tmp_path / "landing"), str(tmp_path / "stream")
+    for n, lines in enumerate(files):
+        rows = [(f"order_items_2015_0{n}.csv", i + 1, text) for i, text in enumerate(lines)]
+        spark.createDataFrame(rows, EXTRACT_LINES).coalesce(1).write.parquet(f"{landing}/{n}")
+        result = stream_order_item_extracts(spark, f"{landing}/*/*.parquet", items, orders, root)
+    assert {r.order_id: r.primary_product_id for r in result.collect()} == {10: 1, 11: 2, 12: 2}
+    assert [r.order_item_id for r in spark.read.parquet(f"{root}/tables/order_item_clashes").collect()] == [1]
+    assert [r.line_number for r in spark.read.parquet(f"{root}/tables/order_item_quarantine").collect()] == [3]
