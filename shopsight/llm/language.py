@@ -140,10 +140,10 @@ def identify(df: DataFrame, labelled: DataFrame, key: str = "doc_id", text: Colu
     count = F.aggregate("n", F.lit(0.0), lambda a, b: a + b)
     hosts = rows.groupBy("suffix", "host").agg(total().alias("n"))
     suffixes = hosts.groupBy("suffix").agg(F.array(*(F.sum(F.get("n", i)) for i in range(len(langs)))).alias("n"))
-    everywhere = suffixes.agg(F.array(*(F.sum(F.get("n", i)) for i in range(len(langs)))).alias("n")).select(
-        F.transform("n", lambda x: (x + 1) / (count + len(langs))).alias("wide"))
+    found = suffixes.agg(*(F.coalesce(F.sum(F.get("n", i)), F.lit(0.0)) for i in range(len(langs)))).first()
+    wide = F.array(*(F.lit((n + 1) / (sum(found) + len(langs))) for n in found))
     smooth = lambda i, x: (x + SMOOTHING * F.get("wide", i)) / (count + SMOOTHING)
-    suffixes = suffixes.crossJoin(F.broadcast(everywhere)).select(  # one row with the shares in the whole corpus
+    suffixes = suffixes.withColumn("wide", wide).select(
         F.col("suffix").alias("s"), F.transform("n", lambda x, i: F.when(F.col("suffix").isNull(), F.get("wide", i)).otherwise(
             smooth(i, x))).alias("wide"))
     shares = hosts.join(suffixes, F.col("suffix").eqNullSafe(F.col("s"))).select(
