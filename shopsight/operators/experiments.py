@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopsight.functions.metrics import count_where
 from shopsight.operators.sessions import order_facts
 
 SESSION = "website_session_id"
@@ -39,3 +40,26 @@ def lift(metrics: DataFrame, key: str, value: str, control: str, treatment: str,
         vol.cast("bigint").alias(names[3]),
         ((F.col(names[1]) - F.col(names[0])) * vol).cast("double").alias(names[4]),
     )
+
+
+#: Standard errors on either side of a gain that hold it in 95 of 100 cases.
+Z_95 = 1.96
+
+
+def conversion_gain(exposures: DataFrame, orders: DataFrame, variant: str, control: str, treatment: str) -> DataFrame:
+    """One row: sessions and converted sessions of both variants, and how much more of the
+    treatment's sessions converted (``lift``), with its 95% confidence interval.
+
+    ``exposures`` are as for ``variant_metrics``. Several orders of a session count once.
+    The three gains are NULL if a variant has no sessions.
+    """
+    buyers = orders.select(SESSION).where(F.col(SESSION).isNotNull()).distinct().withColumn("_bought", F.lit(True))
+    facts = exposures.select(variant, SESSION).distinct().join(buyers, SESSION, "left")
+    sides = {"control": F.col(variant) == control, "treatment": F.col(variant) == treatment}
+    counts = facts.agg(*[count for name, side in sides.items() for count in (
+        count_where(side).alias(f"{name}_sessions"), count_where(side & F.col("_bought")).alias(f"{name}_converted"))])
+    share = {name: F.try_divide(F.col(f"{name}_converted").cast("double"), F.col(f"{name}_sessions")) for name in sides}
+    error = F.sqrt(sum((F.try_divide(p * (1 - p), F.col(f"{name}_sessions")) for name, p in share.items()), F.lit(0.0)))
+    gain = share["treatment"] - share["control"]
+    return counts.select("*", gain.alias("lift"), (gain - Z_95 * error).alias("lift_low"),
+                         (gain + Z_95 * error).alias("lift_high"))

@@ -15,12 +15,12 @@ from shopsight import config as c
 from shopsight.functions.channels import is_gsearch_nonbrand
 from shopsight.functions.metrics import money_ratio, ratio
 from shopsight.functions.time import before, in_window
-from shopsight.operators.experiments import lift, variant_metrics
+from shopsight.operators.experiments import conversion_gain, lift, variant_metrics
 from shopsight.operators.paths import distinct_pageviews, funnel_flags, funnel_rates, funnel_summary, page_flags
 from shopsight.operators.sessions import order_facts
 from shopsight.plans import sqltext as q
 from shopsight.plans.common import tables_of
-from shopsight.plans.website import lander_test_landings
+from shopsight.plans.website import BILLING_VERSION_VIEWS, billing_version_views, lander_test_landings
 
 SESSION = "website_session_id"
 PV = "website_pageview_id"
@@ -179,6 +179,19 @@ def billing_test_lift(spark: SparkSession, source) -> DataFrame:
                 ("control_revenue", "treatment_revenue", "lift", "billing_sessions", "incremental_revenue"))
 
 
+def experiment_confidence(spark: SparkSession, source) -> DataFrame:
+    """Conversion of both sides of the landing-page and billing-page tests, and the gain
+    with its 95% confidence interval."""
+    t = tables_of(spark, source)
+    landings = lander_test_landings(spark, source, TEST_END, strict=False)
+    billings = billing_version_views(spark, source, "2012-11-10")
+    gains = [conversion_gain(landings, t.shop_orders, "landing_page", c.HOME, c.LANDER_1).withColumn(
+                 "test", F.lit("landing_page")),
+             conversion_gain(billings, t.shop_orders, "pageview_url", c.BILLING, c.BILLING_2).withColumn(
+                 "test", F.lit("billing_page"))]
+    return gains[0].unionByName(gains[1]).select("test", *gains[0].columns[:-1])
+
+
 # --- DuckDB statements of the expected results -------------------------------------------
 
 _LANDER_LANDED = f"""
@@ -308,3 +321,24 @@ SELECT r.c AS control_revenue, r.t AS treatment_revenue, r.t - r.c AS lift,
        ((r.t - r.c) * n.billing_sessions_past_month)::DOUBLE AS incremental_revenue
 FROM r, n
 """
+
+_GAIN = """
+SELECT '{test}' AS test, *, pt - pc AS lift, pt - pc - 1.96 * e AS lift_low, pt - pc + 1.96 * e AS lift_high
+FROM (SELECT *, sqrt(pc * (1 - pc) / control_sessions + pt * (1 - pt) / treatment_sessions) AS e
+      FROM (SELECT *, control_converted::DOUBLE / NULLIF(control_sessions, 0) AS pc,
+                   treatment_converted::DOUBLE / NULLIF(treatment_sessions, 0) AS pt
+            FROM (SELECT COUNT(DISTINCT x.sid) FILTER (WHERE x.url = '{control}') AS control_sessions,
+                         COUNT(DISTINCT o.website_session_id) FILTER (WHERE x.url = '{control}') AS control_converted,
+                         COUNT(DISTINCT x.sid) FILTER (WHERE x.url = '{treatment}') AS treatment_sessions,
+                         COUNT(DISTINCT o.website_session_id) FILTER (WHERE x.url = '{treatment}') AS treatment_converted
+                  FROM ({exposed}) x LEFT JOIN shop_orders o ON o.website_session_id = x.sid)))
+"""
+_LANDING_GAIN = _GAIN.format(test="landing_page", control=c.HOME, treatment=c.LANDER_1,
+                             exposed=_LANDER_LANDED + "SELECT website_session_id AS sid, landing_page AS url FROM landed")
+_BILLING_GAIN = _GAIN.format(test="billing_page", control=c.BILLING, treatment=c.BILLING_2,
+                             exposed=BILLING_VERSION_VIEWS + "SELECT website_session_id AS sid, pageview_url AS url FROM v")
+
+EXPERIMENT_CONFIDENCE_SQL = f"""
+SELECT test, control_sessions, control_converted, treatment_sessions, treatment_converted, lift, lift_low, lift_high
+FROM ({_LANDING_GAIN} UNION ALL {_BILLING_GAIN})
+"""

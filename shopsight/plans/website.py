@@ -201,7 +201,8 @@ def site_funnel_rates(spark: SparkSession, source, start: str = "2012-08-05", en
     )
 
 
-def _billing_views(spark: SparkSession, source, end: str, test_start_id=None) -> DataFrame:
+def billing_version_views(spark: SparkSession, source, end: str, test_start_id=None) -> DataFrame:
+    """Views of either billing page from the first ``/billing-2`` view on, before ``end``."""
     t = tables_of(spark, source)
     pv = t.website_pageviews
     start = F.lit(test_start_id) if test_start_id is not None else _first_view_id(pv, c.BILLING_2)
@@ -212,7 +213,7 @@ def _billing_views(spark: SparkSession, source, end: str, test_start_id=None) ->
 def site_billing_exposures(spark: SparkSession, source, end: str = "2012-11-10", test_start_id=None) -> DataFrame:
     """Each billing-page view of the billing test with each order of its session, or NULL."""
     t = tables_of(spark, source)
-    views = distinct_pageviews(_billing_views(spark, source, end, test_start_id))
+    views = distinct_pageviews(billing_version_views(spark, source, end, test_start_id))
     orders = t.shop_orders.select(SESSION, "order_id")
     return (views.join(orders, SESSION, "left")
             .select(SESSION, F.col("pageview_url").alias("billing_version_seen"), "order_id"))
@@ -221,7 +222,7 @@ def site_billing_exposures(spark: SparkSession, source, end: str = "2012-11-10",
 def site_billing_test(spark: SparkSession, source, end: str = "2012-11-10", test_start_id=None) -> DataFrame:
     """Order rate of sessions per billing page version during the billing test."""
     t = tables_of(spark, source)
-    exposed = (_billing_views(spark, source, end, test_start_id)
+    exposed = (billing_version_views(spark, source, end, test_start_id)
                .select(F.col("pageview_url").alias("billing_version_seen"), SESSION))
     m = variant_metrics(exposed, t.shop_orders, "billing_version_seen")
     return m.select("billing_version_seen", "sessions", "orders",
@@ -424,19 +425,19 @@ SELECT {q.rate('SUM(a)', 'COUNT(*)')} AS lander_click_rt, {q.rate('SUM(b)', 'SUM
 FROM f
 """
 
-_BILLING_VIEWS = f"""
+BILLING_VERSION_VIEWS = f"""
 WITH x AS (SELECT MIN(website_pageview_id) AS x FROM website_pageviews WHERE pageview_url = '/billing-2'),
 v AS (SELECT DISTINCT p.* FROM website_pageviews p, x
       WHERE p.pageview_url IN ('/billing', '/billing-2') AND p.created_at < TIMESTAMP '2012-11-10'
         AND p.website_pageview_id >= x.x)
 """
 
-SITE_BILLING_EXPOSURES_SQL = _BILLING_VIEWS + """
+SITE_BILLING_EXPOSURES_SQL = BILLING_VERSION_VIEWS + """
 SELECT v.website_session_id, v.pageview_url AS billing_version_seen, o.order_id
 FROM v LEFT JOIN shop_orders o ON o.website_session_id = v.website_session_id
 """
 
-SITE_BILLING_TEST_SQL = _BILLING_VIEWS + f"""
+SITE_BILLING_TEST_SQL = BILLING_VERSION_VIEWS + f"""
 SELECT v.pageview_url AS billing_version_seen, COUNT(DISTINCT v.website_session_id)::BIGINT AS sessions,
        COUNT(DISTINCT o.order_id)::BIGINT AS orders,
        {q.rate('COUNT(DISTINCT o.order_id)', 'COUNT(DISTINCT v.website_session_id)')} AS billing_to_order_rt

@@ -187,6 +187,50 @@ def monthly_load(spark: SparkSession, source, out_root: str | None = None) -> Da
     return run_monthly_load(spark, source, out_root).audit
 
 
+class TrafficLoad(NamedTuple):
+    table: DataFrame
+    clashes: DataFrame
+    quarantine: DataFrame
+    report: DataFrame
+
+
+def append_traffic(existing: DataFrame, parsed: ParsedExtract, name: str, out_root: str | None = None) -> TrafficLoad:
+    """Write ``existing`` with the imported rows of new ids appended, and what became of the others.
+
+    Stored rows stay as they are. An imported id that is stored already is 'identical' if
+    all its values are the same and 'clashing' if not; only the latter are reported as
+    clashes. The report is the audit of the new table with the number of each.
+    """
+    spark, columns, key = existing.sparkSession, existing.columns, existing.columns[0]
+    quarantine = write_snapshot(parsed.quarantine, snapshot_path(spark, f"{name}_quarantine", out_root))
+    incoming = parsed.rows.select(*columns, "source_file", "line_number")
+    stored = (existing.join(incoming.select(key), key, "left_semi").dropDuplicates([key])
+              .select(key, F.struct(*columns[1:]).alias("_stored")))
+    status = (F.when(F.col("_stored").isNull(), F.lit("appended"))
+              .when(F.struct(*columns[1:]).eqNullSafe(F.col("_stored")), F.lit("identical"))
+              .otherwise(F.lit("clashing")))
+    checked = write_snapshot(incoming.join(stored, key, "left").withColumn("status", status).drop("_stored"),
+                             snapshot_path(spark, f"{name}_import", out_root))
+    clashes = write_snapshot(checked.where("status = 'clashing'").drop("status"),
+                             snapshot_path(spark, f"{name}_clashes", out_root))
+    table = write_snapshot(existing.unionByName(checked.where("status = 'appended'").select(*columns)),
+                           snapshot_path(spark, name, out_root), sort_by=["created_at"])
+    number = lambda df: df.agg(F.count(F.lit(1))).scalar()
+    counts = [number(checked.where(F.col("status") == s)).alias(f"{s}_rows") for s in ("appended", "identical", "clashing")]
+    report = audit(table, name).select("table_name", *counts, number(quarantine).alias("quarantined_lines"),
+                                       "total_records", "distinct_ids", "recent_date")
+    return TrafficLoad(table, clashes, quarantine, report)
+
+
+def monthly_traffic_load(spark: SparkSession, source, out_root: str | None = None) -> DataFrame:
+    """Append the visits and page hits of the traffic extract files to their tables; returns
+    for both what was appended, known, clashing or malformed, and the new totals."""
+    t = tables_of(spark, source)
+    loads = [append_traffic(t.table(name), parse_extract(t.traffic_extract_lines, spec), name, out_root)
+             for name, spec in (("website_sessions", SESSIONS_EXTRACT), ("website_pageviews", PAGEVIEWS_EXTRACT))]
+    return loads[0].report.unionByName(loads[1].report)
+
+
 def add_column(df: DataFrame, name: str, dtype: str, value=None) -> DataFrame:
     """``df`` with column ``name`` of type ``dtype`` added when absent (NULL, or ``value``)."""
     if name in df.columns:
