@@ -73,7 +73,9 @@ def similar_fingerprints(distinct: DataFrame) -> DataFrame:
     width = BITS // SEGMENTS
     near = [F.array(*(F.col("fingerprint").bitwiseXOR(F.lit(1 << bit if bit < BITS - 1 else -(1 << bit)))
                       for bit in range(s * width, (s + 1) * width))) for s in range(SEGMENTS)]
-    table = distinct.select("fingerprint", F.explode(
+    # Each row becomes 65, so that the few bytes of the fingerprints would fill too few tasks.
+    spread = distinct.select("fingerprint").repartition(int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    table = spread.select("fingerprint", F.explode(
         F.concat(F.array("fingerprint"), *near)).alias("value"))
     met = table.groupBy("value").agg(F.collect_list("fingerprint").alias("all")).where(F.size("all") > 1)
     links = met.select(F.array_min("all").alias("a"), F.explode("all").alias("b"))
