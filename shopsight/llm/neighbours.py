@@ -38,8 +38,8 @@ def rotate(x: np.ndarray, table: int) -> np.ndarray:
     return x
 
 
-def nearest_axes(x: np.ndarray, tables: int, probes: int) -> np.ndarray:
-    """For each vector and table its nearest signed axes, nearest first."""
+def nearest_axes(x: np.ndarray, tables: int, probes: int | None) -> np.ndarray:
+    """For each vector and table its nearest signed axes, nearest first; all of them without ``probes``."""
     out = []
     for table in range(tables):
         turned = rotate(x, table)
@@ -78,27 +78,15 @@ def rank_group(group: pa.Table, k: int) -> pa.Table:
         ("query_id", "vec_id", "score"), found, (np.int64, np.int64, np.float64))})
 
 
-def nearest(df: DataFrame, is_query: Column, k: int = 5, tables: int = 4, probes: int = 24, key: str = "vec_id",
-            vector: str = "embedding", out_root: str | None = None) -> DataFrame:
-    """The ``k`` nearest rows found for every query row: ``query_id``, ``rank``, ``key``, ``score`` (cosine).
+def search(rows: DataFrame, k: int, tables: int, probes: int | None, out_root: str | None = None) -> DataFrame:
+    """The ``k`` best candidates met by every query: ``query_id`` and ``best`` (vec_id and score, nearest first).
 
-    Every row but the query's own is a candidate; equal scores go to the smaller key.
-    A query has fewer rows if fewer candidates were found. Vectors that are null or
-    zero, or hold nulls or non-finite numbers, take no part; vectors of different
-    lengths never meet. Keys are whole numbers and not null.
-
-    tables, probes: more of either find more and cost more. The defaults find over
-    nine in ten true neighbours even of vectors without any clusters; where
-    neighbours are close (cosine over 0.8), 4 probes do.
+    rows: columns id, vector, width and is_query. Without ``probes`` a query looks under
+    all axes, so that it meets every vector of its length even in a single table.
 
     Each bucket is cut into blocks by its size, so that a very common vector fills
     many small tasks rather than a large one.
     """
-    usable = F.expr(f"""`{key}` is not null and size(`{vector}`) > 0 and exists(`{vector}`, x -> x != 0) and
-        forall(`{vector}`, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))""")
-    rows = df.select(F.col(key).cast("long").alias("id"), F.col(vector).alias("vector"),
-                     F.coalesce(is_query, F.lit(False)).alias("is_query"), F.size(vector).alias("width"),
-                     usable.alias("usable")).where("usable").drop("usable")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -111,10 +99,10 @@ def nearest(df: DataFrame, is_query: Column, k: int = 5, tables: int = 4, probes
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns, own, pa.array(asked, pa.list_(pa.list_(pa.int32())))], [*part.schema.names, "own", "asked"])
 
-    kind = rows.schema["vector"].dataType.simpleString()
-    hashed = write_snapshot(rows.mapInArrow(
+    spark, kind = rows.sparkSession, rows.schema["vector"].dataType.simpleString()
+    hashed = write_snapshot(rows.select("id", "vector", "is_query", "width").mapInArrow(
         run, f"id long, vector {kind}, is_query boolean, width int, own array<int>, asked array<array<int>>"),
-        snapshot_path(df.sparkSession, "hashed_vectors", out_root))
+        snapshot_path(spark, "hashed_vectors", out_root))
     place = ["width", "table", "axis"]
     stored = hashed.select("id", "vector", "width", F.posexplode("own").alias("table", "axis"))
     asking = hashed.where("is_query").select("id", "vector", "width", F.posexplode("asked").alias("table", "axes")).select(
@@ -135,7 +123,35 @@ def nearest(df: DataFrame, is_query: Column, k: int = 5, tables: int = 4, probes
     # Collects k rows for each block that a query looked into.
     best = pairs.groupBy("query_id").agg(F.slice(F.array_sort(F.collect_list(
         F.struct((-F.col("score")).alias("far"), "vec_id", "score"))), 1, k).alias("best"))
-    ranked = best.select("query_id", F.posexplode("best").alias("at", "b"))
+    return write_snapshot(best, snapshot_path(spark, "nearest_vectors", out_root))
+
+
+def nearest(df: DataFrame, is_query: Column, k: int = 5, tables: int = 4, probes: int = 24, key: str = "vec_id",
+            vector: str = "embedding", out_root: str | None = None) -> DataFrame:
+    """The ``k`` nearest rows found for every query row: ``query_id``, ``rank``, ``key``, ``score`` (cosine).
+
+    Every row but the query's own is a candidate; equal scores go to the smaller key.
+    A query that meets fewer than ``k`` candidates searches again under all axes, so it
+    has fewer rows only if there are no more candidates. Vectors that are null or
+    zero, or hold nulls or non-finite numbers, take no part; vectors of different
+    lengths never meet. Keys are whole numbers and not null.
+
+    tables, probes: more of either find more and cost more. The defaults find over
+    nine in ten true neighbours even of vectors without any clusters; where
+    neighbours are close (cosine over 0.8), 4 probes do.
+    """
+    usable = F.expr(f"""`{key}` is not null and size(`{vector}`) > 0 and exists(`{vector}`, x -> x != 0) and
+        forall(`{vector}`, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))""")
+    rows = df.select(F.col(key).cast("long").alias("id"), F.col(vector).alias("vector"),
+                     F.coalesce(is_query, F.lit(False)).alias("is_query"), F.size(vector).alias("width"),
+                     usable.alias("usable")).where("usable").drop("usable")
+    found = search(rows, k, tables, probes, out_root)
+    served = found.where(F.size("best") >= k)
+    short = rows.where("is_query").select("id").distinct().join(served, F.col("id") == F.col("query_id"), "left_anti")
+    if not short.isEmpty():
+        again = rows.drop("is_query").join(short.withColumn("is_query", F.lit(True)), "id", "left").fillna(False, ["is_query"])
+        found = served.union(search(again, k, 1, None, out_root))
+    ranked = found.select("query_id", F.posexplode("best").alias("at", "b"))
     return ranked.select("query_id", (F.col("at") + 1).alias("rank"), F.col("b.vec_id").alias(key), "b.score")
 
 

@@ -93,3 +93,16 @@ def test_nearest_vectors(spark):
     assert hits >= 0.9 * 5 * 60
     assert [v for v, _ in found[0]] == [100, 101, 102, 103, 104]
     assert not {*found} & {*range(1000, 1100)}
+
+
+def test_few_vectors_all_meet(spark):
+    """With fewer rows than are asked for, every query gets all others, opposite ones included."""
+    x = [[1.0, 0.0, 0.0], [-1.0, 0.0, 0.1], [0.0, 1.0, 0.0], [0.3, -1.0, 0.2]]
+    df = spark.createDataFrame([*enumerate(x), (9, [1.0])], "vec_id long, embedding array<double>")
+    found = [tuple(r) for r in nearest(df, F.lit(True)).orderBy("query_id", "rank").collect()]
+    score = lambda a, b: np.dot(a, b) / np.linalg.norm(a) / np.linalg.norm(b)
+    for q in range(4):
+        others = sorted((i for i in range(4) if i != q), key=lambda i: (-score(x[q], x[i]), i))
+        assert [(rank, i) for query, rank, i, _ in found if query == q] == list(enumerate(others, 1))
+    assert len(found) == 12
+    assert nearest(df.limit(0), F.lit(True)).count() == 0
