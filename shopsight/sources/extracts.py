@@ -121,6 +121,11 @@ def _fields(text: Column, spec: ExtractSpec) -> Column:
     return F.when(F.array_join(quoted, ";") == text, quoted).otherwise(plain)
 
 
+def line_id(spec: ExtractSpec) -> Column:
+    """The id that a line (column ``line``) names; null for headers and lines without a valid one."""
+    return _typed(F.get(_fields(F.regexp_replace("line", r"\r\z", ""), spec), 0), "id")
+
+
 def data_lines(lines: DataFrame, prefix: str) -> DataFrame:
     """Lines of the files with ``prefix`` minus headers and empty lines; ``text`` has
     one trailing carriage return removed."""

@@ -12,12 +12,13 @@ after a crash therefore rewrites the same files with the same content. The
 received lines are deduplicated on (source_file, line_number), so a line
 delivered twice is applied once.
 
-Each batch re-derives the target from the base table and *all* received lines
-(parse, validate, merge), which makes the final state equal to the batch job
-over the same files, whatever the batch boundaries, restarts or arrival order.
-The current state is that of the last batch that was marked as finished, so a
-reader never sees a batch that is still being written. Quarantined lines and key
-clashes are written once, by the batch that first meets them.
+A batch derives anew only the rows that its lines touch: from the base table and
+all lines received so far for the same ids. It writes these rows as changes, and
+the current table is the base table with the newest change of every id. This
+equals the batch job over the same files, whatever the batch boundaries, restarts
+or arrival order, also where a later line contradicts an earlier one. Readers see
+the changes of finished batches only. Quarantined lines and key clashes are
+written once, by the batch that first meets them.
 """
 
 from __future__ import annotations
@@ -30,8 +31,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
-from shopsight.sources.extracts import ORDER_ITEMS_EXTRACT, REFUNDS_EXTRACT, parse_extract
+from shopsight.sources.extracts import ORDER_ITEMS_EXTRACT, REFUNDS_EXTRACT, ExtractSpec, line_id, parse_extract
 from shopsight.sources.schemas import EXTRACT_LINES, ORDER_ITEM_REFUNDS, ORDER_ITEMS, SHOP_ORDERS
+from shopsight.sources.snapshots import snapshot_path, write_snapshot
 from shopsight.upkeep.loads import append_rows, refresh_orders, upsert
 
 
@@ -64,19 +66,41 @@ class StreamLayout:
         return f"{self.versions(table)}/batch_id={batch_id:012d}"
 
 
-def received_lines(spark: SparkSession, layout: StreamLayout) -> DataFrame:
-    """All lines received so far, one row per (source_file, line_number)."""
-    lines = spark.read.schema(EXTRACT_LINES).parquet(f"{layout.received}/batch_id=*")
-    return lines.dropDuplicates(["source_file", "line_number"])
-
-
-def latest(spark: SparkSession, layout: StreamLayout, table: str, schema, initial: DataFrame) -> DataFrame:
-    """The table as of the last batch whose outputs are all written, or ``initial`` before any."""
+def finished_batch(spark: SparkSession, layout: StreamLayout) -> int:
+    """The last batch whose outputs are all written; -1 before any."""
     try:
-        last = spark.read.parquet(layout.finished).agg(F.max("batch_id")).first()[0]
+        return spark.read.parquet(layout.finished).agg(F.max("batch_id")).first()[0]
     except AnalysisException:
+        return -1
+
+
+def touched(spark: SparkSession, layout: StreamLayout, key: str, batch_id: int) -> tuple[DataFrame, DataFrame]:
+    """The ids that a batch's lines name, as ``key``, and its lines with all earlier ones for these ids."""
+    received = spark.read.parquet(layout.received)
+    own = received.where(F.col("batch_id") == batch_id)
+    ids = own.where("id is not null").select(F.col("id").alias(key)).distinct()
+    earlier = received.where(F.col("batch_id") < batch_id).join(ids, F.col("id") == F.col(key), "left_semi")
+    columns = EXTRACT_LINES.fieldNames()
+    return ids, own.select(*columns).union(earlier.select(*columns)).dropDuplicates(LINE)
+
+
+def record(ids: DataFrame, rows: DataFrame, layout: StreamLayout, table: str, batch_id: int) -> None:
+    """Write the rows that the touched ``ids`` now have; ``row`` is null for an id that has none (any more)."""
+    key = ids.columns[0]
+    rows = rows.select(F.col(key).alias("_key"), F.struct(*rows.columns).alias("row"))
+    changes = ids.join(rows, F.col(key) == F.col("_key"), "left").select(key, "row")
+    changes.write.mode("overwrite").parquet(layout.version(f"{table}_changes", batch_id))
+
+
+def as_of(layout: StreamLayout, table: str, initial: DataFrame, batch_id: int) -> DataFrame:
+    """The table after a batch: ``initial`` (its key first) with the newest change of every id up to then."""
+    if batch_id < 0:
         return initial
-    return spark.read.schema(schema).parquet(layout.version(table, last))
+    key = initial.columns[0]
+    changes = initial.sparkSession.read.parquet(layout.versions(f"{table}_changes")).where(F.col("batch_id") <= batch_id)
+    newest = changes.groupBy(key).agg(F.max_by("row", "batch_id").alias("row"))
+    kept = initial.join(newest.select(key), key, "left_anti").select(*initial.columns)
+    return kept.unionByName(newest.where("row is not null").select("row.*"))
 
 
 def report_once(rows: DataFrame, layout: StreamLayout, table: str, keys: list[str], batch_id: int) -> None:
@@ -89,16 +113,17 @@ def report_once(rows: DataFrame, layout: StreamLayout, table: str, keys: list[st
     rows.write.mode("overwrite").parquet(layout.version(table, batch_id))
 
 
-def _start(spark: SparkSession, landing: str, layout: StreamLayout,
-           on_batch: Callable[[DataFrame, int], None], files_per_batch: int,
+def _start(spark: SparkSession, landing: str, layout: StreamLayout, spec: ExtractSpec,
+           on_batch: Callable[[int], None], files_per_batch: int,
            after_batch: Callable[[int], None] | None = None, every: str | None = None) -> StreamingQuery:
     lines = (spark.readStream.schema(EXTRACT_LINES)
              .option("maxFilesPerTrigger", files_per_batch)
              .parquet(landing))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{layout.received}/batch_id={batch_id:012d}")
-        on_batch(batch, batch_id)
+        lines = batch.withColumn("id", line_id(spec)).sortWithinPartitions("id")
+        lines.write.mode("overwrite").parquet(f"{layout.received}/batch_id={batch_id:012d}")
+        on_batch(batch_id)
         spark.range(1).coalesce(1).write.mode("overwrite").parquet(f"{layout.finished}/batch_id={batch_id:012d}")
         if after_batch is not None:
             after_batch(batch_id)
@@ -108,21 +133,22 @@ def _start(spark: SparkSession, landing: str, layout: StreamLayout,
     return writer.start()
 
 
-def _run(spark: SparkSession, landing: str, layout: StreamLayout,
-         on_batch: Callable[[DataFrame, int], None], files_per_batch: int,
+def _run(spark: SparkSession, landing: str, layout: StreamLayout, spec: ExtractSpec,
+         on_batch: Callable[[int], None], files_per_batch: int,
          after_batch: Callable[[int], None] | None = None) -> None:
-    query = _start(spark, landing, layout, on_batch, files_per_batch, after_batch)
+    query = _start(spark, landing, layout, spec, on_batch, files_per_batch, after_batch)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 
 
 def _refund_batches(spark: SparkSession, layout: StreamLayout, base: DataFrame):
-    def on_batch(_: DataFrame, batch_id: int) -> None:
-        parsed = parse_extract(received_lines(spark, layout), REFUNDS_EXTRACT)
-        rows = parsed.rows.select(*ORDER_ITEM_REFUNDS.fieldNames())
-        merged = upsert(base, rows, "order_item_refund_id").drop("change")
-        merged.write.mode("overwrite").parquet(layout.version("order_item_refunds", batch_id))
+    def on_batch(batch_id: int) -> None:
+        ids, lines = touched(spark, layout, "order_item_refund_id", batch_id)
+        parsed = parse_extract(lines, REFUNDS_EXTRACT)
+        stored = base.join(ids, "order_item_refund_id", "left_semi")
+        merged = upsert(stored, parsed.rows.select(*base.columns), "order_item_refund_id").drop("change")
+        record(ids, merged, layout, "order_item_refunds", batch_id)
         report_once(parsed.quarantine, layout, "refund_quarantine", LINE, batch_id)
     return on_batch
 
@@ -133,13 +159,13 @@ def start_refund_stream(spark: SparkSession, landing: str, refunds: DataFrame, r
     ``every``; returns the running query. ``current_refunds`` reads the merged table."""
     layout = StreamLayout(root)
     base = refunds.select(*ORDER_ITEM_REFUNDS.fieldNames())
-    return _start(spark, landing, layout, _refund_batches(spark, layout, base), files_per_batch, every=every)
+    return _start(spark, landing, layout, REFUNDS_EXTRACT, _refund_batches(spark, layout, base), files_per_batch, every=every)
 
 
 def current_refunds(spark: SparkSession, root: str, refunds: DataFrame) -> DataFrame:
-    """The merged refunds table of the stream under ``root`` as of its last batch."""
-    return latest(spark, StreamLayout(root), "order_item_refunds", ORDER_ITEM_REFUNDS,
-                  refunds.select(*ORDER_ITEM_REFUNDS.fieldNames()))
+    """The merged refunds table of the stream under ``root`` as of its last finished batch."""
+    layout = StreamLayout(root)
+    return as_of(layout, "order_item_refunds", refunds.select(*ORDER_ITEM_REFUNDS.fieldNames()), finished_batch(spark, layout))
 
 
 def stream_refund_extracts(spark: SparkSession, landing: str, refunds: DataFrame, root: str,
@@ -148,40 +174,44 @@ def stream_refund_extracts(spark: SparkSession, landing: str, refunds: DataFrame
     """Ingest refund extract files from ``landing`` into the merged refunds table.
 
     Runs until all files present have been processed (restart it to pick up
-    more); returns the current merged table. ``after_batch`` is called with each
+    more), then writes the merged table and returns it. ``after_batch`` is called with each
     batch id once its outputs are written, before the batch is committed.
     """
     layout = StreamLayout(root)
     base = refunds.select(*ORDER_ITEM_REFUNDS.fieldNames())
-    _run(spark, landing, layout, _refund_batches(spark, layout, base), files_per_batch, after_batch)
-    return latest(spark, layout, "order_item_refunds", ORDER_ITEM_REFUNDS, base)
+    _run(spark, landing, layout, REFUNDS_EXTRACT, _refund_batches(spark, layout, base), files_per_batch, after_batch)
+    return write_snapshot(current_refunds(spark, root, refunds), snapshot_path(spark, "order_item_refunds", root))
 
 
 def _order_item_batches(spark: SparkSession, layout: StreamLayout, base_items: DataFrame, base_orders: DataFrame):
-    def on_batch(_: DataFrame, batch_id: int) -> None:
-        parsed = parse_extract(received_lines(spark, layout), ORDER_ITEMS_EXTRACT)
-        merged = append_rows(base_items, parsed.rows.select(*ORDER_ITEMS.fieldNames()), "order_item_id")
-        path = layout.version("order_items", batch_id)
-        merged.write.mode("overwrite").parquet(path)
-        written = spark.read.parquet(path)
-        report_once(written.where(F.col("status") == "clash"), layout, "order_item_clashes", ["order_item_id"], batch_id)
+    def on_batch(batch_id: int) -> None:
+        ids, lines = touched(spark, layout, "order_item_id", batch_id)
+        parsed = parse_extract(lines, ORDER_ITEMS_EXTRACT)
+        stored = base_items.join(ids, "order_item_id", "left_semi")
+        merged = append_rows(stored, parsed.rows.select(*base_items.columns), "order_item_id")
+        record(ids, merged.drop("status"), layout, "order_items", batch_id)
+        report_once(merged.where(F.col("status") == "clash"), layout, "order_item_clashes", ["order_item_id"], batch_id)
         report_once(parsed.quarantine, layout, "order_item_quarantine", LINE, batch_id)
-        summary = refresh_orders(base_orders, written.select(*ORDER_ITEMS.fieldNames())).drop("changed")
-        summary.write.mode("overwrite").parquet(layout.version("shop_orders", batch_id))
+        before, after = (as_of(layout, "order_items", base_items, b) for b in (batch_id - 1, batch_id))
+        # An item that is taken back leaves the order that it was in.
+        orders = before.union(after).join(ids, "order_item_id", "left_semi").select("order_id").distinct()
+        summary = refresh_orders(base_orders.join(orders, "order_id", "left_semi"), after.join(orders, "order_id", "left_semi"))
+        record(orders, summary.drop("changed"), layout, "shop_orders", batch_id)
     return on_batch
 
 
 def stream_order_item_extracts(spark: SparkSession, landing: str, items: DataFrame, orders: DataFrame,
                                root: str, files_per_batch: int = 1,
                                after_batch: Callable[[int], None] | None = None) -> DataFrame:
-    """Ingest order-item extract files: append items, report clashes and keep the
-    order summary in step; returns the current order summary."""
+    """Ingest order-item extract files: append items, report clashes and keep the order
+    summary in step; then writes both tables and returns the order summary."""
     layout = StreamLayout(root)
     base_items = items.select(*ORDER_ITEMS.fieldNames())
-    base_orders = orders.select(*SHOP_ORDERS.fieldNames())
-    _run(spark, landing, layout, _order_item_batches(spark, layout, base_items, base_orders), files_per_batch,
-         after_batch)
-    return current_order_summary(spark, root, items, orders)
+    on_batch = _order_item_batches(spark, layout, base_items, orders.select(*SHOP_ORDERS.fieldNames()))
+    _run(spark, landing, layout, ORDER_ITEMS_EXTRACT, on_batch, files_per_batch, after_batch)
+    write_snapshot(as_of(layout, "order_items", base_items, finished_batch(spark, layout)),
+                   snapshot_path(spark, "order_items", root))
+    return write_snapshot(current_order_summary(spark, root, items, orders), snapshot_path(spark, "shop_orders", root))
 
 
 def start_order_item_stream(spark: SparkSession, landing: str, items: DataFrame, orders: DataFrame, root: str,
@@ -191,12 +221,13 @@ def start_order_item_stream(spark: SparkSession, landing: str, items: DataFrame,
     layout = StreamLayout(root)
     on_batch = _order_item_batches(spark, layout, items.select(*ORDER_ITEMS.fieldNames()),
                                    orders.select(*SHOP_ORDERS.fieldNames()))
-    return _start(spark, landing, layout, on_batch, files_per_batch, every=every)
+    return _start(spark, landing, layout, ORDER_ITEMS_EXTRACT, on_batch, files_per_batch, every=every)
 
 
 def current_order_summary(spark: SparkSession, root: str, items: DataFrame, orders: DataFrame) -> DataFrame:
-    """The order summary of the stream under ``root`` as of its last batch (the
+    """The order summary of the stream under ``root`` as of its last finished batch (the
     refreshed base tables before any batch)."""
     initial = refresh_orders(orders.select(*SHOP_ORDERS.fieldNames()),
                              items.select(*ORDER_ITEMS.fieldNames())).drop("changed")
-    return latest(spark, StreamLayout(root), "shop_orders", SHOP_ORDERS, initial)
+    layout = StreamLayout(root)
+    return as_of(layout, "shop_orders", initial, finished_batch(spark, layout))

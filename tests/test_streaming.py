@@ -81,3 +81,23 @@ def test_order_item_stream_reports_each_clash_and_bad_line_once(spark, tmp_path)
     assert {r.order_id: r.primary_product_id for r in result.collect()} == {10: 1, 11: 2, 12: 2}
     assert [r.order_item_id for r in spark.read.parquet(f"{root}/tables/order_item_clashes").collect()] == [1]
     assert [r.line_number for r in spark.read.parquet(f"{root}/tables/order_item_quarantine").collect()] == [3]
+
+
+def test_a_later_line_takes_an_item_back(spark, tmp_path):
+    """Invented item extracts: item 2 comes first in order 11, then with another price in order 12, so neither counts.
+    Order 10 isn't touched, and no batch writes it."""
+    at = dt.datetime(2015, 1, 25)
+    items = spark.createDataFrame([(1, at, 10, 1, Decimal("49.99"), Decimal("20.00"), 1)], ORDER_ITEMS)
+    orders = spark.createDataFrame([(10, at, 5, 1, 1, Decimal("49.99"), Decimal("20.00"))], SHOP_ORDERS)
+    landing, root = str(tmp_path / "landing"), str(tmp_path / "stream")
+    wanted = [{10, 11}, {10, 13}]
+    for n, lines in enumerate([["h", '2;"2015-02-03 00:00:00";11;2;59.99;22.00;1'],
+                               ["h", '2;"2015-02-03 00:00:00";12;2;49.99;22.00;1', '3;"2015-02-03 00:00:00";13;2;59.99;22.00;1']]):
+        rows = [(f"order_items_2015_0{n}.csv", i + 1, text) for i, text in enumerate(lines)]
+        spark.createDataFrame(rows, EXTRACT_LINES).coalesce(1).write.parquet(f"{landing}/{n}")
+        result = stream_order_item_extracts(spark, f"{landing}/*/*.parquet", items, orders, root)
+        assert {r.order_id for r in result.collect()} == wanted[n]
+    quarantine = spark.read.parquet(f"{root}/tables/order_item_quarantine").collect()
+    assert sorted((r.source_file, r.line_number) for r in quarantine) == [("order_items_2015_00.csv", 2), ("order_items_2015_01.csv", 2)]
+    changes = spark.read.parquet(f"{root}/tables/shop_orders_changes").collect()
+    assert sorted((r.batch_id, r.order_id, r.row is None) for r in changes) == [(0, 11, False), (1, 11, True), (1, 13, False)]
