@@ -1,9 +1,11 @@
 """Scoring texts with a language model learnt from the corpus itself.
 
-Single words are scored by their exact counts. Pairs of common words are kept in
-a log-frequency Bloom filter: a pair is entered once for each step of its
-logarithmic count, so asking for one step after another tells about how often it
-occurred. The filter has a fixed size and goes to every worker.
+All words and all pairs of neighbouring words of the training texts are counted.
+Pairs are kept in a log-frequency Bloom filter: a pair is entered once for each step
+of its logarithmic count, so asking for one step after another tells about how often
+it occurred. The filter grows with the number of pairs up to a size that every worker
+can hold. Beyond that the rarest pairs stay in a table and are met in a join, so that
+no pair is lost however large the corpus is.
 """
 
 from __future__ import annotations
@@ -18,21 +20,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopsight.llm.texts import mix, split_words, sum_by_text
+from shopsight.llm.texts import hash_words, mix, split_words, sum_by_text
 from shopsight.sources.snapshots import snapshot_path, write_snapshot
 
 #: A word is common if it makes up at least one in so many tokens; hence there are no more common words.
 COMMON = 1_000_000
-#: The same for the words whose pairs are counted.
-PAIRED = 100_000
-#: A pair is kept if it makes up at least one in so many tokens; hence no more pairs are kept.
-PAIRS = 4_000_000
 #: Each step of a pair's logged count is this many times the one before.
 STEP = 1.5
-#: The part of a pair's share that is left to the pairs that aren't kept.
-KEPT = 0.9
-#: The filter: so many blocks (a prime number) of so many bits, and the bits set for each entry.
-BLOCKS, BLOCK_BITS, PROBES = 251, 1 << 20, 4
+#: How many occurrences of the word before the single words' shares weigh as much as.
+PRIOR = 20.0
+#: The filter: blocks of so many bits, the bits set for each entry, and the bits that there are for it.
+BLOCK_BITS, PROBES, ENTRY_BITS = 1 << 20, 4, 10
+#: Entries that the filter takes, at most; it then has 125 MB.
+ENTRIES = 100_000_000
 END = ""
 
 
@@ -40,7 +40,7 @@ def positions(pair: np.ndarray, step: int | np.ndarray) -> np.ndarray:
     """The bits of a pair's entry for a step, within its block; a row for each probe."""
     h = mix(pair.astype(np.uint64), np.broadcast_to(np.uint64(step), pair.shape))
     stride = (h >> np.uint64(32)) | np.uint64(1)
-    return np.stack([(h + np.uint64(i) * stride) % np.uint64(BLOCK_BITS) for i in range(PROBES)]).astype(np.int64)
+    return np.stack([(h + np.uint64(i) * stride) & np.uint64(BLOCK_BITS - 1) for i in range(PROBES)]).astype(np.int64)
 
 
 def fill_block(group: pa.Table) -> pa.Table:
@@ -53,11 +53,11 @@ def fill_block(group: pa.Table) -> pa.Table:
 
 
 def steps_of(bits: np.ndarray, pair: np.ndarray) -> np.ndarray:
-    """About how often each pair occurred, as its number of steps; 0 for pairs that aren't kept."""
+    """About how often each pair occurred, as its number of steps; 0 for pairs that aren't in the filter."""
     steps, asking, step = np.zeros(len(pair), np.int64), np.arange(len(pair)), 1
     while len(asking):
         at = positions(pair[asking], step)
-        start = pair[asking] % BLOCKS * BLOCK_BITS
+        start = pair[asking] % (len(bits) * 8 // BLOCK_BITS) * BLOCK_BITS
         for i in range(PROBES):
             bit = start + at[i]
             hit = (bits[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8)) & 1 == 1
@@ -68,18 +68,17 @@ def steps_of(bits: np.ndarray, pair: np.ndarray) -> np.ndarray:
 
 
 class Model(NamedTuple):
-    """What workers need to score text: common words by place, their counts, the filter, and what pairs leave over."""
+    """What workers need to score text: common words, their counts, the filter, and its first step."""
 
     words: pa.Array
     counts: np.ndarray
     bits: np.ndarray
-    least: float
-    rest: np.ndarray
+    first: int
     tokens: int
     distinct: int
 
-    def log_share(self, count: np.ndarray | int) -> np.ndarray:
-        return np.log10((count + 0.5) / (self.tokens + 0.5 * (self.distinct + 1)))
+    def share(self, count: np.ndarray) -> np.ndarray:
+        return (count + 0.5) / (self.tokens + 0.5 * (self.distinct + 1))
 
 
 def count_words(df: DataFrame, text: str) -> DataFrame:
@@ -97,29 +96,36 @@ def count_words(df: DataFrame, text: str) -> DataFrame:
     return df.select(text).mapInArrow(run, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")).where("n > 0")
 
 
-def with_ends(texts: pa.Array, common: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array, np.ndarray]:
+def with_ends(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
     """The tokens of all texts, each closed by END.
 
-    Returns each token's place among the common words (-1: not common), that of the
-    token before (past the last word: start of text), where each text ends, the
-    words that aren't common, and their texts.
+    Returns each token's place in the vocabulary, the hash of its pair with the token
+    before (or the start of the text), where each text ends, and the vocabulary.
     """
     words = split_words(texts)
-    place = pc.fill_null(pc.index_in(words.vocabulary, common), -1).to_numpy(zero_copy_only=False).astype(np.int64)
-    own = place[words.codes]
-    rare = np.flatnonzero(own < 0)
-    rare_owner = np.searchsorted(words.ends, rare, side="right")
-    end = pc.index(common, END).as_py()
-    tokens = np.insert(own, words.ends, end)
+    vocabulary = pa.concat_arrays([words.vocabulary.cast(pa.large_string()), pa.array([END], pa.large_string())])
+    tokens = np.insert(words.codes.astype(np.int64), words.ends, len(vocabulary) - 1)
     ends = words.ends + np.arange(1, len(words.ends) + 1)
-    before = np.empty_like(tokens)
-    before[1:] = tokens[:-1]
-    before[np.concatenate([[0], ends[:-1]])] = len(common)
-    return tokens, before, ends, words.vocabulary.take(pa.array(words.codes[rare])), rare_owner
+    own = hash_words(vocabulary)[tokens]
+    before = np.empty_like(own)
+    before[1:] = own[:-1]  # after an END a text starts
+    before[:1] = hash_words(pa.array([END]))
+    return tokens, mix(before, own).view(np.int64), ends, vocabulary
 
 
-def fit(df: DataFrame, counts: DataFrame, text: str, out_root: str | None = None) -> Model:
-    """The model of ``df``, whose word counts are given."""
+def count_pairs(df: DataFrame, text: str) -> DataFrame:
+    """How often every pair of neighbouring tokens occurs: columns pair (its hash) and n."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pair, n = np.unique(with_ends(batch.column(0))[1], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(n)], ["pair", "n"])
+
+    return df.select(text).mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+
+
+def fit(df: DataFrame, counts: DataFrame, text: str, out_root: str | None = None) -> tuple[Model, DataFrame]:
+    """The model of ``df``, whose word counts are given, and the counts of all pairs that its filter has no room for."""
     spark = df.sparkSession
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     # Fewer than COMMON words can be so frequent, and END is always one of them.
@@ -128,36 +134,21 @@ def fit(df: DataFrame, counts: DataFrame, text: str, out_root: str | None = None
     if not rows:
         rows = [(END, 0)]
     words, n = pa.array([r[0] for r in rows], pa.large_string()), np.array([r[1] for r in rows], np.int64)
-    texts = int(n[0])  # END comes first, once for each text
-    shared, size = spark.sparkContext.broadcast(words), len(words) + 1
-    paired = np.append(n >= total / PAIRED, True)  # the last place is the start of a text
-    paired[0] = True
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            tokens, before, *_ = with_ends(batch.column(0), shared.value)
-            both = (tokens >= 0) & (before >= 0) & paired[tokens] & paired[before]
-            pair, n = np.unique(before[both] * size + tokens[both], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(n)], ["pair", "n"])
 
-    least = max(1.0, total / PAIRS)
-    step = F.floor(F.log(F.col("n") / least) / float(np.log(STEP)) + 1e-9).cast("int") + 1
-    pairs = df.select(text).mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-    pairs = write_snapshot(pairs.where(F.col("n") >= least).select("pair", step.alias("steps")),
-                           snapshot_path(spark, "word_pairs", out_root))
-    blocks = pairs.withColumn("block", F.col("pair") % BLOCKS).groupBy("block").applyInArrow(
-        fill_block, "block long, bits binary")
-    bits = np.zeros((BLOCKS, BLOCK_BITS // 8), np.uint8)
+    step = F.floor(F.log("n") / float(np.log(STEP)) + 1e-9).cast("int") + 1
+    pairs = write_snapshot(count_pairs(df, text), snapshot_path(spark, "word_pairs", out_root)).withColumn("step", step)
+    sizes = dict(pairs.groupBy("step").count().collect())  # a few dozen rows
+    entries = lambda first: sum(size * (step - first + 1) for step, size in sizes.items() if step >= first)
+    first = next(i for i in range(1, max(sizes, default=0) + 2) if entries(i) <= ENTRIES)
+    n_blocks = entries(first) * ENTRY_BITS // BLOCK_BITS + 1
+    blocks = pairs.where(F.col("step") >= first).select(
+        "pair", (F.col("step") - first + 1).alias("steps"), F.pmod("pair", F.lit(n_blocks)).alias("block")).groupBy(
+        "block").applyInArrow(fill_block, "block long, bits binary")
+    bits = np.zeros((n_blocks, BLOCK_BITS // 8), np.uint8)
     for block, data in blocks.toLocalIterator():
         bits[block] = np.frombuffer(data, np.uint8)
-    model = Model(words, n, bits.reshape(-1), least, np.ones(size), total, distinct)
-    shares = spark.createDataFrame(list(enumerate((10.0 ** model.log_share(n)).tolist())), "next long, share double")
-    left = pairs.select(F.floor(F.col("pair") / size).alias("before"), (F.col("pair") % size).alias("next"),
-                        (F.lit(least) * F.pow(F.lit(STEP), F.col("steps") - 1)).alias("n")).join(F.broadcast(shares), "next")
-    followed = np.append(n, texts)
-    for before, kept, share in left.groupBy("before").agg(F.sum("n"), F.sum("share")).collect():  # one row a common word
-        model.rest[before] = (1 - KEPT * min(1.0, kept / followed[before])) / max(1e-9, 1 - share)
-    return model
+    model = Model(words, n, bits.reshape(-1), first, total, distinct)
+    return model, pairs.where(F.col("step") < first).select("pair", "n")
 
 
 def score(df: DataFrame, train: Column, key: str = "doc_id", text: str = "text", out_root: str | None = None) -> DataFrame:
@@ -166,54 +157,77 @@ def score(df: DataFrame, train: Column, key: str = "doc_id", text: str = "text",
     Returns ``key``, ``trained`` (whether the row was learnt from), ``n_tokens`` (words
     and one end), ``n_known`` (of which were seen in training), ``train_tokens``,
     ``base_score`` (log10 probability by single words with half a count added to each)
-    and ``score`` (by pairs of words, which falls back on single words). A null or
-    empty text is just its end. Repeated keys get a row each; other columns are left out.
+    and ``score`` (by pairs of words, mixed with the single words' shares: the less often
+    the word before occurred, the more these weigh). A null or empty text is just its
+    end. Repeated keys get a row each; other columns are left out.
 
-    Common words are scored where the text is read. Only rare ones meet their counts
-    in a join, and no rare word is frequent enough to fill a task.
+    Common words and frequent pairs are scored where the text is read. Only rare ones
+    meet their counts in a join, and none is frequent enough to fill a task.
     """
     spark = df.sparkSession
     rows = df.select(F.col(key).alias("key"), F.coalesce(train, F.lit(False)).alias("trained"), F.col(text).alias("text"))
     learnt = rows.where("trained")
     counts = write_snapshot(count_words(learnt, "text"), snapshot_path(spark, "word_counts", out_root))
-    model = fit(learnt, counts, "text", out_root)
+    model, other_pairs = fit(learnt, counts, "text", out_root)
     shared = spark.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = shared.value
-        share, size = m.log_share(m.counts), len(m.words) + 1
-        followed = np.log10(np.maximum(1, np.append(m.counts, m.counts[0])))
+        share, followed = m.share(m.counts), np.log10(m.counts / PRIOR + 1)
+        start, followed[0] = followed[0], 0.0  # END comes first; nothing follows it, but as many texts start
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
-                tokens, before, ends, rare, rare_owner = with_ends(part.column(2), m.words)
-                common = tokens >= 0
-                single = np.where(common, share[tokens], 0.0)
-                gain = np.where(before >= 0, np.log10(m.rest)[before], 0.0)
-                both = np.flatnonzero(common & (before >= 0))
-                steps = steps_of(m.bits, before[both] * size + tokens[both])
-                both, steps = both[steps > 0], steps[steps > 0]
-                pair = np.log10(KEPT * m.least) + (steps - 1) * np.log10(STEP) - followed[before[both]]
-                gain[both] = np.minimum(pair, 0) - single[both]
-                to = np.searchsorted(rare_owner, np.arange(part.num_rows + 1)).astype(np.int32)
+                tokens, pair, ends, vocabulary = with_ends(part.column(2))
+                place = pc.fill_null(pc.index_in(vocabulary, m.words), -1).to_numpy(zero_copy_only=False)[tokens]
+                common = place >= 0
+                distinct, which = np.unique(pair, return_inverse=True)
+                steps = steps_of(m.bits, distinct)[which]
+                n = np.where(steps > 0, STEP ** (m.first + steps - 2.0), 0.0)
+                single = np.where(common, np.log10(share)[place], 0.0)
+                gain = np.where(common, np.log10(n / (PRIOR * share[place]) + 1) - followed[place], 0.0)
+                rare, open_pairs = np.flatnonzero(~common), np.flatnonzero(common & (steps == 0) & (m.first > 1))
+                if m.first == 1:  # the filter has all pairs, so none is looked up
+                    pair = np.zeros_like(pair)
+                by_text = lambda at, items: pa.ListArray.from_arrays(
+                    pa.array(np.searchsorted(at, np.concatenate([[0], ends])).astype(np.int32)), items)
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), part.column(1), pa.array(np.diff(ends, prepend=0)),
-                     pa.array(sum_by_text(common & (m.counts[tokens] > 0), ends).astype(np.int64)),
-                     pa.array(sum_by_text(single, ends)), pa.array(sum_by_text(gain, ends)),
-                     pa.ListArray.from_arrays(pa.array(to), rare.cast(pa.string()))], schema.fieldNames())
-
-    schema = T.StructType([*rows.schema.fields[:2], *(T.StructField(*f) for f in (
-        ("n_tokens", T.LongType()), ("n_common", T.LongType()), ("common_score", T.DoubleType()), ("gain", T.DoubleType()),
-        ("rare", T.ArrayType(T.StringType()))))])
+                     pa.array(sum_by_text(common & (m.counts[place] > 0), ends).astype(np.int64)),
+                     pa.array(sum_by_text(single, ends)), pa.array(sum_by_text(gain, ends) - start),
+                     by_text(rare, pa.StructArray.from_arrays(
+                         [vocabulary.take(pa.array(tokens[rare])).cast(pa.string()), pa.array(pair[rare]), pa.array(n[rare])],
+                         ["word", "pair", "about"])),
+                     by_text(open_pairs, pa.StructArray.from_arrays(
+                         [pa.array(pair[open_pairs]), pa.array(m.counts[place[open_pairs]])], ["pair", "n_word"]))],
+                    schema.fieldNames())
+
+    schema = T.StructType([*rows.schema.fields[:2], *T._parse_datatype_string(
+        "n_tokens long, n_common long, common_score double, gain double, "
+        "rare array<struct<word:string,pair:bigint,about:double>>, open array<struct<pair:bigint,n_word:bigint>>").fields])
     scored = write_snapshot(rows.mapInArrow(run, schema).withColumn("row", F.monotonically_increasing_id()),
                             snapshot_path(spark, "text_scores", out_root))
-    found = scored.select("row", F.explode("rare").alias("word")).join(counts, "word", "left")
-    share = F.log10((F.coalesce("n", F.lit(0)) + 0.5) / (model.tokens + 0.5 * (model.distinct + 1)))
-    by_text = found.groupBy("row").agg(F.sum(share).alias("rare_score"), F.count("n").alias("n_rare"))
-    base = F.col("common_score") + F.coalesce("rare_score", F.lit(0.0))
-    return scored.drop("rare").join(by_text, "row", "left").select(
-        F.col("key").alias(key), "trained", "n_tokens", (F.col("n_common") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
-        F.lit(model.tokens).cast("long").alias("train_tokens"), base.alias("base_score"), (base + F.col("gain")).alias("score"))
+    share = lambda n: (n + 0.5) / (model.tokens + 0.5 * (model.distinct + 1))
+    n_word = F.coalesce("n", F.lit(0))
+    rare = scored.select("row", F.inline("rare")).join(counts, "word", "left").select(
+        "row", "pair", "about", n_word.alias("n_word"), F.log10(share(n_word)).alias("single"),
+        F.log10(n_word / PRIOR + 1).alias("followed"), F.col("n").isNotNull().cast("int").alias("known"))
+    found = rare
+    if model.first > 1:
+        others = scored.select("row", F.inline("open")).select(
+            "row", "pair", F.lit(0.0).alias("about"), "n_word", F.lit(0.0).alias("single"), F.lit(0.0).alias("followed"),
+            F.lit(0).alias("known"))
+        found = rare.union(others).join(other_pairs, "pair", "left").withColumn("about", F.coalesce("n", "about"))
+    gain = F.log10(F.col("about") / (PRIOR * share(F.col("n_word"))) + 1) - F.col("followed")
+    found = found.select("row", "single", gain.alias("more"), "known")
+    by_text = found.where("more != 0 or single != 0").groupBy("row").agg(
+        F.sum("single").alias("rare_score"), F.sum("more").alias("more"), F.sum("known").alias("n_rare"))
+    zero = lambda c: F.coalesce(c, F.lit(0))
+    base = F.col("common_score") + zero("rare_score")
+    return scored.drop("rare", "open").join(by_text, "row", "left").select(
+        F.col("key").alias(key), "trained", "n_tokens", (F.col("n_common") + zero("n_rare")).alias("n_known"),
+        F.lit(model.tokens).cast("long").alias("train_tokens"), base.alias("base_score"),
+        (base + F.col("gain") + zero("more")).alias("score"))
 
 
 def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
