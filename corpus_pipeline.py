@@ -36,10 +36,16 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    groups = near_duplicates.near_duplicates(docs)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    return with_result(docs, first).select(*docs.columns).dropDuplicates(["doc_id"])
+    """Keep the document with the smallest id of each group of near-duplicates.
+
+    Ids may be null or repeated: a document is only dropped for one with a similar text.
+    """
+    rows = write_snapshot(docs.withColumn("_row", F.monotonically_increasing_id()), snapshot_path(spark, "corpus/numbered"))
+    # Rows in the order of their ids, nulls last; no two have the same place.
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")
+    groups = near_duplicates.near_duplicates(rows.select(place.alias("place"), "text"), key="place")
+    first = groups.where(F.col("place._row") == F.col("component_id._row")).select("place._row")
+    return rows.join(first, "_row").select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
