@@ -81,40 +81,43 @@ def ownership(found: DataFrame, owners: int = OWNERS) -> DataFrame:
 
 def find_secrets(df: DataFrame, key: str = "doc_id", text: str = "text", repository: str | Column = "doc_id",
                  owner: str | Column = "source", owners: int = OWNERS, out_root: str | None = None) -> DataFrame:
-    """``key``, ``spans`` and ``live_spans`` of every text, one row per distinct key.
+    """``key``, ``spans`` and ``live_spans`` of every text, one row for each row of ``df``.
 
-    repository, owner: who publishes a text, as columns of ``df``. Rows that repeat a
-    key must repeat its text; the first is kept. A null key is a key like any other.
+    repository, owner: who publishes a text, as columns of ``df``. Keys may be null or
+    repeated, with the same text or another.
     """
     as_column = lambda c: F.col(c) if isinstance(c, str) else c
     named = df.select(F.col(key).alias("k"), F.col(text).alias("t"),
                       as_column(repository).cast("string").alias("repository"),
                       as_column(owner).cast("string").alias("owner"))
-    spans = write_snapshot(scan(named, "t", ("k", "repository", "owner")), snapshot_path(df.sparkSession, "spans", out_root))
-    found = spans.select("k", "repository", "owner", F.explode("spans").alias("span"))
+    spans = scan(named, "t", ("k", "repository", "owner")).withColumn("row", F.monotonically_increasing_id())
+    spans = write_snapshot(spans, snapshot_path(df.sparkSession, "spans", out_root))
+    found = spans.select("row", "repository", "owner", F.explode("spans").alias("span"))
     known = ownership(found.select("span.value", "span.varied", "repository", "owner"), owners)
     live = found.join(known.where("live"), F.col("span.value") == known["value"], "left_semi")
     # A text's own spans, so this group is no larger than the text.
-    live = live.groupBy("k").agg(F.array_sort(F.collect_set(F.struct("span.start", "span.end", "span.value_start"))).alias("live"))
+    live = live.groupBy("row").agg(F.array_sort(F.collect_set(F.struct("span.start", "span.end", "span.value_start"))).alias("live"))
     # Texts without spans need no partner and stay out of the join.
     empty = F.from_json(F.lit("[]"), "array<struct<start:int,end:int,value_start:int>>")
-    some = spans.where(F.size("spans") > 0).dropDuplicates(["k"])
-    joined = some.join(live.withColumnRenamed("k", "j"), F.col("k").eqNullSafe(F.col("j")), "left")
+    joined = spans.where(F.size("spans") > 0).join(live, "row", "left")
     return joined.select(F.col("k").alias(key), "spans", F.coalesce("live", empty).alias("live_spans")).union(
         spans.where(F.size("spans") == 0).select("k", "spans", empty))
 
 
-def mask_live_secrets(df: DataFrame, key: str = "doc_id", text: str = "text", mask: str = MASK, **settings) -> DataFrame:
+def mask_live_secrets(df: DataFrame, key: str = "doc_id", text: str = "text", mask: str = MASK,
+                      out_root: str | None = None, **settings) -> DataFrame:
     """``df`` with every live-looking value in ``text`` replaced by ``mask``; copied examples stay.
 
     Only texts that hold such values change. Columns and rows stay as they are.
     """
-    live = find_secrets(df, key, text, **settings).where(F.size("live_spans") > 0)
-    spans = live.select(F.col(key).alias("_key"), "live_spans")
+    # Keys may be repeated with other texts, so rows are told apart by a number that is written with them.
+    rows = write_snapshot(df.withColumn("_row", F.monotonically_increasing_id()),
+                          snapshot_path(df.sparkSession, "numbered_texts", out_root))
+    spans = find_secrets(rows, "_row", text, out_root=out_root, **settings).where(F.size("live_spans") > 0).select("_row", "live_spans")
     # Later values first, so that earlier offsets stay right; of values that overlap the first one counts.
     apart = F.expr("""aggregate(live_spans, cast(array() as array<struct<start:int,end:int,value_start:int>>),
         (kept, s) -> if(size(kept) = 0 or s.value_start >= kept[size(kept) - 1].end, array_append(kept, s), kept))""")
-    changed = df.join(spans, F.col(key).eqNullSafe(F.col("_key")), "left").withColumn("live_spans", apart)
+    changed = rows.join(spans, "_row", "left").withColumn("live_spans", apart)
     masked = F.expr(f"""if(live_spans is null, `{text}`, aggregate(reverse(live_spans), `{text}`, (t, s) ->
         concat(substring(t, 1, s.value_start), '{mask}', substring(t, s.end + 1))))""")
     return changed.withColumn(text, masked).select(*df.columns)
