@@ -23,8 +23,8 @@ from shopsight.sources.snapshots import snapshot_path, write_snapshot
 
 #: Buckets to which runs of three bytes are hashed.
 BUCKETS = 1 << 16
-#: Labelled texts that the character model is fitted on, about; a larger number is sampled.
-LABELLED = 8_000
+#: Labelled texts of each language that the character model is fitted on, about; a larger number is sampled.
+LABELLED = 2_000
 #: Characters of a text that count as independent evidence, at most.
 INDEPENDENT = 60
 #: How often a declared language is right.
@@ -113,13 +113,14 @@ def identify(df: DataFrame, labelled: DataFrame, key: str = "doc_id", text: Colu
              host: Column | str | None = None, out_root: str | None = None) -> DataFrame:
     """The language of every row: ``key``, ``language``, ``probability`` and ``text_language`` (by its characters alone).
 
-    labelled: columns text and lang, to learn languages from; about LABELLED rows are
-    used. A text unlike all of them is "unknown". Null or missing evidence of any kind
+    labelled: columns text and lang, to learn languages from; about LABELLED rows of each
+    language are used, and all of a language that has fewer. A text unlike all of them is "unknown". Null or missing evidence of any kind
     says nothing; a row without any gets the most common language, at a low probability.
     """
     spark = df.sparkSession
     known = labelled.where("lang is not null and text is not null")
-    langs, model = fit(known.sample(LABELLED / max(LABELLED, known.count()), seed=1))
+    sizes = known.groupBy("lang").count().collect()  # one row a language
+    langs, model = fit(known.sampleBy("lang", {lang: min(1.0, LABELLED / n) for lang, n in sizes}, seed=1))
     langs = [*langs, UNKNOWN]
     as_column = lambda c: F.lit(None) if c is None else F.col(c) if isinstance(c, str) else c
     rows = df.select(F.col(key).alias("key"), as_column(declared).cast("string").alias("declared"),
