@@ -26,10 +26,18 @@ PATTERNS = [
                           re.IGNORECASE | re.ASCII), 2),
     ("access", re.compile(r"AKIA[A-Z0-9]+"), 0),
     ("hex", re.compile(r"[0-9a-f]{24,}"), 0),
+    ("private_key", re.compile(r"-----BEGIN (?:[A-Z0-9]+ ){0,3}PRIVATE KEY(?: BLOCK)?-----(?:(?!-----)[\s\S])*+"
+                               r"-----END (?:[A-Z0-9]+ ){0,3}PRIVATE KEY(?: BLOCK)?-----"), 0),
+    ("github", re.compile(r"gh[opsur]_[A-Za-z0-9]{36,}|github_pat_[A-Za-z0-9_]{22,}"), 0),
+    ("slack", re.compile(r"(?:xox[a-z]|xapp)-[A-Za-z0-9-]{10,}"), 0),
+    ("jwt", re.compile(r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]++\.eyJ[A-Za-z0-9_-]++\.[A-Za-z0-9_-]++"), 0),
+    # The password may hold an @; the last one before the host counts.
+    ("url", re.compile(r"://[^\s:/?#@\"'<>`]*+:([^\s/?#\"'<>`]+)(?=@)"), 1),
 ]
 #: The least number of characters of a value, where the pattern doesn't say it.
 LEAST = {"assign": 6, "access": 20, "hex": 24}
-KINDS = [kind for kind, _, _ in PATTERNS]
+#: The kinds that are counted and hashed for each document; the others only add to its spans.
+KINDS = ["assign", "access", "hex"]
 
 #: A value that this many owners have is a copied example.
 OWNERS = 3
@@ -44,7 +52,7 @@ def find_spans(text: str) -> list[dict]:
     for order, (kind, pattern, group) in enumerate(PATTERNS):
         for m in pattern.finditer(text):
             value = m[group]
-            if len(value) >= LEAST[kind]:
+            if len(value) >= LEAST.get(kind, 1):
                 found.append((m.start(), order, {
                     "kind": kind, "start": m.start(), "end": m.end(), "value_start": m.start(group),
                     "value": xxhash.xxh3_64_intdigest(value.encode()) - 2**63, "varied": len(set(value)) >= 5}))
@@ -114,9 +122,12 @@ def mask_live_secrets(df: DataFrame, key: str = "doc_id", text: str = "text", ma
     rows = write_snapshot(df.withColumn("_row", F.monotonically_increasing_id()),
                           snapshot_path(df.sparkSession, "numbered_texts", out_root))
     spans = find_secrets(rows, "_row", text, out_root=out_root, **settings).where(F.size("live_spans") > 0).select("_row", "live_spans")
-    # Later values first, so that earlier offsets stay right; of values that overlap the first one counts.
+    # Later values first, so that earlier offsets stay right; values that overlap are masked as one.
     apart = F.expr("""aggregate(live_spans, cast(array() as array<struct<start:int,end:int,value_start:int>>),
-        (kept, s) -> if(size(kept) = 0 or s.value_start >= kept[size(kept) - 1].end, array_append(kept, s), kept))""")
+        (kept, s) -> if(size(kept) = 0 or s.value_start >= kept[size(kept) - 1].end, array_append(kept, s),
+            array_append(slice(kept, 1, size(kept) - 1), named_struct('start', kept[size(kept) - 1].start,
+                'end', greatest(kept[size(kept) - 1].end, s.end),
+                'value_start', least(kept[size(kept) - 1].value_start, s.value_start)))))""")
     changed = rows.join(spans, "_row", "left").withColumn("live_spans", apart)
     masked = F.expr(f"""if(live_spans is null, `{text}`, aggregate(reverse(live_spans), `{text}`, (t, s) ->
         concat(substring(t, 1, s.value_start), '{mask}', substring(t, s.end + 1))))""")
@@ -124,9 +135,13 @@ def mask_live_secrets(df: DataFrame, key: str = "doc_id", text: str = "text", ma
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
-    """Credential-like spans of every document, and how many of them look live; its source is its owner."""
+    """Credential-like spans of every document, and how many of them look live; its source is its owner.
+
+    The counts and ``base_sha256`` cover the spans of KINDS, ``spans`` and ``n_live`` all.
+    """
     found = find_secrets(spark.read.parquet(f"{folder}/documents.parquet"))
-    listed = F.expr("array_join(transform(spans, s -> concat_ws(':', s.kind, s.start, s.end)), ',')")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    base = F.filter("spans", lambda s: s["kind"].isin(KINDS))
     count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-    return found.select("doc_id", *map(count, KINDS), F.sha2(listed, 256).alias("base_sha256"), listed.alias("spans"),
+    return found.select("doc_id", *map(count, KINDS), F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"),
                         F.size("live_spans").cast("long").alias("n_live"))
