@@ -19,6 +19,8 @@ from shopsight.sources.snapshots import snapshot_path, write_snapshot
 
 #: Vectors that are compared with each other in one task.
 BLOCK = 4096
+#: Pairs whose exact cosines are computed together.
+TOGETHER = 100_000
 
 
 def rotate(x: np.ndarray, table: int) -> np.ndarray:
@@ -58,7 +60,7 @@ def unit(x: np.ndarray) -> np.ndarray:
 
 
 def rank_group(group: pa.Table, k: int) -> pa.Table:
-    """The k best candidates of each query in one group, with all that tie with the last."""
+    """The k best candidates of each query in one group; of equal scores the smaller ids."""
     is_query = group["is_query"].to_numpy()
     ids, x = group["id"].to_numpy(), as_matrix(group["vector"].combine_chunks())
     norm = np.sqrt((x * x).sum(1))
@@ -72,7 +74,12 @@ def rank_group(group: pa.Table, k: int) -> pa.Table:
         # Matrix products round differently by place, so that equal vectors may seem to differ.
         row, col = np.nonzero((near >= last[:, None] - 1e-9) & (near > -np.inf))
         a, b = q[row], others[col]
-        for to, values in zip(found, (ids[a], ids[b], (x[a] * x[b]).sum(1) / (norm[a] * norm[b]))):
+        score = np.concatenate([np.zeros(0), *((x[a[i:i + TOGETHER]] * x[b[i:i + TOGETHER]]).sum(1)
+                                               for i in range(0, len(a), TOGETHER))]) / (norm[a] * norm[b])
+        order = np.lexsort((ids[b], -score, row))
+        place = np.arange(len(order)) - np.searchsorted(row, row[order])  # rows come in order
+        best = order[place < k]
+        for to, values in zip(found, (ids[a[best]], ids[b[best]], score[best])):
             to.append(values)
     return pa.table({name: np.concatenate(v) if v else np.array([], t) for name, v, t in zip(
         ("query_id", "vec_id", "score"), found, (np.int64, np.int64, np.float64))})

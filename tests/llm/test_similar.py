@@ -4,12 +4,13 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import functions as F
 
 from shopsight.llm.components import connected_components
 from shopsight.llm.near_duplicates import near_duplicates, similar_fingerprints
-from shopsight.llm.neighbours import nearest
+from shopsight.llm.neighbours import nearest, rank_group
 
 
 def groups_of(nodes, close):
@@ -95,6 +96,16 @@ def test_nearest_vectors(spark):
     assert not {*found} & {*range(1000, 1100)}
 
 
+def test_equal_vectors_give_k_candidates_each():
+    """However many candidates tie, a group returns k for each query, the smallest ids first."""
+    n = 300
+    group = pa.table({"id": [*range(n), *range(0, n, 3)], "is_query": [False] * n + [True] * (n // 3),
+                      "vector": [[0.3, 0.1, 0.7]] * (n + n // 3)})
+    found = rank_group(group, 5).to_pydict()
+    wanted = [(q, v) for q in range(0, n, 3) for v in [v for v in range(6) if v != q][:5]]
+    assert list(zip(found["query_id"], found["vec_id"])) == wanted
+
+
 def test_few_vectors_all_meet(spark):
     """With fewer rows than are asked for, every query gets all others, opposite ones included."""
     x = [[1.0, 0.0, 0.0], [-1.0, 0.0, 0.1], [0.0, 1.0, 0.0], [0.3, -1.0, 0.2]]
