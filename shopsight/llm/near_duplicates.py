@@ -1,11 +1,10 @@
-"""Near-duplicate documents by SimHash fingerprints and multi-index hashing.
+"""Near-duplicate documents by SimHash fingerprints.
 
 Texts that share most of their word runs get fingerprints that differ in few
 bits. To find all fingerprints within two bits of each other without comparing
-pairs, each one is cut into segments, and every value within one bit of a
-segment is enumerated, the other segments as they are. These values are looked
-up in one table. Two fingerprints meet there exactly when they differ in two
-bits or fewer. As distinct fingerprints are indexed, 65 at most meet at a value,
+pairs, every value within one bit of each whole fingerprint is enumerated and
+looked up in one table. Two fingerprints meet there exactly when they differ in
+two bits or fewer; other distances aren't supported. As distinct fingerprints are indexed, 65 at most meet at a value,
 however many documents are alike.
 """
 
@@ -27,7 +26,6 @@ from shopsight.sources.snapshots import snapshot_path, write_snapshot
 SHINGLE = 3
 SEED = 42
 BITS = 64
-SEGMENTS = 4
 #: Shingles whose bits are counted together.
 TOGETHER = 50_000
 
@@ -70,13 +68,10 @@ def similar_fingerprints(distinct: DataFrame) -> DataFrame:
     Fingerprints that meet at one value are each linked to the smallest there, so
     every close pair is joined by a path of links between fingerprints as close.
     """
-    width = BITS // SEGMENTS
-    near = [F.array(*(F.col("fingerprint").bitwiseXOR(F.lit(1 << bit if bit < BITS - 1 else -(1 << bit)))
-                      for bit in range(s * width, (s + 1) * width))) for s in range(SEGMENTS)]
+    near = [F.col("fingerprint").bitwiseXOR(F.lit(1 << bit if bit < BITS - 1 else -(1 << bit))) for bit in range(BITS)]
     # Each row becomes 65, so that the few bytes of the fingerprints would fill too few tasks.
     spread = distinct.select("fingerprint").repartition(int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    table = spread.select("fingerprint", F.explode(
-        F.concat(F.array("fingerprint"), *near)).alias("value"))
+    table = spread.select("fingerprint", F.explode(F.array("fingerprint", *near)).alias("value"))
     met = table.groupBy("value").agg(F.collect_list("fingerprint").alias("all")).where(F.size("all") > 1)
     links = met.select(F.array_min("all").alias("a"), F.explode("all").alias("b"))
     return links.where((F.col("a") != F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= 2)).distinct()
