@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,21 +19,19 @@ from pyspark.sql import types as T
 from shopsight.llm import vocabulary
 from shopsight.llm.texts import filled
 
-#: Characters that are encoded together; more hold more memory, fewer share less work.
+#: Bytes that are encoded together; more hold more memory, fewer share less work.
 TOGETHER = 3_000_000
 
 
-def in_slices(texts: list[str]) -> Iterator[list[str]]:
-    """The texts in runs of about TOGETHER characters; a longer text makes a run of its own."""
-    run, size = [], 0
-    for t in texts:
-        if run and size + len(t) > TOGETHER:
-            yield run
-            run, size = [], 0
-        run.append(t)
-        size += len(t)
-    if run:
-        yield run
+def in_slices(texts: pa.Array) -> Iterator[list[str]]:
+    """The texts in runs of about TOGETHER bytes; a longer text makes a run of its own."""
+    ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
+    start = 0
+    while start < len(texts):
+        before = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, before + TOGETHER, "right")))
+        yield texts.slice(start, stop - start).to_pylist()
+        start = stop
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> bytes:
@@ -53,7 +52,7 @@ def encode(df: DataFrame, tokenizer: bytes, key: str = "doc_id", text: str = "te
         words = vocabulary.load(shared.value)
         for batch in batches:
             at = 0
-            for texts in in_slices(filled(batch.column(1)).to_pylist()):
+            for texts in in_slices(filled(batch.column(1))):
                 ids = pa.array(words.encode(texts), pa.binary())
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(texts)), ids], names)
                 at += len(texts)
@@ -85,10 +84,23 @@ def decode(df: DataFrame, tokenizer: bytes, key: str = "doc_id", ids: str = "tok
 
 
 def round_trip(df: DataFrame, tokenizer: bytes, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Encode every text and decode its ids again in one pass: ``key``, ``token_ids``, ``decoded``."""
-    encoded = encode(df, tokenizer, key, text)
-    together = encoded.select(F.struct(key, "token_ids").alias("row"), "token_ids")
-    return decode(together, tokenizer, "row").select(f"row.{key}", "row.token_ids", "decoded")
+    """Encode every text and decode its ids again in one worker: ``key``, ``token_ids``, ``decoded``."""
+    shared = df.sparkSession.sparkContext.broadcast(tokenizer)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = vocabulary.load(shared.value)
+        for batch in batches:
+            at = 0
+            for texts in in_slices(filled(batch.column(1))):
+                ids = words.encode(texts)
+                decoded = [words.decode(np.frombuffer(b, "<u4")).decode("utf-8", "replace") for b in ids]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(at, len(texts)), pa.array(ids, pa.binary()), pa.array(decoded, pa.string())], names)
+                at += len(texts)
+
+    names = [key, "token_ids", "decoded"]
+    schema = T.StructType([df.schema[key], T.StructField("token_ids", T.BinaryType()), T.StructField("decoded", T.StringType())])
+    return df.select(key, text).mapInArrow(run, schema)
 
 
 def encoded_documents(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:

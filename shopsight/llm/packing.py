@@ -37,7 +37,7 @@ def token_runs(df: DataFrame, tokenizer: bytes, end_id: int, length: int, key: s
         words, task, place = vocabulary.load(shared.value), TaskContext.get().partitionId(), 0
         for batch in batches:
             at = 0
-            for texts in in_slices(filled(batch.column(1)).to_pylist()):
+            for texts in in_slices(filled(batch.column(1))):
                 owner, starts, runs, totals, places = [], [], [], [], []
                 for row, ids in enumerate(words.encode(texts), at):
                     ids += end

@@ -10,13 +10,16 @@ exactly, rule by rule.
 from __future__ import annotations
 
 import hashlib
+import heapq
 import json
 import re
 import unicodedata
+from itertools import chain
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
 #: Stand-ins for the end-of-word mark, for the gap between words and for "no space before this piece".
@@ -48,8 +51,10 @@ class Vocabulary:
     lower-cased words with an end-of-word suffix and white space dropped.
     """
 
-    #: Encoded pieces of text that a worker keeps; beyond that it starts afresh.
-    REMEMBERED = 700_000
+    #: Encoded pieces of text that a worker keeps twice: the latest, and those from before.
+    REMEMBERED = 250_000
+    #: Words with more symbols are merged one by one, in time that grows little faster than their length.
+    LONG = 200
 
     def __init__(self, file: bytes):
         spec = json.loads(file)
@@ -90,6 +95,8 @@ class Vocabulary:
             self.matcher.add_word(spelled[i], i)
         self.matcher.make_automaton()
         self.known: dict[str, bytes] = {}
+        self.known_before: dict[str, bytes] = {}
+        self.rules: dict[int, tuple[int, int]] = {}
 
     def ranks_of(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """The rank of the merge of each pair, or NEVER."""
@@ -123,6 +130,28 @@ class Vocabulary:
             x, y = np.where(back_y, x, self.right[x]), np.where(back_y, self.left[y], y)
         return ok
 
+    def merge_long(self, symbols: np.ndarray) -> list[int]:
+        """Apply the merges to one long word, taking the next pair from a heap."""
+        if not self.rules:
+            self.rules = dict(zip(self.pairs.tolist(), zip(self.pair_ranks.tolist(), self.made[self.pair_ranks].tolist())))
+        token, rules = symbols.tolist(), self.rules
+        after, before = list(range(1, len(token) + 1)), list(range(-1, len(token) - 1))
+        after[-1] = -1
+        waiting = [(rules[p][0], i, p) for i, p in enumerate((symbols[:-1] << 32 | symbols[1:]).tolist()) if p in rules]
+        heapq.heapify(waiting)
+        while waiting:
+            _, i, pair = heapq.heappop(waiting)
+            j = after[i]
+            if token[i] < 0 or j < 0 or token[i] << 32 | token[j] != pair:
+                continue  # one of the two has been merged meanwhile
+            token[i], token[j], after[i] = rules[pair][1], -1, after[j]
+            if after[i] >= 0:
+                before[after[i]] = i
+            for a, b in ((before[i], i), (i, after[i])):
+                if a >= 0 and b >= 0 and (pair := token[a] << 32 | token[b]) in rules:
+                    heapq.heappush(waiting, (rules[pair][0], a, pair))
+        return [t for t in token if t >= 0]
+
     def merge_exactly(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Apply the merges in order: the tokens of all words, and each token's word.
 
@@ -140,8 +169,14 @@ class Vocabulary:
             after = np.minimum(at + 1, len(token) - 1)
             return np.where((after > at) & (word[after] == word[at]), self.ranks_of(token[at], token[after]), NEVER)
 
-        rank = rank_after(np.arange(len(token)))
         done = []
+        sizes = np.bincount(word)
+        for w in np.flatnonzero(sizes > self.LONG).tolist():
+            merged = np.array(self.merge_long(token[word == w]))
+            done.append((merged, np.full(len(merged), w)))
+        short = sizes[word] <= self.LONG
+        token, word = token[short], word[short]
+        rank = rank_after(np.arange(len(token)))
         while len(token):
             starts = np.flatnonzero(np.diff(word, prepend=-1))
             best = np.minimum.reduceat(rank << 36 | np.arange(len(token)) - np.repeat(
@@ -164,8 +199,9 @@ class Vocabulary:
 
     def speculate(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Guess all words by longest match: token ids, each token's word, and which words are right."""
-        ends = np.cumsum([len(w) + 1 for w in words]) - 1
-        found = np.array(list(self.matcher.iter_long(GAP.join(words))), np.int64).reshape(-1, 2)
+        ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1) - 1
+        matches = self.matcher.iter_long(GAP.join(words))
+        found = np.fromiter(chain.from_iterable(matches), np.int64).reshape(-1, 2)
         ids, word = found[:, 1], np.searchsorted(ends, found[:, 0])
         covered = np.bincount(word, weights=self.lengths[ids], minlength=len(words))
         right = covered == np.diff(ends, prepend=-1) - 1
@@ -177,7 +213,8 @@ class Vocabulary:
 
     def encode_words(self, words: list[str]) -> list[bytes]:
         """The ids of each word as little-endian unsigned 32-bit integers."""
-        spelled = [w.encode().decode("latin-1") + END * bool(self.suffix) for w in words]
+        end = END * bool(self.suffix)
+        spelled = [(w if w.isascii() else w.encode().decode("latin-1")) + end for w in words]
         ids, word, right = self.speculate(spelled)
         wrong = np.flatnonzero(~right)
         if len(wrong):
@@ -204,41 +241,80 @@ class Vocabulary:
         cut[0] = BARE + cut[0]
         return cut
 
-    def learn(self, pieces: list[str]) -> None:
-        """Encode pieces and remember them."""
+    def learn(self, pieces: list[str]) -> list[bytes]:
+        """Encode distinct pieces of text."""
         words: dict[str, int] = {}
-        cut = []
+        cut: list[int | list[int]] = []
         for p in pieces:
+            if p.isascii() and p.isalpha():  # most pieces; they are one word
+                cut.append(words.setdefault(" " + p if self.keeps_spaces else p.lower(), len(words)))
+                continue
             if self.keeps_spaces:
                 text = p[1:] if p[:1] == BARE else " " + p
             else:
                 text = unicodedata.normalize("NFC", p).replace("Σ", "σ").lower()
             cut.append([words.setdefault(w, len(words)) for w in self.word_pattern.findall(text)])
         encoded = self.encode_words(list(words)) if words else []
-        self.known.update((p, encoded[c[0]] if len(c) == 1 else b"".join([encoded[i] for i in c]))
-                          for p, c in zip(pieces, cut))
+        return [encoded[c] if isinstance(c, int) else b"".join([encoded[i] for i in c]) for c in cut]
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers, special tokens recognised."""
+    def look_up(self, pieces: list[str]) -> list[bytes]:
+        """The ids of each of these distinct pieces; new ones are learned and remembered for a while."""
         if len(self.known) > self.REMEMBERED:
-            self.known.clear()
-        cut: list[list[str]] = []
-        owner: list[tuple[int, int | None]] = []
-        for t in texts:
-            for k, segment in enumerate(self.special_pattern.split(t) if "<|" in t else [t]):
-                owner.append((k, self.special[segment] if k % 2 else None))
-                cut.append([] if k % 2 or (k and not segment) else self.pieces(segment))
-        new = set().union(*cut) - self.known.keys()
-        if new:
-            self.learn(list(new))
-        find = self.known.__getitem__
-        out: list[bytes] = []
-        for (k, special), pieces in zip(owner, cut):
-            ids = b"".join(map(find, pieces)) if special is None else special.to_bytes(4, "little")
-            if k:
-                out[-1] += ids
-            else:
-                out.append(ids)
+            self.known, self.known_before = {}, self.known
+        found = list(map(self.known.get, pieces))
+        missing = [i for i, ids in enumerate(found) if ids is None]
+        new = []
+        for i in missing:
+            found[i] = ids = self.known_before.get(pieces[i])
+            if ids is None:
+                new.append(i)
+        for i, ids in zip(new, self.learn([pieces[i] for i in new])):
+            found[i] = ids
+        self.known.update((pieces[i], found[i]) for i in missing)
+        return found
+
+    def encode_piecewise(self, text: str) -> bytes:
+        """The ids of one text, special tokens recognised."""
+        ids = b""
+        for k, segment in enumerate(self.special_pattern.split(text)):
+            if k % 2:
+                ids += self.special[segment].to_bytes(4, "little")
+            elif segment or not k:
+                pieces = self.pieces(segment)
+                found = dict(zip(distinct := list(set(pieces)), self.look_up(distinct)))
+                ids += b"".join(map(found.__getitem__, pieces))
+        return ids
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers, special tokens recognised.
+
+        Most texts are cut at their spaces all together, and each distinct piece is looked up once.
+        """
+        odd = [i for i, t in enumerate(texts) if "<|" in t or (self.keeps_spaces and SPACE_BEFORE_SPACE.search(t))]
+        plain = texts
+        if odd:
+            plain = texts.copy()
+            for i in odd:
+                plain[i] = ""
+        together = pa.array(plain, pa.large_string())
+        if not self.keeps_spaces:  # more cuts that no word reaches across, so that more pieces recur
+            together = pc.replace_substring(together, "\n", " ")
+            together = pc.replace_substring_regex(together, "([A-Za-z])([.,]) ", r"\1 \2 ")
+        cut = pc.split_pattern(together, " ")
+        pieces = cut.flatten().dictionary_encode()
+        codes, distinct = pieces.indices.to_numpy(), pieces.dictionary.to_pylist()
+        ends = cut.offsets.to_numpy()
+        if self.keeps_spaces and texts:  # the first piece of a text has no space before it
+            first = pieces.take(pa.array(ends[:-1])).dictionary_decode().dictionary_encode()
+            codes = codes.copy()
+            codes[ends[:-1]] = first.indices.to_numpy() + len(distinct)
+            distinct += [BARE + p for p in first.dictionary.to_pylist()]
+        ids = pa.array(self.look_up(distinct), pa.large_binary()).take(pa.array(codes))
+        data, places = ids.buffers()[2], np.frombuffer(ids.buffers()[1], np.int64)[ends].tolist()
+        data = memoryview(data or b"")
+        out = [bytes(data[i:j]) for i, j in zip(places, places[1:])]
+        for i in odd:
+            out[i] = self.encode_piecewise(texts[i])
         return out
 
     def decode(self, ids: np.ndarray) -> bytes:

@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -42,6 +43,20 @@ def test_guessing_and_merging_agree(name):
         assert guessed[word == i].tolist() == merged[merged_word == i].tolist()
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_long_words(name):
+    """Long words get the library's ids; a million letters take seconds, not hours."""
+    rng = random.Random(7)
+    words = ["".join(rng.choice(letters) for _ in range(n)) for letters in ("acgt", "a", "thenraioust", "é1a.") for n in (199, 201, 5000)]
+    own = vocabulary.load(bpe.read_tokenizer(name))
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
+    for word, encoded in zip(words, own.encode(words)):
+        assert ids(encoded) == library.encode(word, add_special_tokens=False).ids
+    start = time.monotonic()
+    own.encode(["".join(rng.choice("acgt") for _ in range(1_000_000))])
+    assert time.monotonic() - start < 60
+
+
 def test_round_trip(spark):
     df = spark.createDataFrame([(i, t, "x") for i, t in enumerate([*ODD, None])], "doc_id long, text string, token_ids string")
     rows = {r.doc_id: r for r in bpe.round_trip(df, bpe.read_tokenizer("byte_bpe_50k.json")).collect()}
