@@ -17,9 +17,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shopsight.sources.snapshots import snapshot_path, write_snapshot
+
 
 @dataclass(frozen=True)
 class ExtractSpec:
@@ -66,19 +68,33 @@ TEXT_PATTERN = r'^"(?:[^"]++|"")*+"\z'
 FIELD_PATTERN = r'(?:^|;)("(?:[^"]++|"")*+"|[^;"]*+)'
 
 
-def read_extract_files(spark, paths) -> DataFrame:
+def read_extract_files(spark: SparkSession, paths: str | list[str], out_root: str | None = None) -> DataFrame:
     """Raw extract files as (source_file, line_number, line) rows, line numbers from 1.
 
-    Each file is read as its exact bytes (UTF-8) and split on line feeds, so every
-    line keeps its number and its trailing carriage return, and the empty last
-    line stays; one task reads one file, which suits monthly extract files.
+    Lines end at line feeds only, so each keeps its carriage return, and a file that
+    ends with a line feed has an empty last line. Large files are read by many tasks, a
+    range of bytes each. The lines are written once with their place in the range, and
+    the ranges before it say how many lines a file has up to there. An empty file has no lines.
     """
-    files = spark.read.format("binaryFile").load(paths).select(
-        F.regexp_extract("path", r"([^/]+)$", 1).alias("source_file"),
-        F.decode("content", "UTF-8").alias("_text"))
-    return files.select(
-        "source_file", F.posexplode(F.split("_text", "\\n", -1)).alias("_i", "line"),
-    ).select("source_file", (F.col("_i") + 1).cast("bigint").alias("line_number"), "line")
+    # Spark gives names as in an address, where a plus sign stands for itself.
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    read = spark.read.option("lineSep", "\n").text(paths).select(
+        name.alias("source_file"), F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("start"), F.col("_metadata.file_size").alias("size"),
+        F.monotonically_increasing_id().alias("at"), F.col("value").alias("line"))
+    read = write_snapshot(read, snapshot_path(spark, "extract_file_lines", out_root))
+    earlier = Window.partitionBy("path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = read.groupBy("source_file", "path", "start").agg(
+        F.min("at").alias("first"), F.count(F.lit(1)).alias("lines"),
+        F.sum(F.octet_length("line") + F.lit(1).cast("long")).alias("bytes"), F.first("size").alias("size"))
+    before = ranges.select("path", "start", "first", F.coalesce(F.sum("lines").over(earlier), F.lit(0)).alias("before"))
+    numbered = read.join(before, ["path", "start"]).select(
+        "source_file", (F.col("at") - F.col("first") + F.col("before") + 1).alias("line_number"), "line")
+    # Without a line feed at its end, a file is one byte shorter than its lines with theirs.
+    last = ranges.groupBy("source_file", "path").agg(
+        F.sum("lines").alias("lines"), F.sum("bytes").alias("bytes"), F.first("size").alias("size"))
+    last = last.where("bytes <= size").select("source_file", (F.col("lines") + 1).alias("line_number"), F.lit("").alias("line"))
+    return numbered.unionByName(last)
 
 
 class ParsedExtract(NamedTuple):
@@ -135,8 +151,8 @@ def data_lines(lines: DataFrame, prefix: str) -> DataFrame:
             .where((F.col("line_number") != 1) & (F.col("text") != "")))
 
 
-def parse_extract(lines: DataFrame, spec: ExtractSpec) -> ParsedExtract:
-    """Typed rows (one per id) and quarantined lines of one extract kind."""
+def check_lines(lines: DataFrame, spec: ExtractSpec) -> DataFrame:
+    """The data lines of one extract kind with their typed fields (``_t_`` and the name) and the ``reason`` if one is invalid."""
     d = data_lines(lines, spec.prefix)
     parts = _fields(F.col("text"), spec)
     n = len(spec.fields)
@@ -147,8 +163,19 @@ def parse_extract(lines: DataFrame, spec: ExtractSpec) -> ParsedExtract:
         if kind == "text or null":
             missing &= F.get(parts, i) != "NULL"
         reason = reason.when(missing, F.lit(f"invalid {name}"))
-    checked = (d.withColumns({f"_t_{name}": col for name, col in typed.items()})
-               .withColumn("reason", reason))
+    return (d.withColumns({f"_t_{name}": col for name, col in typed.items()})
+            .withColumn("reason", reason).drop("text"))
+
+
+def parse_extract(lines: DataFrame, spec: ExtractSpec, write_to: str | None = None) -> ParsedExtract:
+    """Typed rows (one per id) and quarantined lines of one extract kind.
+
+    With ``write_to``, a new folder, the checked lines are written there, so that using
+    both results parses each line once.
+    """
+    checked = check_lines(lines, spec)
+    if write_to:
+        checked = write_snapshot(checked, write_to)
     names = [name for name, _ in spec.fields]
 
     valid = checked.where(F.col("reason").isNull()).select(

@@ -9,6 +9,7 @@ history, so adaptive execution broadcasts it when its measured size allows.
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,8 @@ from pyspark.sql import functions as F
 
 from shopsight.plans.common import tables_of
 from shopsight.sources.extracts import (
-    ORDER_ITEMS_EXTRACT, PAGEVIEWS_EXTRACT, REFUNDS_EXTRACT, SESSIONS_EXTRACT, ParsedExtract, parse_extract,
+    ORDER_ITEMS_EXTRACT, PAGEVIEWS_EXTRACT, REFUNDS_EXTRACT, SESSIONS_EXTRACT, ExtractSpec, ParsedExtract, parse_extract,
+    read_extract_files,
 )
 from shopsight.sources.schemas import ORDER_ITEM_REFUNDS, ORDER_ITEMS, SHOP_ORDERS, WEBSITE_SESSIONS
 from shopsight.sources.snapshots import snapshot_path, write_snapshot
@@ -27,33 +29,51 @@ REFUND_COLS = ORDER_ITEM_REFUNDS.fieldNames()
 ORDER_COLS = SHOP_ORDERS.fieldNames()
 
 
-def _quarantined(spark: SparkSession, parsed: ParsedExtract, name: str, out_root: str | None) -> DataFrame:
-    write_snapshot(parsed.quarantine, snapshot_path(spark, f"{name}_quarantine", out_root))
+def _parse_once(lines: DataFrame, spec: ExtractSpec, name: str, out_root: str | None) -> ParsedExtract:
+    return parse_extract(lines, spec, snapshot_path(lines.sparkSession, f"{name}_lines", out_root))
+
+
+def _imported(lines: DataFrame, spec: ExtractSpec, name: str, out_root: str | None) -> DataFrame:
+    parsed = _parse_once(lines, spec, name, out_root)
+    write_snapshot(parsed.quarantine, snapshot_path(lines.sparkSession, f"{name}_quarantine", out_root))
     return parsed.rows
 
 
 def import_order_item_extracts(spark: SparkSession, source, out_root: str | None = None) -> DataFrame:
     """Typed order-item rows from the extract files; malformed lines are quarantined."""
-    parsed = parse_extract(tables_of(spark, source).extract_lines, ORDER_ITEMS_EXTRACT)
-    return _quarantined(spark, parsed, "order_items_extract", out_root)
+    return _imported(tables_of(spark, source).extract_lines, ORDER_ITEMS_EXTRACT, "order_items_extract", out_root)
 
 
 def import_refund_extracts(spark: SparkSession, source, out_root: str | None = None) -> DataFrame:
     """Typed refund rows from the extract files; malformed lines are quarantined."""
-    parsed = parse_extract(tables_of(spark, source).extract_lines, REFUNDS_EXTRACT)
-    return _quarantined(spark, parsed, "refunds_extract", out_root)
+    return _imported(tables_of(spark, source).extract_lines, REFUNDS_EXTRACT, "refunds_extract", out_root)
 
 
 def import_session_extracts(spark: SparkSession, source, out_root: str | None = None) -> DataFrame:
     """Typed visits from the traffic extract files; malformed lines are quarantined."""
-    parsed = parse_extract(tables_of(spark, source).traffic_extract_lines, SESSIONS_EXTRACT)
-    return _quarantined(spark, parsed, "sessions_extract", out_root)
+    return _imported(tables_of(spark, source).traffic_extract_lines, SESSIONS_EXTRACT, "sessions_extract", out_root)
 
 
 def import_pageview_extracts(spark: SparkSession, source, out_root: str | None = None) -> DataFrame:
     """Typed page hits from the traffic extract files; malformed lines are quarantined."""
-    parsed = parse_extract(tables_of(spark, source).traffic_extract_lines, PAGEVIEWS_EXTRACT)
-    return _quarantined(spark, parsed, "pageviews_extract", out_root)
+    return _imported(tables_of(spark, source).traffic_extract_lines, PAGEVIEWS_EXTRACT, "pageviews_extract", out_root)
+
+
+def import_extract_folder(spark: SparkSession, paths: str | list[str], out_root: str | None = None) -> DataFrame:
+    """Import real extract files of all kinds, told apart by their names, and return every rejected line.
+
+    Writes the valid rows of each kind as a typed table and the rejected lines as another:
+    ``source_file``, ``line_number``, ``line`` without its carriage return, ``reason``.
+    """
+    lines = read_extract_files(spark, paths, out_root)
+    rejected = []
+    for spec in (ORDER_ITEMS_EXTRACT, REFUNDS_EXTRACT, SESSIONS_EXTRACT, PAGEVIEWS_EXTRACT):
+        name = f"{spec.prefix}imported"
+        parsed = _parse_once(lines, spec, name, out_root)
+        write_snapshot(parsed.rows, snapshot_path(spark, name, out_root))
+        rejected.append(parsed.quarantine)
+    rejected = reduce(DataFrame.unionByName, rejected).withColumn("line", F.regexp_replace("line", r"\r\z", ""))
+    return write_snapshot(rejected, snapshot_path(spark, "rejected_lines", out_root))
 
 
 def append_rows(existing: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
@@ -226,7 +246,7 @@ def monthly_traffic_load(spark: SparkSession, source, out_root: str | None = Non
     """Append the visits and page hits of the traffic extract files to their tables; returns
     for both what was appended, known, clashing or malformed, and the new totals."""
     t = tables_of(spark, source)
-    loads = [append_traffic(t.table(name), parse_extract(t.traffic_extract_lines, spec), name, out_root)
+    loads = [append_traffic(t.table(name), _parse_once(t.traffic_extract_lines, spec, name, out_root), name, out_root)
              for name, spec in (("website_sessions", SESSIONS_EXTRACT), ("website_pageviews", PAGEVIEWS_EXTRACT))]
     return loads[0].report.unionByName(loads[1].report)
 

@@ -92,6 +92,26 @@ def test_extract_files_read_as_numbered_lines(spark, tmp_path):
     assert [(r.order_item_id, r.source_file, r.line_number) for r in rows] == [(950, "order_items_2015_04_x.csv", 2)]
 
 
+def test_large_files_are_cut_anywhere(spark, tmp_path):
+    # Invented lines of all lengths; some are empty, one is longer than several ranges.
+    rng = random.Random(8)
+    files = {f"order items {k}%20.csv": ["é" * rng.choice([0, 1, 7, 40]) + str(i) * (i % 3) + "\r" * (i % 2) for i in range(300)]
+             for k in range(3)}
+    files["order items 1%20.csv"][100] = "x" * 5000
+    for name, lines in files.items():
+        (tmp_path / name).write_bytes("\n".join(lines).encode())
+    (tmp_path / "empty+last é.csv").write_bytes(b"a\n\n")
+    files["empty+last é.csv"] = ["a", "", ""]
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    for size in ("701", "64m"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        try:
+            found = read_extract_files(spark, str(tmp_path), f"{tmp_path}-out").collect()
+        finally:
+            spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+        assert sorted(map(tuple, found)) == sorted((name, i, line) for name, lines in files.items() for i, line in enumerate(lines, 1))
+
+
 def test_next_event(spark):
     ev = spark.createDataFrame([(1, 10, "a"), (1, 12, "b"), (1, 30, "c"), (2, 5, "z")], "k long, pos long, url string")
     an = spark.createDataFrame([(1, 11), (1, 30), (2, 1)], "k long, pos long")
