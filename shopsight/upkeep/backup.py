@@ -3,9 +3,8 @@
 A backup folder holds the rows (``rows/``, Parquet or the shop's semicolon CSV
 layout) and the table schema as JSON (``schema/``). Restore needs nothing but
 that folder: the stored schema says how to type every column. The check compares
-source and restored rows as multisets in one grouped aggregation over all
-columns, so repeated rows count, NULL equals NULL and strings compare byte
-for byte.
+source and restored rows as multisets, so repeated rows count, NULL equals NULL
+and strings compare byte for byte.
 """
 
 from __future__ import annotations
@@ -20,7 +19,11 @@ from pyspark.sql import types as T
 from shopsight.plans.common import tables_of
 from shopsight.sources.schemas import ALL_TABLES
 from shopsight.sources.snapshots import snapshot_path, work_dir
+from shopsight.upkeep.changes import compared, row_hash
 
+#: Parts of a table that are compared by their sums first.
+BUCKETS = 4096
+DIFF = "table_name string, source_rows bigint, restored_rows bigint, missing_rows bigint, extra_rows bigint"
 
 # CSV layout of the shop's backup files: ';' between fields, a header, quotes where
 # needed, whole-second times. NULL is written as the dump marker \N and an empty
@@ -71,28 +74,28 @@ def restore_table(spark: SparkSession, path: str) -> DataFrame:
 def diff_tables(source: DataFrame, restored: DataFrame, name: str) -> DataFrame:
     """One row: source_rows, restored_rows, missing_rows and extra_rows (by multiplicity).
 
-    Both sides are tagged and grouped by every column in one aggregation (NULLs
-    group together, values compare exactly), so each distinct row's two counts
-    meet in a single shuffle; tables with different schemas share no rows.
+    Sums of row hashes tell which of ``BUCKETS`` parts of the tables differ; only the rows
+    of those are grouped by every column (NULLs group together, values compare exactly).
+    Tables with different schemas share no rows.
     """
-    spark = source.sparkSession
+    spark, cols = source.sparkSession, source.columns
     if source.schema != restored.schema:
-        counts = [source.agg(F.count(F.lit(1))).scalar(), restored.agg(F.count(F.lit(1))).scalar()]
-        return spark.range(1).select(
-            F.lit(name).alias("table_name"), counts[0].cast("bigint").alias("source_rows"),
-            counts[1].cast("bigint").alias("restored_rows"), counts[0].cast("bigint").alias("missing_rows"),
-            counts[1].cast("bigint").alias("extra_rows"))
-    cols = source.columns
-    tagged = (source.select(*cols, F.lit(1).alias("_in_source"), F.lit(0).alias("_in_restored"))
-              .unionByName(restored.select(*cols, F.lit(0).alias("_in_source"), F.lit(1).alias("_in_restored"))))
-    per_row = tagged.groupBy(*cols).agg(F.sum("_in_source").alias("_s"), F.sum("_in_restored").alias("_r"))
-    return per_row.agg(
-        F.lit(name).alias("table_name"),
-        F.coalesce(F.sum("_s"), F.lit(0)).cast("bigint").alias("source_rows"),
-        F.coalesce(F.sum("_r"), F.lit(0)).cast("bigint").alias("restored_rows"),
-        F.coalesce(F.sum(F.greatest(F.col("_s") - F.col("_r"), F.lit(0))), F.lit(0)).cast("bigint").alias("missing_rows"),
-        F.coalesce(F.sum(F.greatest(F.col("_r") - F.col("_s"), F.lit(0))), F.lit(0)).cast("bigint").alias("extra_rows"),
-    )
+        n = [source.count(), restored.count()]
+        return spark.createDataFrame([(name, *n, *n)], DIFF)
+    bucket = F.pmod(row_hash(cols), F.lit(BUCKETS))
+    sums = compared(source, restored, bucket).agg(
+        F.coalesce(F.sum("old_rows"), F.lit(0)), F.coalesce(F.sum("new_rows"), F.lit(0)),
+        F.collect_list(F.when(F.col("differs"), F.col("bucket"))))
+    source_rows, restored_rows, differing = sums.first()
+    if not differing:
+        return spark.createDataFrame([(name, source_rows, restored_rows, 0, 0)], DIFF)
+    tagged = source.withColumn("_more", F.lit(1)).unionByName(restored.withColumn("_more", F.lit(-1)))
+    more = tagged.where(bucket.isin(differing)).groupBy(*cols).agg(F.sum("_more").alias("_more"))
+    return more.agg(
+        F.lit(name).alias("table_name"), F.lit(source_rows).cast("bigint").alias("source_rows"),
+        F.lit(restored_rows).cast("bigint").alias("restored_rows"),
+        F.coalesce(F.sum(F.greatest("_more", F.lit(0))), F.lit(0)).cast("bigint").alias("missing_rows"),
+        F.coalesce(F.sum(F.greatest(-F.col("_more"), F.lit(0))), F.lit(0)).cast("bigint").alias("extra_rows"))
 
 
 def backup_restore_check(spark: SparkSession, source, out_root: str | None = None, tables=ALL_TABLES,
