@@ -15,7 +15,7 @@ from shopsight import config as c
 from shopsight.functions.channels import is_gsearch_nonbrand
 from shopsight.functions.metrics import money_ratio, ratio
 from shopsight.functions.time import before, in_window
-from shopsight.operators.experiments import conversion_gain, lift, variant_metrics
+from shopsight.operators.experiments import conversion_gain, lift, revenue_gain, variant_metrics
 from shopsight.operators.paths import distinct_pageviews, funnel_flags, funnel_rates, funnel_summary, page_flags
 from shopsight.operators.sessions import order_facts
 from shopsight.plans import sqltext as q
@@ -179,19 +179,27 @@ def billing_test_lift(spark: SparkSession, source) -> DataFrame:
                 ("control_revenue", "treatment_revenue", "lift", "billing_sessions", "incremental_revenue"))
 
 
-def experiment_confidence(spark: SparkSession, source) -> DataFrame:
-    """Conversion of both sides of the landing-page and billing-page tests, and the gain
-    with its 95% confidence interval."""
+def _both_tests(spark: SparkSession, source, gain) -> DataFrame:
+    """``gain`` of the landing-page and of the billing-page test, one row each."""
     t = tables_of(spark, source)
     landings = lander_test_landings(spark, source, TEST_END, strict=False)
     billings = billing_version_views(spark, source, "2012-11-10")
-    gains = [conversion_gain(landings, t.shop_orders, "landing_page", c.HOME, c.LANDER_1).withColumn(
-                 "test", F.lit("landing_page")),
-             conversion_gain(billings, t.shop_orders, "pageview_url", c.BILLING, c.BILLING_2).withColumn(
-                 "test", F.lit("billing_page"))]
+    gains = [gain(landings, t.shop_orders, "landing_page", c.HOME, c.LANDER_1).withColumn("test", F.lit("landing_page")),
+             gain(billings, t.shop_orders, "pageview_url", c.BILLING, c.BILLING_2).withColumn("test", F.lit("billing_page"))]
     return gains[0].unionByName(gains[1]).select("test", *gains[0].columns[:-1])
 
 
+def experiment_confidence(spark: SparkSession, source) -> DataFrame:
+    """Conversion of both sides of the landing-page and billing-page tests, and the gain
+    with its 95% confidence interval."""
+    return _both_tests(spark, source, conversion_gain)
+
+
+def experiment_revenue_confidence(spark: SparkSession, source) -> DataFrame:
+    """Revenue per session of both sides of the same tests, and the gain with its 95% interval."""
+    return _both_tests(spark, source, revenue_gain)
+
+
 # --- DuckDB statements of the expected results -------------------------------------------
 
 _LANDER_LANDED = f"""

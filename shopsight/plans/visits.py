@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from shopsight import config as c
 from shopsight.functions.channels import REPEAT_CHANNEL_RULES, classify_channel
 from shopsight.functions.metrics import money, ratio
+from shopsight.functions.time import month_start
 from shopsight.operators.paths import distinct_pageviews
-from shopsight.operators.sequence import DEFAULT_BLOCK, later_aggregate, successions
+from shopsight.operators.sequence import DEFAULT_BLOCK, later_aggregate, ordered_steps, successions
 from shopsight.operators.sessions import order_facts
 from shopsight.plans import sqltext as q
 from shopsight.plans.common import tables_of
@@ -71,6 +72,24 @@ def site_page_flow(spark: SparkSession, source, block_size: int | None = DEFAULT
     return flow.select("from_url", "to_url", "views", ratio("views", total).alias("share"))
 
 
+def ordered_purchase_funnel(spark: SparkSession, source, block_size: int | None = DEFAULT_BLOCK) -> DataFrame:
+    """By month, how many visits took each purchase step after the one before it, and the median seconds in between.
+
+    A visit belongs to the month in which it reached the first step.
+    """
+    steps = list(VISIT_STEPS.values())
+    number = F.coalesce(*(F.when(F.col("pageview_url").isin(*urls), F.lit(k)) for k, urls in enumerate(steps, 1)))
+    views = tables_of(spark, source).website_pageviews.where(F.col("pageview_url").isin(*sum(steps, [])))
+    visits = ordered_steps(views.withColumn("step", number), [SESSION], PV, "created_at", "step", len(steps), block_size)
+    months = visits.select(month_start(F.col("times")[0]).alias("month"), "times", F.explode(
+        F.sequence(F.lit(1), F.lit(len(steps)))).alias("step"))
+    seconds = F.timestamp_diff("SECOND", F.get("times", F.col("step") - 2), F.get("times", F.col("step") - 1))
+    counted = months.groupBy("month", F.col("step").cast("bigint").alias("step")).agg(
+        F.count_if(F.size("times") >= F.col("step")).alias("sessions"), F.median(seconds).alias("median_seconds"))
+    before = F.lag("sessions").over(Window.partitionBy("month").orderBy("step"))
+    return counted.select("month", "step", "sessions", ratio("sessions", before).alias("step_rt"), "median_seconds")
+
+
 def order_touches(sessions: DataFrame, orders: DataFrame, block_size: int | None = DEFAULT_BLOCK) -> DataFrame:
     """Sessions with orders: their channel, orders and revenue, the channel of the user's first
     session, and ``touches``, the number of the user's sessions up to and including this one."""
@@ -167,3 +186,26 @@ SELECT ch AS channel_group, COUNT(*) FILTER (WHERE is_first)::BIGINT AS first_to
        COALESCE(SUM(price) FILTER (WHERE is_last), 0) AS last_touch_revenue, SUM(price / n) AS shared_revenue
 FROM touch GROUP BY 1
 """
+
+
+def _ordered_funnel_sql() -> str:
+    steps = [", ".join(f"'{u}'" for u in urls) for urls in VISIT_STEPS.values()]
+    reached = ["s0 AS (SELECT DISTINCT website_session_id AS sid, -1 AS id FROM website_pageviews)"]
+    for k, urls in enumerate(steps, 1):
+        reached.append(f"s{k} AS (SELECT p.website_session_id AS sid, MIN(p.website_pageview_id) AS id FROM website_pageviews p "
+                       f"JOIN s{k - 1} ON sid = p.website_session_id AND p.website_pageview_id > id WHERE pageview_url IN ({urls}) GROUP BY 1)")
+    times = " UNION ALL ".join(f"SELECT sid, {k} AS step, created_at AS at FROM s{k} JOIN v USING (id)" for k in range(1, len(steps) + 1))
+    return f"""
+WITH v AS (SELECT DISTINCT website_pageview_id AS id, created_at FROM website_pageviews), {", ".join(reached)},
+t AS ({times}),
+g AS (SELECT CAST(date_trunc('month', f.at) AS DATE) AS month, t.step, date_diff('second', b.at, t.at) AS secs
+      FROM t JOIN t f ON f.sid = t.sid AND f.step = 1 LEFT JOIN t b ON b.sid = t.sid AND b.step = t.step - 1),
+n AS (SELECT month, step, COUNT(*) AS sessions, median(secs)::DOUBLE AS median_seconds FROM g GROUP BY 1, 2),
+m AS (SELECT month, step::BIGINT AS step, COALESCE(sessions, 0)::BIGINT AS sessions, median_seconds
+      FROM (SELECT DISTINCT month FROM n) CROSS JOIN (SELECT unnest(range(1, {len(steps) + 1})) AS step) LEFT JOIN n USING (month, step)),
+w AS (SELECT *, lag(sessions) OVER (PARTITION BY month ORDER BY step) AS b FROM m)
+SELECT month, step, sessions, {q.rate("sessions", "b")} AS step_rt, median_seconds FROM w
+"""
+
+
+ORDERED_PURCHASE_FUNNEL_SQL = _ordered_funnel_sql()

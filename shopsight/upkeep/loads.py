@@ -22,6 +22,7 @@ from shopsight.sources.extracts import (
 )
 from shopsight.sources.schemas import ORDER_ITEM_REFUNDS, ORDER_ITEMS, SHOP_ORDERS, WEBSITE_SESSIONS
 from shopsight.sources.snapshots import snapshot_path, write_snapshot
+from shopsight.sources.tables import ShopTables
 from shopsight.upkeep.checks import audit
 
 ITEM_COLS = ORDER_ITEMS.fieldNames()
@@ -242,11 +243,16 @@ def append_traffic(existing: DataFrame, parsed: ParsedExtract, name: str, out_ro
     return TrafficLoad(table, clashes, quarantine, report)
 
 
+def load_traffic(t: ShopTables, spec: ExtractSpec, name: str, out_root: str | None = None) -> TrafficLoad:
+    """``append_traffic`` of one table with the extract files of its kind."""
+    return append_traffic(t.table(name), _parse_once(t.traffic_extract_lines, spec, name, out_root), name, out_root)
+
+
 def monthly_traffic_load(spark: SparkSession, source, out_root: str | None = None) -> DataFrame:
     """Append the visits and page hits of the traffic extract files to their tables; returns
     for both what was appended, known, clashing or malformed, and the new totals."""
     t = tables_of(spark, source)
-    loads = [append_traffic(t.table(name), _parse_once(t.traffic_extract_lines, spec, name, out_root), name, out_root)
+    loads = [load_traffic(t, spec, name, out_root)
              for name, spec in (("website_sessions", SESSIONS_EXTRACT), ("website_pageviews", PAGEVIEWS_EXTRACT))]
     return loads[0].report.unionByName(loads[1].report)
 
