@@ -130,7 +130,7 @@ def identify(df: DataFrame, labelled: DataFrame, key: str = "doc_id", text: Colu
 
     names = F.array(*map(F.lit, langs))
     prior = F.array(*[F.lit(0.0)] * (len(langs) - 1), F.lit(-5.0))
-    said = F.lower(F.substring("declared", 1, 2))
+    said = F.lower(F.regexp_extract("declared", r"^\s*([A-Za-z]+)", 1))  # "fil" of "fil-PH", which isn't Finnish
     told = F.when(F.array_contains(F.array(*map(F.lit, langs[:-1])), said), F.transform(
         names, lambda n: F.when(n == said, np.log(RELIABLE)).otherwise(np.log((1 - RELIABLE) / len(langs)))))
     told = F.coalesce(told, F.transform(names, lambda n: F.lit(0.0)))

@@ -118,20 +118,22 @@ def mask_live_secrets(df: DataFrame, key: str = "doc_id", text: str = "text", ma
 
     Only texts that hold such values change. Columns and rows stay as they are.
     """
-    # Keys may be repeated with other texts, so rows are told apart by a number that is written with them.
-    rows = write_snapshot(df.withColumn("_row", F.monotonically_increasing_id()),
-                          snapshot_path(df.sparkSession, "numbered_texts", out_root))
-    spans = find_secrets(rows, "_row", text, out_root=out_root, **settings).where(F.size("live_spans") > 0).select("_row", "live_spans")
+    # Keys may be repeated with other texts. Rows that share key and text have the same values masked.
+    rows = df.select(F.struct("*").alias("_df"), F.struct(F.col(key).alias("id"), F.xxhash64(text).alias("hash")).alias("_key"))
+    spans = find_secrets(df.withColumn("_key", F.struct(F.col(key).alias("id"), F.xxhash64(text).alias("hash"))), "_key", text,
+                         out_root=out_root, **settings)
+    spans = spans.where(F.size("live_spans") > 0).select("_key", "live_spans").dropDuplicates(["_key"])
     # Later values first, so that earlier offsets stay right; values that overlap are masked as one.
     apart = F.expr("""aggregate(live_spans, cast(array() as array<struct<start:int,end:int,value_start:int>>),
         (kept, s) -> if(size(kept) = 0 or s.value_start >= kept[size(kept) - 1].end, array_append(kept, s),
             array_append(slice(kept, 1, size(kept) - 1), named_struct('start', kept[size(kept) - 1].start,
                 'end', greatest(kept[size(kept) - 1].end, s.end),
                 'value_start', least(kept[size(kept) - 1].value_start, s.value_start)))))""")
-    changed = rows.join(spans, "_row", "left").withColumn("live_spans", apart)
-    masked = F.expr(f"""if(live_spans is null, `{text}`, aggregate(reverse(live_spans), `{text}`, (t, s) ->
+    spans = spans.withColumn("live_spans", apart)
+    changed = rows.join(spans, "_key", "left").withColumn("_text", F.col("_df")[text])
+    masked = F.expr(f"""if(live_spans is null, _text, aggregate(reverse(live_spans), _text, (t, s) ->
         concat(substring(t, 1, s.value_start), '{mask}', substring(t, s.end + 1))))""")
-    return changed.withColumn(text, masked).select(*df.columns)
+    return changed.select(*(masked.alias(c) if c == text else F.col("_df")[c].alias(c) for c in df.columns))
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
