@@ -6,6 +6,7 @@ the same columns; the last returns the pieces of the packed sequences.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,25 +15,41 @@ from shopsight.llm.bpe import read_tokenizer
 from shopsight.sources.snapshots import snapshot_path, write_snapshot
 
 
-def with_result(docs: DataFrame, result: DataFrame) -> DataFrame:
-    """The documents that have a row in ``result``, with its other columns."""
-    result = result.withColumnRenamed("doc_id", "_doc_id")
-    return docs.join(result, F.col("doc_id").eqNullSafe(F.col("_doc_id")))
+def identified(docs: DataFrame) -> DataFrame:
+    """The documents as ``doc``, each with a ``key`` that only equal rows share; ids may be null or repeated."""
+    return docs.select(F.struct("*").alias("doc"), F.struct("doc_id", F.xxhash64(*docs.columns).alias("values")).alias("key"))
+
+
+def located(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents as ``doc``, each with the place of its row as ``row``, which no other has.
+
+    That is the place in its file. Documents that aren't read from files are written first.
+    """
+    place = F.struct("_metadata.file_path", "_metadata.row_index").alias("row")
+    try:
+        return docs.select(F.struct(*docs.columns).alias("doc"), place)
+    except AnalysisException:
+        docs = write_snapshot(docs, snapshot_path(spark, "corpus/documents"))
+        return docs.select(F.struct(*docs.columns).alias("doc"), place)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents that are drawn for their likeness to those labelled good."""
-    trusted = quality.trusted_documents(spark.read.parquet(f"{folder}/labels.parquet"))
-    drawn = quality.resample(docs, trusted).select("doc_id").distinct()
-    return with_result(docs, drawn).select(*docs.columns)
+    rows = identified(docs)
+    good = quality.trusted_documents(spark.read.parquet(f"{folder}/labels.parquet"))
+    trusted = rows.join(good, F.col("key.doc_id") == good.doc_id, "left_semi").select("key")
+    drawn = quality.resample(rows.select("key", "doc.text"), trusted, key="key").select("key").distinct()
+    return rows.join(drawn, "key", "left_semi").select("doc.*")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents in a language that is recognised with some certainty, and correct their ``lang``."""
-    found = language.identify(docs, docs.select("text", "lang"), declared="lang", host="source")
+    rows = identified(docs)
+    found = language.identify(rows, docs.select("text", "lang"), "key", F.col("doc.text"), declared=F.col("doc.lang"),
+                              host=F.col("doc.source"))
     sure = found.where((F.col("language") != language.UNKNOWN) & (F.col("probability") >= 0.5))
-    sure = sure.select("doc_id", "language").dropDuplicates(["doc_id"])
-    return with_result(docs, sure).withColumn("lang", F.col("language")).select(*docs.columns)
+    sure = sure.select("key", "language").dropDuplicates(["key"])
+    return rows.join(sure, "key").select(F.col("doc").withField("lang", F.col("language")).alias("doc")).select("doc.*")
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -40,12 +57,12 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
     Ids may be null or repeated: a document is only dropped for one with a similar text.
     """
-    rows = write_snapshot(docs.withColumn("_row", F.monotonically_increasing_id()), snapshot_path(spark, "corpus/numbered"))
+    rows = located(spark, docs)
     # Rows in the order of their ids, nulls last; no two have the same place.
-    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")
-    groups = near_duplicates.near_duplicates(rows.select(place.alias("place"), "text"), key="place")
-    first = groups.where(F.col("place._row") == F.col("component_id._row")).select("place._row")
-    return rows.join(first, "_row").select(*docs.columns)
+    place = F.struct(F.col("doc.doc_id").isNull().alias("no_id"), "doc.doc_id", "row")
+    groups = near_duplicates.near_duplicates(rows.select(place.alias("place"), "doc.text"), key="place")
+    first = groups.where(F.col("place.row") == F.col("component_id.row")).select("place.row")
+    return rows.join(first, "row", "left_semi").select("doc.*")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
