@@ -119,9 +119,9 @@ def mask_live_secrets(df: DataFrame, key: str = "doc_id", text: str = "text", ma
     Only texts that hold such values change. Columns and rows stay as they are.
     """
     # Keys may be repeated with other texts. Rows that share key and text have the same values masked.
-    rows = df.select(F.struct("*").alias("_df"), F.struct(F.col(key).alias("id"), F.xxhash64(text).alias("hash")).alias("_key"))
-    spans = find_secrets(df.withColumn("_key", F.struct(F.col(key).alias("id"), F.xxhash64(text).alias("hash"))), "_key", text,
-                         out_root=out_root, **settings)
+    same = F.struct(F.col(key).alias("id"), F.xxhash64(text).alias("hash"))
+    rows = df.select(F.struct("*").alias("_df"), same.alias("_key"))
+    spans = find_secrets(df.withColumn("_key", same), "_key", text, out_root=out_root, **settings)
     spans = spans.where(F.size("live_spans") > 0).select("_key", "live_spans").dropDuplicates(["_key"])
     # Later values first, so that earlier offsets stay right; values that overlap are masked as one.
     apart = F.expr("""aggregate(live_spans, cast(array() as array<struct<start:int,end:int,value_start:int>>),
