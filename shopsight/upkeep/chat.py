@@ -9,15 +9,14 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shopsight.plans.common import tables_of
-from shopsight.sources.schemas import CHAT_TABLES, FOREIGN_KEYS, LENGTH_LIMITS, REQUIRED, SCHEMAS, key_of
+from shopsight.sources.schemas import CHAT_TABLES, FOREIGN_KEYS, LENGTH_LIMITS, REQUIRED, SCHEMAS
 from shopsight.sources.snapshots import snapshot_path, work_dir, write_snapshot
-from shopsight.upkeep.checks import (
-    author_violations, key_violations, length_violations, not_null_violations, orphan_violations,
-)
+from shopsight.upkeep.checks import author_violations, length_violations, not_null_violations
+from shopsight.upkeep.keys import missing_parents, repeated_keys
 
 CHECKS = ("not_null", "primary_key", "foreign_key", "length", "author")
 
@@ -27,44 +26,42 @@ def typed(df: DataFrame, table: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SCHEMAS[table].fields])
 
 
-def _counted(df: DataFrame, table: str, check: str) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("violations")).select(
-        F.lit(table).alias("table_name"), F.lit(check).alias("check"), "violations")
-
-
 def load_chat_tables(spark: SparkSession, source, out_root: str | None = None) -> DataFrame:
-    """Write the four chat tables typed, and count violations per table and check."""
-    t = tables_of(spark, source)
+    """Write the four chat tables typed, and count violations per table and check.
+
+    Rows with missing values, long texts or wrong authors are noticed while a table is
+    written. A table is read again for such a check only if there are any, to count
+    repeated rows once.
+    """
+    loaded = tables_of(spark, source)
     root = out_root or work_dir(spark)
-    written = {name: write_snapshot(typed(t.table(name), name), snapshot_path(spark, name, root),
-                                    sort_by=["created_at"])
-               for name in CHAT_TABLES}
-    loaded = t
-    for name, df in written.items():
-        loaded = loaded.with_table(name, df)
-    parts = []
+    violations: dict[tuple[str, str], list[DataFrame]] = {(name, check): [] for name in CHAT_TABLES for check in CHECKS}
     for name in CHAT_TABLES:
-        df = loaded.table(name)
-        parts.append(_counted(not_null_violations(df, name, REQUIRED[name]), name, "not_null"))
-        parts.append(_counted(key_violations(df, name, key_of(name)), name, "primary_key"))
-        fks = [orphan_violations(df, name, cc, loaded.table(pt), pk)
-               for ct, cc, pt, pk in FOREIGN_KEYS if ct == name]
-        fk = reduce(lambda a, b: a.unionByName(b), fks) if fks else None
-        parts.append(_counted(fk, name, "foreign_key") if fk is not None else _zero(spark, name, "foreign_key"))
+        rules = {"not_null": reduce(Column.__or__, [F.col(c).isNull() for c in REQUIRED[name]])}
+        exact = {"not_null": lambda df, name=name: not_null_violations(df, name, REQUIRED[name]),
+                 "length": lambda df, name=name: length_violations(df, name, LENGTH_LIMITS[name]),
+                 "author": author_violations}
         if name in LENGTH_LIMITS:
-            parts.append(_counted(length_violations(df, name, LENGTH_LIMITS[name]), name, "length"))
-        else:
-            parts.append(_zero(spark, name, "length"))
+            rules["length"] = reduce(Column.__or__, [F.length(c) > n for c, n in LENGTH_LIMITS[name].items()])
         if name == "chat_messages":
-            parts.append(_counted(author_violations(df), name, "author"))
-        else:
-            parts.append(_zero(spark, name, "author"))
-    return reduce(lambda a, b: a.unionByName(b), parts)
-
-
-def _zero(spark: SparkSession, table: str, check: str) -> DataFrame:
-    return spark.range(1).select(F.lit(table).alias("table_name"), F.lit(check).alias("check"),
-                                 F.lit(0).cast("bigint").alias("violations"))
+            rules["author"] = F.col("user_id").isNull() == F.col("support_member_id").isNull()
+        noticed = Observation()
+        df = typed(loaded.table(name), name).observe(noticed, *(F.count_if(rule).alias(check) for check, rule in rules.items()))
+        written = write_snapshot(df, snapshot_path(spark, name, root), sort_by=["created_at"])
+        loaded = loaded.with_table(name, written)
+        for check, rows in noticed.get.items():
+            if rows:
+                violations[name, check].append(exact[check](written))
+    for name, df in repeated_keys(loaded, CHAT_TABLES, root).items():
+        violations[name, "primary_key"].append(df)
+    for relation, df in missing_parents(loaded, [r for r in FOREIGN_KEYS if r[0] in CHAT_TABLES], root).items():
+        violations[relation[0], "foreign_key"].append(df)
+    kinds = spark.createDataFrame(list(violations), "table_name string, check string")
+    found = [df.select(F.lit(name).alias("table_name"), F.lit(check).alias("check"))
+             for (name, check), frames in violations.items() for df in frames]
+    one = F.lit(1).cast("long")
+    return reduce(DataFrame.union, [kinds.withColumn("n", one - 1), *(df.withColumn("n", one) for df in found)]).groupBy(
+        "table_name", "check").agg(F.sum("n").alias("violations"))
 
 
 def _chat_counts_sql() -> str:

@@ -1,10 +1,8 @@
 """Integrity checks of the shop and chat tables; each returns its violations as rows.
 
 Parquet does not enforce keys or NOT NULL, so these checks run before a table
-is published. Each check scans a table once: required columns are tested
-together per row and exploded only where something is missing, and child
-keys are aggregated per value before the anti-join with the parent, so a
-value held by many rows costs one row in the shuffle.
+is published. Required columns are tested together per row and exploded only
+where something is missing; keys and references are compared as bitmaps.
 """
 
 from __future__ import annotations
@@ -16,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shopsight.plans.common import tables_of
 from shopsight.sources.schemas import ALL_TABLES, FOREIGN_KEYS, LENGTH_LIMITS, REQUIRED, key_of
+from shopsight.upkeep.keys import bit_of, block_of, missing_parents, repeated_keys
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -38,34 +37,19 @@ def check_not_null(spark: SparkSession, source) -> DataFrame:
     return _union([not_null_violations(t.table(name), name, REQUIRED[name]) for name in ALL_TABLES])
 
 
-def key_violations(df: DataFrame, table: str, key: str) -> DataFrame:
-    """(table_name, key_value, row_count) for NULL keys and keys held by several rows."""
-    return (df.groupBy(F.col(key).cast("bigint").alias("key_value"))
-            .agg(F.count(F.lit(1)).alias("row_count"))
-            .where(F.col("key_value").isNull() | (F.col("row_count") > 1))
-            .select(F.lit(table).alias("table_name"), "key_value", "row_count"))
-
-
-def check_primary_keys(spark: SparkSession, source) -> DataFrame:
+def check_primary_keys(spark: SparkSession, source, out_root: str | None = None) -> DataFrame:
     """NULL or repeated primary-key values in every shop and chat table."""
-    t = tables_of(spark, source)
-    return _union([key_violations(t.table(name), name, key_of(name)) for name in ALL_TABLES])
-
+    found = repeated_keys(tables_of(spark, source), ALL_TABLES, out_root)
+    return _union([spark.createDataFrame([], "table_name string, key_value long, row_count long"),
+                   *(df.select(F.lit(name).alias("table_name"), "*") for name, df in found.items())])
 
-def orphan_violations(child: DataFrame, child_table: str, column: str, parent: DataFrame, parent_key: str) -> DataFrame:
-    """(child_table, child_column, missing_value, orphan_rows) for references with no parent."""
-    refs = (child.where(F.col(column).isNotNull())
-            .groupBy(F.col(column).alias("_ref")).agg(F.count(F.lit(1)).alias("orphan_rows")))
-    keys = parent.select(F.col(parent_key).alias("_ref"))
-    return (refs.join(keys, "_ref", "left_anti")
-            .select(F.lit(child_table).alias("child_table"), F.lit(column).alias("child_column"),
-                    F.col("_ref").cast("bigint").alias("missing_value"), "orphan_rows"))
 
-
-def check_foreign_keys(spark: SparkSession, source, relations=FOREIGN_KEYS) -> DataFrame:
+def check_foreign_keys(spark: SparkSession, source, relations=FOREIGN_KEYS, out_root: str | None = None) -> DataFrame:
     """Child rows whose reference matches no parent row; a NULL reference passes."""
-    t = tables_of(spark, source)
-    return _union([orphan_violations(t.table(ct), ct, cc, t.table(pt), pk) for ct, cc, pt, pk in relations])
+    found = missing_parents(tables_of(spark, source), list(relations), out_root)
+    return _union([spark.createDataFrame([], "child_table string, child_column string, missing_value long, orphan_rows long"),
+                   *(df.select(F.lit(table).alias("child_table"), F.lit(column).alias("child_column"), "*")
+                     for (table, column, _, _), df in found.items())])
 
 
 def length_violations(df: DataFrame, table: str, limits: dict[str, int]) -> DataFrame:
@@ -107,11 +91,14 @@ AUDITED = ("website_sessions", "website_pageviews", "shop_orders", "order_items"
 
 def audit(df: DataFrame, table: str) -> DataFrame:
     """One row: table_name, total_records, distinct_ids (first column), recent_date."""
-    return df.agg(
+    key = df.columns[0]
+    blocks = df.groupBy(block_of(key).alias("block")).agg(
+        F.count("*").alias("n"), F.bit_or(bit_of(key)).alias("bits"), F.max("created_at").alias("recent"))
+    return blocks.agg(
         F.lit(table).alias("table_name"),
-        F.count(F.lit(1)).alias("total_records"),
-        F.count_distinct(F.col(df.columns[0])).alias("distinct_ids"),
-        F.max("created_at").alias("recent_date"),
+        F.coalesce(F.sum("n"), F.lit(0)).alias("total_records"),
+        F.coalesce(F.sum(F.bit_count("bits")), F.lit(0)).alias("distinct_ids"),
+        F.max("recent").alias("recent_date"),
     )
 
 
