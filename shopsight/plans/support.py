@@ -1,4 +1,4 @@
-"""Chat support: agent workload and how fast customers get a first reply.
+"""Chat support: agent workload, how fast customers get a first reply, and whether chats sell.
 
 Chats belong to the agent named on the chat session; a chat with no agent was
 never picked up and is reported under a NULL agent. Message authors follow the
@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopsight.functions.metrics import count_where, ratio
-from shopsight.functions.time import month_of, year_of
+from shopsight.functions.metrics import count_where, money, money_ratio, ratio
+from shopsight.functions.time import month_of, month_start, year_of
+from shopsight.operators.sessions import SESSION, conversion_metrics, session_facts
+from shopsight.plans import sqltext as q
 from shopsight.plans.common import tables_of
 
 CHAT = "chat_session_id"
@@ -50,6 +52,26 @@ def chat_response_times(spark: SparkSession, source) -> DataFrame:
                     ).orderBy("yr", "mo", "support_member_id")
 
 
+def chat_conversion_monthly(spark: SparkSession, source) -> DataFrame:
+    """Conversion and revenue of visits with an answered chat, only unanswered chats or none, by
+    month of the visit, from the month of the first visit with a chat on.
+
+    A chat is answered if it names an agent. Chats are reduced to one row per session first.
+    """
+    t = tables_of(spark, source)
+    chats = t.chat_sessions.groupBy(SESSION).agg(F.max(F.col("support_member_id").isNotNull()).alias("answered"))
+    sessions = t.website_sessions.select(SESSION, "created_at")
+    began = sessions.join(chats, SESSION).agg(month_start(F.min("created_at")).cast("timestamp_ntz")).scalar()
+    visits = session_facts(sessions.where(F.col("created_at") >= began), t.shop_orders).join(chats, SESSION, "left")
+    chat = (F.when(F.col("answered"), F.lit("answered")).when(~F.col("answered"), F.lit("unanswered"))
+            .otherwise(F.lit("none")))
+    m = conversion_metrics(visits, [month_start("created_at").alias("month"), chat.alias("chat")])
+    revenue = F.coalesce("revenue", F.lit(0))
+    return m.select("month", "chat", "sessions", "orders", money(revenue).alias("revenue_usd"),
+                    ratio("orders", "sessions").alias("conv_rt"),
+                    money_ratio(revenue, "sessions").alias("revenue_per_session")).orderBy("month", "chat")
+
+
 AGENT_MONTHLY_WORKLOAD_SQL = """
 SELECT year(created_at)::BIGINT AS yr, month(created_at)::BIGINT AS mo, support_member_id,
        COUNT(*)::BIGINT AS chats, COUNT(DISTINCT user_id)::BIGINT AS customers
@@ -72,3 +94,16 @@ SELECT year(c.created_at)::BIGINT AS yr, month(c.created_at)::BIGINT AS mo, c.su
 FROM chat_sessions c LEFT JOIN r ON r.chat_session_id = c.chat_session_id
 GROUP BY 1, 2, 3
 """
+
+CHAT_CONVERSION_MONTHLY_SQL = f"""
+WITH v AS (SELECT date_trunc('month', s.created_at)::DATE AS month,
+             CASE WHEN EXISTS (SELECT 1 FROM chat_sessions c WHERE c.website_session_id = s.website_session_id
+                               AND c.support_member_id IS NOT NULL) THEN 'answered'
+                  WHEN EXISTS (SELECT 1 FROM chat_sessions c WHERE c.website_session_id = s.website_session_id)
+                  THEN 'unanswered' ELSE 'none' END AS chat,
+             COALESCE(o.n_orders, 0) AS n_orders, COALESCE(o.revenue, 0) AS revenue
+           FROM website_sessions s LEFT JOIN {q.ORDERS_PER_SESSION} o ON o.website_session_id = s.website_session_id)
+SELECT month, chat, COUNT(*)::BIGINT AS sessions, SUM(n_orders)::BIGINT AS orders, SUM(revenue)::DOUBLE AS revenue_usd,
+       {q.rate('SUM(n_orders)', 'COUNT(*)')} AS conv_rt, {q.money_rate('SUM(revenue)', 'COUNT(*)')} AS revenue_per_session
+FROM v WHERE month >= (SELECT MIN(month) FROM v WHERE chat <> 'none') GROUP BY 1, 2
+"""

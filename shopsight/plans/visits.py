@@ -17,6 +17,7 @@ from shopsight.operators.sessions import order_facts
 from shopsight.plans import sqltext as q
 from shopsight.plans.common import tables_of
 from shopsight.sources.snapshots import snapshot_path, write_snapshot
+from shopsight.sources.tables import ShopTables
 
 SESSION = "website_session_id"
 PV = "website_pageview_id"
@@ -34,6 +35,14 @@ VISIT_STEPS = {
 }
 
 
+def session_refunds(t: ShopTables) -> DataFrame:
+    """Money ``refunded`` for the items of each session's orders, for sessions with any."""
+    by_item = t.order_item_refunds.groupBy("order_item_id").agg(F.sum("refund_amount_usd").alias("refunded"))
+    return (by_item.join(t.order_items.select("order_item_id", "order_id"), "order_item_id")
+            .join(t.shop_orders.select("order_id", SESSION), "order_id")
+            .groupBy(SESSION).agg(F.sum("refunded").alias("refunded")))
+
+
 def session_summary(spark: SparkSession, source, out_root: str | None = None) -> DataFrame:
     """Each visit with its channel, landing and exit page, funnel steps, orders, revenue
     and refunds, written as a table.
@@ -46,14 +55,10 @@ def session_summary(spark: SparkSession, source, out_root: str | None = None) ->
         F.min_by("pageview_url", PV).alias("landing_page"), F.max_by("pageview_url", PV).alias("exit_page"),
         F.count(F.lit(1)).alias("pageviews"),
         *[F.max(F.col("pageview_url").isin(*urls).cast("bigint")).alias(step) for step, urls in VISIT_STEPS.items()])
-    by_item = t.order_item_refunds.groupBy("order_item_id").agg(F.sum("refund_amount_usd").alias("refunded"))
-    refunds = (by_item.join(t.order_items.select("order_item_id", "order_id"), "order_item_id")
-               .join(t.shop_orders.select("order_id", SESSION), "order_id")
-               .groupBy(SESSION).agg(F.sum("refunded").alias("refunded")))
     visits = (t.website_sessions.withColumn("channel_group", classify_channel(REPEAT_CHANNEL_RULES))
               .join(pages, SESSION, "left")
               .join(order_facts(t.shop_orders).select(SESSION, "orders", "revenue"), SESSION, "left")
-              .join(refunds, SESSION, "left"))
+              .join(session_refunds(t), SESSION, "left"))
     zero = lambda name: F.coalesce(F.col(name), F.lit(0))
     summary = visits.select(
         SESSION, "created_at", USER, "device_type", "channel_group", "landing_page", "exit_page",
@@ -135,7 +140,7 @@ def channel_revenue_attribution(spark: SparkSession, source, block_size: int | N
 
 # --- DuckDB statements of the expected results -------------------------------------------
 
-_CHANNEL = """CASE
+CHANNEL_SQL = """CASE
         WHEN utm_source IS NULL AND http_referer IN ('https://www.gsearch.com', 'https://www.bsearch.com') THEN 'organic_search'
         WHEN utm_campaign = 'nonbrand' THEN 'paid_nonbrand'
         WHEN utm_campaign = 'brand' THEN 'paid_brand'
@@ -148,7 +153,7 @@ _STEP_FLAGS = ", ".join(
     for step, urls in VISIT_STEPS.items())
 
 SESSION_SUMMARY_SQL = f"""
-SELECT s.website_session_id, s.created_at, s.user_id, s.device_type, {_CHANNEL} AS channel_group,
+SELECT s.website_session_id, s.created_at, s.user_id, s.device_type, {CHANNEL_SQL} AS channel_group,
   (SELECT arg_min(pageview_url, website_pageview_id) FROM website_pageviews p
    WHERE p.website_session_id = s.website_session_id) AS landing_page,
   (SELECT arg_max(pageview_url, website_pageview_id) FROM website_pageviews p
@@ -175,7 +180,7 @@ SELECT g.from_url, g.to_url, g.views, {q.rate('g.views', 'f.total')} AS share FR
 """
 
 CHANNEL_REVENUE_ATTRIBUTION_SQL = f"""
-WITH s AS (SELECT website_session_id AS sid, user_id, {_CHANNEL} AS ch FROM website_sessions),
+WITH s AS (SELECT website_session_id AS sid, user_id, {CHANNEL_SQL} AS ch FROM website_sessions),
 touch AS (
   SELECT o.order_id, o.price_usd::DOUBLE AS price, v.ch, v.sid = b.sid AS is_last,
          v.sid = MIN(v.sid) OVER (PARTITION BY o.order_id) AS is_first, COUNT(*) OVER (PARTITION BY o.order_id) AS n
