@@ -1,21 +1,24 @@
 """Near-duplicate documents by SimHash fingerprints.
 
-Texts that share most of their word runs get fingerprints that differ in few
-bits. To find all fingerprints within two bits of each other without comparing
-pairs, every value within one bit of each whole fingerprint is enumerated and
-looked up in one table. Two fingerprints meet there exactly when they differ in
-two bits or fewer; other distances aren't supported. As distinct fingerprints are indexed, 65 at most meet at a value,
-however many documents are alike.
+Texts that share most of their word runs get fingerprints that differ in few bits.
+Multi-index hashing finds them without comparing all pairs: fingerprints are cut into
+segments, and two close ones differ by one bit at most in some segment. So a table
+lists the distinct fingerprints by each of their segments, every fingerprint looks up
+its own segments and those one bit away, and the matches' whole distance is checked.
+
+Thousands of edited copies can share a segment. Their fingerprints meet at values next
+to whole fingerprints instead, where few can be, however many documents are alike.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,6 +29,10 @@ from shopsight.sources.snapshots import snapshot_path, write_snapshot
 SHINGLE = 3
 SEED = 42
 BITS = 64
+#: Bits in which the fingerprints of near-duplicates may differ.
+DISTANCE = 2
+#: Fingerprints sharing a segment that are still compared one by one.
+CROWD = 64
 #: Shingles whose bits are counted together.
 TOGETHER = 50_000
 
@@ -62,24 +69,64 @@ def fingerprints(df: DataFrame, shingle: int = SHINGLE, key: str = "doc_id", tex
         run, T.StructType([df.schema[key], T.StructField("fingerprint", T.LongType())]))
 
 
-def similar_fingerprints(distinct: DataFrame) -> DataFrame:
-    """Links ``a``, ``b`` that join all ``fingerprint`` values within two bits of each other.
+def flips(bits: range, radius: int) -> list[int]:
+    """Masks, as signed longs, that change up to ``radius`` of the ``bits`` of a fingerprint."""
+    masks = (sum(1 << bit for bit in some) for n in range(radius + 1) for some in combinations(bits, n))
+    return [mask - (1 << BITS) if mask >> (BITS - 1) else mask for mask in masks]
 
-    Fingerprints that meet at one value are each linked to the smallest there, so
-    every close pair is joined by a path of links between fingerprints as close.
+
+def similar_fingerprints(distinct: DataFrame, distance: int = DISTANCE, crowd: int = CROWD,
+                         out_root: str | None = None) -> DataFrame:
+    """Links ``a``, ``b`` that join all distinct ``fingerprint`` values within ``distance`` bits of each other.
+
+    Close pairs are linked directly, or through others as close where over ``crowd``
+    fingerprints share a segment.
+    """
+    spark = distinct.sparkSession
+    parts = max(2, distance // 2 + 1)  # so that close fingerprints differ by one bit at most in some segment
+    borders = [BITS * n // parts for n in range(parts + 1)]
+    segments = [range(*ends) for ends in zip(borders, borders[1:])]
+
+    def entry(n: int, mask: int) -> Column:
+        """The changed fingerprint's ``n``-th segment, with ``n`` above it."""
+        bits = segments[n]
+        value = F.shiftrightunsigned(F.col("fingerprint").bitwiseXOR(F.lit(mask)), bits.start)
+        return value.bitwiseAND(F.lit((1 << len(bits)) - 1)) + F.lit(n << 32)
+
+    # Each row becomes many, so that the few bytes of the fingerprints would fill too few tasks.
+    spread = distinct.select("fingerprint").repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
+    table = spread.select(F.explode(F.array(*(entry(n, 0) for n in range(parts)))).alias("segment"), F.col("fingerprint").alias("b"))
+    probes = spread.select(F.explode(F.array(*(
+        entry(n, mask) for n, bits in enumerate(segments) for mask in flips(bits, 1)))).alias("segment"), F.col("fingerprint").alias("a"))
+    sizes = table.groupBy("segment").agg(F.count(F.lit(1)).alias("n"))
+    few = table.join(sizes.where(F.col("n") <= crowd), "segment", "left_semi")
+    crowded = sizes.where(F.col("n") > crowd).select("segment", F.lit(None).cast("long").alias("b"))
+    close = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance
+    found = probes.join(few.unionByName(crowded), "segment").where(F.col("b").isNull() | ((F.col("a") < F.col("b")) & close))
+    found = write_snapshot(found.select("a", "b"), snapshot_path(spark, "close_fingerprints", out_root))
+    in_crowds = found.where(F.col("b").isNull()).select(F.col("a").alias("fingerprint")).distinct()
+    return found.where(F.col("b").isNotNull()).unionByName(crowd_links(in_crowds, distance)).distinct()
+
+
+def crowd_links(distinct: DataFrame, distance: int) -> DataFrame:
+    """The same links for fingerprints of which many share a segment, without comparing all of these.
+
+    Every value near a whole fingerprint is enumerated, and those that meet at a value
+    are linked to the smallest of the nearer ones. Two fingerprints meet, one of them
+    at half the distance or less, exactly when they are close.
     """
-    near = [F.col("fingerprint").bitwiseXOR(F.lit(1 << bit if bit < BITS - 1 else -(1 << bit))) for bit in range(BITS)]
-    # Each row becomes 65, so that the few bytes of the fingerprints would fill too few tasks.
-    spread = distinct.select("fingerprint").repartition(int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    table = spread.select("fingerprint", F.explode(F.array("fingerprint", *near)).alias("value"))
-    met = table.groupBy("value").agg(F.collect_list("fingerprint").alias("all")).where(F.size("all") > 1)
-    links = met.select(F.array_min("all").alias("a"), F.explode("all").alias("b"))
-    return links.where((F.col("a") != F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= 2)).distinct()
+    inner = distance // 2
+    masks = F.array(*(F.lit(mask).cast("long") for mask in flips(range(BITS), distance - inner)))
+    near = distinct.select("fingerprint", F.explode(masks).alias("flip")).select(
+        "fingerprint", F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("value"), (F.bit_count("flip") <= inner).alias("near"))
+    met = near.groupBy("value").agg(F.min(F.when(F.col("near"), F.col("fingerprint"))).alias("a"),
+                                    F.collect_list("fingerprint").alias("all")).where(F.size("all") > 1)
+    return met.select("a", F.explode("all").alias("b")).where(F.col("a") != F.col("b"))
 
 
 def near_duplicates(df: DataFrame, shingle: int = SHINGLE, key: str = "doc_id", text: str = "text",
-                    out_root: str | None = None) -> DataFrame:
-    """Group texts whose fingerprints are linked, directly or through others, by steps of two bits or fewer.
+                    distance: int = DISTANCE, out_root: str | None = None) -> DataFrame:
+    """Group texts whose fingerprints are linked, directly or through others, by steps of ``distance`` bits or fewer.
 
     Returns ``key``, ``fingerprint`` (long) and ``component_id``, the smallest key of
     the group, for every row. Texts without words share fingerprint 0 and are grouped
@@ -88,7 +135,7 @@ def near_duplicates(df: DataFrame, shingle: int = SHINGLE, key: str = "doc_id",
     spark = df.sparkSession
     marks = write_snapshot(fingerprints(df, shingle, key, text), snapshot_path(spark, "fingerprints", out_root))
     distinct = marks.groupBy("fingerprint").agg(F.min(key).alias("first"))
-    groups = connected_components(similar_fingerprints(distinct), out_root)
+    groups = connected_components(similar_fingerprints(distinct, distance, out_root=out_root), out_root)
     group = F.coalesce("component", "fingerprint").alias("group")
     labelled = distinct.join(groups, distinct.fingerprint == groups.node, "left").select("fingerprint", "first", group)
     smallest = labelled.groupBy("group").agg(F.min("first").alias("component_id"))

@@ -5,6 +5,7 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 import xxhash
 from pyspark.sql import functions as F
 
@@ -49,7 +50,8 @@ def test_near_duplicates(spark):
     assert len(set(wanted.values())) < len(texts) - 6
 
 
-def test_links_join_exactly_the_close_fingerprints(spark):
+@pytest.mark.parametrize("distance,crowd", [(0, 64), (1, 2), (2, 64), (2, 1), (2, 0), (3, 64), (3, 3), (4, 64)])
+def test_links_join_exactly_the_close_fingerprints(spark, distance, crowd):
     rng = random.Random(4)
     marks = {rng.getrandbits(64) for _ in range(20)}
     for m in list(marks):
@@ -58,8 +60,8 @@ def test_links_join_exactly_the_close_fingerprints(spark):
                 m ^= 1 << b
             marks.add(m)
     marks = {m - 2**64 if m >= 2**63 else m for m in marks}
-    close = lambda a, b: ((a ^ b) % 2**64).bit_count() <= 2
-    links = similar_fingerprints(spark.createDataFrame([(m,) for m in marks], "fingerprint long"))
+    close = lambda a, b: ((a ^ b) % 2**64).bit_count() <= distance
+    links = similar_fingerprints(spark.createDataFrame([(m,) for m in marks], "fingerprint long"), distance, crowd)
     found = {r.node: r.component for r in connected_components(links).collect()}
     wanted = groups_of(marks, close)
     assert {m: found.get(m, m) for m in marks} == wanted
