@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -54,3 +56,23 @@ def test_whole_run(spark, tmp_path):
     pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
     places = sorted((p.sequence_id * 2048 + p.offset, p.length) for p in pieces)
     assert places[0][0] == 0 and all(a + n == b for (a, n), (b, _) in zip(places, places[1:]))
+
+
+def test_report_counts_what_each_stage_drops(spark, tmp_path, monkeypatch):
+    """With simple stages in place of some: one drops texts by a word, one renames the languages."""
+    rows = made_up_documents(spark, str(tmp_path))
+    stages = dict(corpus_pipeline.STAGES)
+    stages["quality"] = lambda spark, docs, folder: docs.where("text not like '%dolor5%'")
+    stages["language"] = lambda spark, docs, folder: docs.withColumn("lang", F.lit("xx"))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", list(stages.items()))
+    report = corpus_pipeline.corpus_report(spark, str(tmp_path)).collect()
+    wanted = {}
+    for _, text, lang, source, *_ in rows:
+        total = wanted.setdefault((source, lang), [0, 0])
+        total[0] += 1
+        total[1] += "dolor5" in text
+    assert len(report) == 5 * len(wanted) and sum(n for _, n in wanted.values()) > 0
+    for r in report:
+        total, dropped = wanted[r.source, r.lang]
+        assert (r.documents, r.dropped, r.remaining) == (total, dropped * (r.stage == "quality"), total - dropped), r
+    assert [r.stage for r in report[:5]] == ["quality", "language", "near_duplicates", "secrets", "packing"]
