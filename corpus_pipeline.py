@@ -6,6 +6,9 @@ the same columns; the last returns the pieces of the packed sequences.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,9 +87,38 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the documents of a data folder; each one's result is written before the next begins."""
-    docs = spark.read.parquet(f"{folder}/documents.parquet")
+def written_stages(spark: SparkSession, docs: DataFrame, folder: str) -> Iterator[tuple[str, DataFrame]]:
+    """Apply all stages to ``docs``; each one's result is written, and given with its name, before the next begins."""
     for name, stage in STAGES:
         docs = write_snapshot(stage(spark, docs, folder), snapshot_path(spark, f"corpus/{name}"))
-    return docs
+        yield name, docs
+
+
+def run(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply all stages to the documents of a data folder and return what the last one made of them."""
+    return list(written_stages(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder))[-1][1]
+
+
+def corpus_report(spark: SparkSession, folder: str) -> DataFrame:
+    """By source and language as stored, how many documents each stage dropped and how many remained.
+
+    A stage may correct a document's language, so every document carries its stored values
+    along. Packing returns pieces; a document remains there if it has any.
+    """
+    origin = F.struct("source", "lang").alias("stored_as")
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "source", "lang", "n_chars", "text", origin)
+    counted, names = [docs.groupBy("stored_as").agg(F.count(F.lit(1)).alias("n"))], []
+    for name, left in written_stages(spark, docs, folder):
+        names.append(name.replace("-", "_"))
+        if "stored_as" not in left.columns:
+            packed = left.select(F.col("doc_id").alias("packed"))
+            left = docs.join(packed, F.col("doc_id").eqNullSafe(F.col("packed")), "left_semi")
+        docs = left
+        counted.append(docs.groupBy("stored_as").agg(F.count(F.lit(1)).alias("n")))
+    rows = reduce(DataFrame.union, (df.select("stored_as", "n", F.lit(k).alias("k")) for k, df in enumerate(counted)))
+    left = [F.sum(F.when(F.col("k") == k, F.col("n")).otherwise(0)) for k in range(len(counted))]
+    groups = rows.groupBy("stored_as").agg(F.array(*left).alias("left"))
+    after = lambda k: F.col("left")[k]
+    stages = F.array(*(F.struct(F.lit(name).alias("stage"), after(0).alias("documents"), (after(k - 1) - after(k)).alias("dropped"),
+                                after(k).alias("remaining")) for k, name in enumerate(names, 1)))
+    return groups.select("stored_as.*", F.inline(stages))
