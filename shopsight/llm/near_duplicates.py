@@ -103,7 +103,8 @@ def similar_fingerprints(distinct: DataFrame, distance: int = DISTANCE, crowd: i
     crowded = sizes.where(F.col("n") > crowd).select("segment", F.lit(None).cast("long").alias("b"))
     close = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance
     # Spark takes the probes for as small as the fingerprints, so without the hint it may broadcast them.
-    found = probes.hint("merge").join(few.unionByName(crowded), "segment").where(F.col("b").isNull() | ((F.col("a") < F.col("b")) & close))
+    found = probes.hint("merge").join(few.unionByName(crowded), "segment").where(
+        F.col("b").isNull() | ((F.col("a") < F.col("b")) & close))
     found = write_snapshot(found.select("a", "b"), snapshot_path(spark, "close_fingerprints", out_root))
     in_crowds = found.where(F.col("b").isNull()).select(F.col("a").alias("fingerprint")).distinct()
     return found.where(F.col("b").isNotNull()).unionByName(crowd_links(in_crowds, distance)).distinct()
