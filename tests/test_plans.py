@@ -62,3 +62,8 @@ def test_sequence_windows_never_partition_by_the_key_alone(spark, sf):
     assert windows
     row_windows = [w for w in windows if "_seq_anchor" in w]
     assert row_windows and all("_seq_blk" in w for w in row_windows)
+
+
+def test_pageview_pairs_are_made_after_the_sort(spark, sf):
+    plan = _plan(products.product_funnel_pageviews(spark, sf))  # the last step comes first
+    assert 0 < plan.index("Generate explode(array_repeat") < plan.index("Sort ") < plan.index("Exchange")
