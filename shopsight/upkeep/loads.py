@@ -297,9 +297,16 @@ def normalize_traffic_sources(spark: SparkSession, source, out_root: str | None
 
 # --- DuckDB statements of the expected results -------------------------------------------
 
-def _import_sql(spec) -> str:
+_TEXT = '"([^"]|"")*"'
+
+
+def _import_sql(spec, table: str = "extract_lines") -> str:
     """DuckDB statement of the typed rows of one extract kind."""
     checks, typed = [], []
+    fields = "string_split(text, ';')"
+    if any(kind.startswith("text") for _, kind in spec.fields):  # a semicolon inside quotes parts no fields
+        quoted = f"regexp_extract_all(text, '(?:^|;)({_TEXT}|[^;\"]*)', 1)"
+        fields = f"CASE WHEN array_to_string({quoted}, ';') = text THEN {quoted} ELSE {fields} END"
     for i, (name, kind) in enumerate(spec.fields, start=1):
         f = f"f[{i}]"
         if kind == "id":
@@ -312,6 +319,10 @@ def _import_sql(spec) -> str:
         elif kind == "money":
             checks.append(f"regexp_full_match({f}, '[0-9]{{1,10}}\\.[0-9]{{1,2}}')")
             typed.append(f"CAST({f} AS DECIMAL(12,2)) AS {name}")
+        elif kind.startswith("text"):
+            null = f" OR {f} = 'NULL'" if kind == "text or null" else ""
+            checks.append(f"(regexp_full_match({f}, '{_TEXT}'){null})")
+            typed.append(f"CASE WHEN starts_with({f}, '\"') THEN replace({f}[2:-2], '\"\"', '\"') END AS {name}")
         else:
             checks.append(f"{f} IN ('0', '1')")
             typed.append(f"CAST({f} AS BIGINT) AS {name}")
@@ -319,9 +330,9 @@ def _import_sql(spec) -> str:
     rest = ", ".join(n for n, _ in spec.fields[1:])
     cols = ", ".join(n for n, _ in spec.fields)
     return f"""
-  (WITH l AS (SELECT source_file, line_number, regexp_replace(line, '\\r$', '') AS text FROM extract_lines
+  (WITH l AS (SELECT source_file, line_number, regexp_replace(line, '\\r$', '') AS text FROM {table}
               WHERE starts_with(source_file, '{spec.prefix}') AND line_number <> 1),
-   d AS (SELECT source_file, line_number, string_split(text, ';') AS f FROM l WHERE text <> ''),
+   d AS (SELECT source_file, line_number, {fields} AS f FROM l WHERE text <> ''),
    v AS (SELECT source_file, line_number, {", ".join(typed)} FROM d
          WHERE len(f) = {len(spec.fields)} AND {" AND ".join(checks)}),
    g AS (SELECT {key} FROM v GROUP BY {key} HAVING COUNT(DISTINCT ({rest})) = 1),
@@ -333,6 +344,7 @@ def _import_sql(spec) -> str:
 
 _ITEMS_IMPORT = _import_sql(ORDER_ITEMS_EXTRACT)
 _REFUNDS_IMPORT = _import_sql(REFUNDS_EXTRACT)
+SESSIONS_IMPORT = _import_sql(SESSIONS_EXTRACT, "traffic_extract_lines")
 _ITEM_LIST = ", ".join(ITEM_COLS)
 
 IMPORT_ORDER_ITEM_EXTRACTS_SQL = f"SELECT * FROM {_ITEMS_IMPORT}"

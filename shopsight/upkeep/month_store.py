@@ -17,7 +17,8 @@ from shopsight.sources.blocks import NO_ID, BlockStore
 from shopsight.sources.schemas import SCHEMAS
 from shopsight.sources.snapshots import snapshot_path, write_snapshot
 from shopsight.upkeep.loads import (
-    BACKFILL_PRIMARY_ITEM_FLAG_SQL, import_order_item_extracts, import_session_extracts, update_where,
+    BACKFILL_PRIMARY_ITEM_FLAG_SQL, REFRESH_ORDER_SUMMARY_SQL, SESSIONS_IMPORT, import_order_item_extracts,
+    import_session_extracts, update_where,
 )
 from shopsight.upkeep.month_end import FIGURES, MONTH, monthly_figures
 from shopsight.upkeep.order_store import create_order_store, load_items, stored_orders
@@ -133,3 +134,16 @@ def backfill_touched_months(spark: SparkSession, source, out_root: str | None =
 
 
 BACKFILL_TOUCHED_MONTHS_SQL = BACKFILL_PRIMARY_ITEM_FLAG_SQL
+
+REFRESH_MONTHLY_FIGURES_SQL = f"""
+WITH r AS (
+  SELECT created_at, 1 AS s, 0 AS o, NULL AS price_usd FROM website_sessions
+  UNION ALL
+  SELECT created_at, 1, 0, NULL FROM {SESSIONS_IMPORT} i
+  WHERE NOT EXISTS (SELECT 1 FROM website_sessions w WHERE w.website_session_id = i.website_session_id)
+  UNION ALL
+  SELECT created_at, 0, 1, price_usd FROM ({REFRESH_ORDER_SUMMARY_SQL}))
+SELECT year(created_at)::BIGINT AS year, month(created_at)::BIGINT AS month, SUM(s)::BIGINT AS sessions,
+       SUM(o)::BIGINT AS monthly_orders, SUM(price_usd)::DOUBLE AS monthly_revenue
+FROM r GROUP BY 1, 2
+"""
