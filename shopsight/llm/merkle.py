op9_merkle_fingerprints: split each line into words once

Symptom: Making the trees of texts took over 1300 CPU seconds a GB, nearly all of it in the JVM.
Evidence: The two stages that build trees took 637 of the run's CPU seconds over 0.51 GB. Splitting a line stood inside the function that is applied to each passage, so Spark split the whole line again for every eight words.
Fix: Lines are split into words first, and the passages are cut from those.
Effect: at 0.6 GB of input CPU 998 -> 498 s, shuffle 1.04 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.82 GB, longest task 38 -> 14 s, peak JVM execution memory of a task 136 -> 136 MB; at 6 GB of input CPU 8087 -> 2914 s, shuffle 10.45 -> 10.45 GB, spill 0.00 -> 0.00 GB, read 18.18 -> 18.18 GB, longest task 38 -> 12 s, peak JVM execution memory of a task 102 -> 102 MB; with hot keys, at 0.6 GB of input CPU 456 -> 331 s, shuffle 0.35 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 17 -> 9 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 PASSAGE = 8
 
 
-def _passages(line: Column) -> Column:
-    """The hashes of a line's passages. Words are parted at single spaces, so no character is lost."""
-    words = F.split(line, " ", -1)
+def _passages(words: Column) -> Column:
+    """The hashes of a line's passages."""
     starts = F.sequence(F.lit(1), F.size(words), F.lit(PASSAGE))
     return F.transform(starts, lambda at: F.xxhash64(F.array_join(F.slice(words, at, PASSAGE), " ")))
 
@@ -26,10 +25,12 @@ def sections(text: Column) -> Column:
     """The tree of a text below its root: for each section its paragraphs, for each of these its passages' hashes.
 
     A null text counts as empty, which is one empty passage. Texts that differ in
-    white space alone have different trees.
+    white space alone have different trees: words are parted at single spaces, so no
+    character is lost.
     """
-    return F.transform(F.split(F.coalesce(text, F.lit("")), "\n\n", -1),
-                       lambda section: F.transform(F.split(section, "\n", -1), _passages))
+    # Lines are split into words before they are cut into passages: Spark would split a line anew for each passage.
+    lines = lambda section: F.transform(F.split(section, "\n", -1), lambda line: F.split(line, " ", -1))
+    return F.transform(F.split(F.coalesce(text, F.lit("")), "\n\n", -1), lambda section: F.transform(lines(section), _passages))
 
 
 def fingerprint(tree: Column) -> Column:
